@@ -1,0 +1,37 @@
+"""Statistics across the columns of a row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanloom.functions.sql_text import quote
+
+
+def with_row_kurtosis(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the bias-corrected sample excess kurtosis of each row's non-null values.
+
+    It is null below four values and 0 if they are all equal. The mean and the central moments
+    are separate projections, so each is computed once per row.
+    """
+    cells = [quote(column) for column in columns]
+    if len(cells) < 4:
+        return rows.withColumn(name, F.lit(None).cast("double"))
+
+    def total(term: str) -> str:
+        return "(" + " + ".join(f"coalesce({term.format(x=cell)}, 0D)" for cell in cells) + ")"
+
+    count = total("double({x} IS NOT NULL)")
+    square = "({x} - _mean) * ({x} - _mean)"
+    kurtosis = f"""CASE
+        WHEN _n < 4 THEN NULL
+        WHEN least({", ".join(cells)}) = greatest({", ".join(cells)}) THEN 0D
+        ELSE (_n - 1) / ((_n - 2) * (_n - 3))
+            * (_n * (_n + 1) * try_divide(_m4, _m2 * _m2) - 3 * (_n - 1))
+    END"""
+    return (
+        rows.selectExpr("*", f"{count} AS _n", f"try_divide({total('{x}')}, {count}) AS _mean")
+        .selectExpr("*", f"{total(square)} AS _m2", f"{total(f'{square} * {square}')} AS _m4")
+        .withColumn(name, F.expr(kurtosis))
+        .drop("_n", "_mean", "_m2", "_m4")
+    )
