@@ -83,10 +83,10 @@ def compact_blocks(sources: Sources, blocks: Sequence[Block] = BLOCKS) -> dict[s
     return {block.name: rows for block, rows in zip(blocks, built)}
 
 
-def labelled_compact_blocks(sources: Sources) -> dict[str, DataFrame]:
-    """The compact blocks for training alone, without opening the unlabelled applications."""
-    labelled = application.compact(sources["application_train"])
-    return {APPLICATION.name: labelled, **compact_blocks(sources, HISTORIES)}
+def compact_blocks_of(sources: Sources, application_table: str) -> dict[str, DataFrame]:
+    """The compact blocks for one of the two application tables; the other need not exist."""
+    applications = application.compact(sources[application_table])
+    return {APPLICATION.name: applications, **compact_blocks(sources, HISTORIES)}
 
 
 def full_blocks(sources: Sources, catalog: Catalog) -> dict[str, DataFrame]:

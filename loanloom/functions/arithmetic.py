@@ -34,6 +34,13 @@ def clipped_difference(first: Column, second: Column, *, keep_null: bool) -> Col
     return F.when(difference.isNotNull(), clipped) if keep_null else clipped
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """Round a double half away from zero. ``F.round`` makes a decimal of every value first."""
+    scale = 10.0**decimals
+    steps = F.abs(value) * scale
+    return F.when(steps < 2.0**52, F.signum(value) * F.floor(steps + 0.5) / scale).otherwise(value)
+
+
 def binary_code(text: Column, one: str, zero: str, *, keep_unknown: bool) -> Column:
     """1 and 0 for two exact spellings. Anything else is 0, or null with ``keep_unknown``."""
     code = F.when(text == one, 1)

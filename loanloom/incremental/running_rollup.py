@@ -20,6 +20,13 @@ class _Part(NamedTuple):
     merged: str
 
 
+class _Recipe(NamedTuple):
+    """The parts that a statistic needs kept, and how it follows from them."""
+
+    parts: Sequence[str]
+    value: str
+
+
 _ADDED = "coalesce(old.{0} + new.{0}, old.{0}, new.{0})"
 
 # Squared deviations merge by the rule of Chan, Golub and LeVeque, which unlike a sum of squares
@@ -41,15 +48,17 @@ _PARTS = {
     "distinct": _Part(None, _ADDED.format("{distinct}")),
 }
 
-_FROM_PARTS = {
-    "size": "{rows}",
-    "count": "{n}",
-    "sum": "{sum}",
-    "min": "{min}",
-    "max": "{max}",
-    "mean": "try_divide({sum}, {n})",
-    "var": "try_divide({m2}, {n} - 1) * int({min} < {max})",
-    "nunique": "coalesce({distinct}, 0)",
+_RECIPES = {
+    "size": _Recipe(["rows"], "{rows}"),
+    "count": _Recipe(["n"], "{n}"),
+    "sum": _Recipe(["sum"], "{sum}"),
+    "min": _Recipe(["min"], "{min}"),
+    "max": _Recipe(["max"], "{max}"),
+    "mean": _Recipe(["n", "sum"], "try_divide({sum}, {n})"),
+    "var": _Recipe(
+        ["n", "sum", "m2", "min", "max"], "try_divide({m2}, {n} - 1) * int({min} < {max})"
+    ),
+    "nunique": _Recipe(["distinct"], "coalesce({distinct}, 0)"),
 }
 
 _BOOKKEEPING = ("summary", "first_batch", "last_batch")
@@ -76,19 +85,14 @@ class RunningRollup:
         wanted: Sequence[Statistic],
         derived: Mapping[str, str] | None = None,
     ):
-        refused = [one.name for one in wanted if one.segment or one.function not in _FROM_PARTS]
+        refused = [one.name for one in wanted if one.segment or one.function not in _RECIPES]
         if refused:
             raise ValueError(f"these statistics cannot be kept up to date: {refused}")
         self._key = key
         self._wanted = wanted
         self._derived = derived or {}
         self._parts = sorted(
-            {
-                (statistic.column, part)
-                for statistic in wanted
-                for part in _PARTS
-                if f"{{{part}}}" in _FROM_PARTS[statistic.function]
-            }
+            {(one.column, part) for one in wanted for part in _RECIPES[one.function].parts}
         )
         self._table = KeyedTable(spark, f"{folder}/features", [key])
         self._seen = {
@@ -159,7 +163,7 @@ class RunningRollup:
 
     def _finish(self, summaries: DataFrame, label: str) -> DataFrame:
         values = [
-            f"{_for_column(_FROM_PARTS[one.function], one.column)} AS {quote(one.name)}"
+            f"{_for_column(_RECIPES[one.function].value, one.column)} AS {quote(one.name)}"
             for one in self._wanted
         ]
         derived = [f"{sql} AS {quote(name)}" for name, sql in self._derived.items()]

@@ -49,13 +49,16 @@ def pack(columns: Sequence[str], element_type: str = "double") -> Column:
     return F.expr(array_of(map(quote, columns), element_type))
 
 
-def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
+def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the numeric ``columns``: :data:`POSITION`, :data:`VALUE` and ``keep``.
 
     A cell carries its column's position instead of its name, which keeps later shuffles narrow.
     :func:`name_at_position` brings the name back.
     """
-    return rows.select(*keep, F.posexplode(pack(columns)).alias(POSITION, VALUE))
+    # With the array in a projection of its own, the explosion is compiled however wide the table.
+    packed = rows.select(*keep, pack(columns).alias("_cells"))
+    cells = packed.select(*keep, F.posexplode_outer("_cells").alias(POSITION, VALUE))
+    return cells if columns else cells.where("false")
 
 
 def name_at_position(columns: Sequence[str]) -> Column:

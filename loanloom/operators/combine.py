@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql_text import quote
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
@@ -22,13 +24,17 @@ def attach(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Add the columns of tables that have one row per key; they are null where it is absent.
 
     All joins share the key, so ``rows`` is shuffled once and roll-ups by that key not again.
+    Each join copies the row so far, so the widest tables are joined last.
     """
     tables = list(tables)
     uses = Counter(name.lower() for table in [rows, *tables] for name in table.columns)
     repeated = sorted(name for name, count in uses.items() if count > 1 and name != key.lower())
     if repeated:
         raise ValueError(f"more than one table has the columns {repeated}")
-    return reduce(lambda left, right: left.join(right, key, "left"), tables, rows)
+    narrow_first = sorted(tables, key=lambda table: len(table.columns))
+    joined = reduce(lambda left, right: left.join(right, key, "left"), narrow_first, rows)
+    in_given_order = dict.fromkeys(name for table in [rows, *tables] for name in table.columns)
+    return joined.selectExpr(*map(quote, in_given_order))
 
 
 def join_null_safe(

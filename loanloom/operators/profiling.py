@@ -85,17 +85,17 @@ def control_totals(rows: DataFrame) -> DataFrame:
 def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
     # Hashing first lets one kind of sketch take every type, and makes empty text count.
-    partial = (
-        "struct(count({x}) AS n, "
-        f"hll_sketch_agg(IF({{x}} IS NULL, NULL, xxhash64({{x}})), {_SKETCH_BITS}) AS sketch"
-        ") AS {x}"
+    cells = [quote(name) for name in rows.columns]
+    hashes = rows.selectExpr(*(f"IF({x} IS NULL, NULL, xxhash64({x})) AS {x}" for x in cells))
+    partials = (
+        F.expr(f"struct(count({x}) AS n, hll_sketch_agg({x}, {_SKETCH_BITS}) AS sketch) AS {x}")
+        for x in cells
     )
     merged = (
         "coalesce(sum({x}.n), 0) AS n_values, "
         "hll_sketch_estimate(hll_union_agg({x}.sketch, true)) AS approx_distinct"
     )
-    partials = [F.expr(partial.format(x=quote(name))) for name in rows.columns]
-    per_shard = with_shards(rows).groupBy(SHARD).agg(*partials)
+    per_shard = with_shards(hashes).groupBy(SHARD).agg(*partials)
     return _measure(per_shard, dict.fromkeys(rows.columns, merged))
 
 

@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.arithmetic import rounded
 from loanloom.functions.sql_text import array_literal, quote
 from loanloom.operators.columns import POSITION, VALUE, melt, name_at_position
 from loanloom.operators.ordering import SLICE, range_slices, running_totals, so_far
@@ -76,7 +77,7 @@ def column_auc(
     """
     cells = melt(rows, columns, keep=[*groups, label])
     if decimals is not None:
-        cells = cells.withColumn(VALUE, F.round(VALUE, decimals))
+        cells = cells.withColumn(VALUE, rounded(F.col(VALUE), decimals))
     return roc_auc(cells, VALUE, label, [POSITION, *groups]).select(
         name_at_position(columns).alias("score_name"), *groups, *_CLASSES, "auc"
     )

@@ -42,7 +42,8 @@ def single_feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Values are compared at six decimals, so that the order of summing does not break ties.
     """
-    rows = matrix.join_blocks(matrix.labelled_compact_blocks(Sources(spark, source_dir)))
+    blocks = matrix.compact_blocks_of(Sources(spark, source_dir), "application_train")
+    rows = matrix.join_blocks(blocks)
     aucs = column_auc(rows, numeric_columns(rows, NOT_FEATURES), TARGET, decimals=6)
     strength = F.expr("greatest(auc, 1 - auc)")
     return aucs.withColumnRenamed("score_name", "feature").withColumn("strength", strength)

@@ -1,8 +1,11 @@
 """Comparisons and brute-force figures that several test modules use."""
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.definitions import sql_definition
 from loanloom.sources.schemas import SCHEMAS
+from loanloom.storage import files
 from loanloom.storage.tables import report_table
 
 
@@ -46,6 +50,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def run_definition(folder: str, name: str) -> pa.Table:
+    return run_sql(folder, sql_definition(name))
+
+
 def _close(actual, expected) -> bool:
     if isinstance(expected, list) and isinstance(actual, list):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
@@ -68,12 +76,12 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     wanted = sorted(expected.to_pylist(), key=_order)
     assert len(found) == len(wanted)
     for got, want in zip(found, wanted):
-        wrong = {name: (got[name], want[name]) for name in want if not _close(got[name], want[name])}
+        wrong = {key: (got[key], want[key]) for key in want if not _close(got[key], want[key])}
         assert not wrong, f"(actual, expected) in the row {list(want.values())[:3]}: {wrong}"
 
 
 def assert_as_defined(actual: DataFrame, folder: str, definition: str) -> None:
-    assert_same_rows(actual, run_sql(folder, sql_definition(definition)))
+    assert_same_rows(actual, run_definition(folder, definition))
 
 
 def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float | None:
@@ -86,5 +94,23 @@ def pairwise_auc(labels: Iterable[float], scores: Iterable[float]) -> float | No
     return float((positives > negatives).mean() + (positives == negatives).mean() / 2)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(pattern: str) -> Iterator[None]:
+    """Stop a job after it has written its data, just before the marker that matches appears."""
+    publish = files.publish_json
+
+    def publish_or_stop(spark, path, content):
+        if re.search(pattern, path):
+            raise Stopped(path)
+        publish(spark, path, content)
+
+    with mock.patch.object(files, "publish_json", publish_or_stop):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
