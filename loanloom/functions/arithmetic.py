@@ -1,13 +1,10 @@
 """Row-level arithmetic with explicit rules for nulls and zero denominators."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import quote
-
 
 def ratio(numerator: Column, denominator: Column, *, infinite: bool = False) -> Column:
     """The quotient as a double; null for a null operand and for 0/0.
@@ -45,9 +42,3 @@ def binary_code(text: Column, one: str, zero: str, *, keep_unknown: bool) -> Col
     """1 and 0 for two exact spellings. Anything else is 0, or null with ``keep_unknown``."""
     code = F.when(text == one, 1)
     return code.when(text == zero, 0) if keep_unknown else code.otherwise(0)
-
-
-def row_sum(columns: Sequence[str], *, skip_nulls: bool) -> Column:
-    """The sum across a row. One null makes it null unless ``skip_nulls``."""
-    term = "coalesce({}, 0)" if skip_nulls else "{}"
-    return F.expr(" + ".join(term.format(quote(name)) for name in columns) or "0")

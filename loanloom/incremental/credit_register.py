@@ -15,6 +15,8 @@ _REPORT_COLUMNS = [*BUREAU_LAYOUT.schema.names, "line_id"]
 # to a dated one, and any line beats a starting row of the same day.
 _RECENCY = "struct(days_credit_update, line_id)"
 
+_MOST_CREDITS_TO_BROADCAST = 2_000_000
+
 
 class CreditRegister:
     """Each credit's latest report, and a quarantine of the lines that were rejected.
@@ -89,9 +91,11 @@ class StoredBureauFeatures:
         replaced = credits.read(only=changed.select(CREDIT), version=reflected)
         owners = changed.select(APPLICANT).union(replaced.select(APPLICANT)).distinct()
         with measured(owners), measured(credits.read().join(owners, APPLICANT, "semi")) as held:
-            features = bureau.compact(held, balances.join(held, CREDIT, "semi"))
+            # With too many credits to broadcast, it is cheaper to roll all reports up first.
+            if held.count() <= _MOST_CREDITS_TO_BROADCAST:
+                balances = balances.join(F.broadcast(held.select(CREDIT)), CREDIT, "semi")
             self._table.upsert(
-                features.withColumn("refreshed", F.lit(True)),
+                bureau.compact(held, balances).withColumn("refreshed", F.lit(True)),
                 label,
                 deleted_keys=owners.join(held, APPLICANT, "anti"),
             )

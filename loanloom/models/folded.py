@@ -13,31 +13,17 @@ from loanloom.features.matrix import feature_names
 from loanloom.functions.sql_text import array_literal
 from loanloom.models.preparation import IS_FINITE, Preparation, as_numbers, filled
 from loanloom.operators.encoding import Levels, learn_levels
-from loanloom.operators.folds import FOLD, with_shuffled_folds
+from loanloom.operators.folds import FOLD, Folding, with_shuffled_folds
 from loanloom.sources.schemas import APPLICANT, TARGET
 from loanloom.storage.tables import materialize
 
 FEATURES = "features"
 
-N_FOLDS = 5
-TRAINING_SEED = 10
-SEARCH_SEED = 210
-
-# Every partition sends a histogram per tree node, so partitions should be few and large. They
-# are made smaller, down to the lower bound, only to give idle cores something to do.
+# Every partition sends a histogram per tree node, so smaller ones cost more than they save.
 _FEWEST_CELLS_PER_PARTITION = 2_000_000
-_MOST_CELLS_PER_PARTITION = 64_000_000
 _MOST_FITS_AT_ONCE = 16
 
 
-class Folding(NamedTuple):
-    """How labelled rows are dealt into folds."""
-
-    n_folds: int = N_FOLDS
-    seed: int = TRAINING_SEED
-    stratified: bool = False
-
-
 class _Input(NamedTuple):
     """A stored feature: its place in the array, and per fold its finite values' count and sum."""
 
@@ -70,29 +56,23 @@ class FoldedMatrix:
 
     @classmethod
     def store(cls, matrix: DataFrame, folding: Folding) -> "FoldedMatrix":
+        """Deal the matrix into folds and write it to shared scratch space.
+
+        The matrix need not be stored: its numeric features are computed only once.
+        """
         names = feature_names(matrix)
-        labelled = matrix.dropna(subset=TARGET)
-        levels = learn_levels(labelled)
-        folds = with_shuffled_folds(
-            labelled.select(APPLICANT, TARGET),
-            APPLICANT,
-            folding.n_folds,
-            folding.seed,
-            stratify_by=TARGET if folding.stratified else None,
-        )
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
-        partitions = _partition_count(matrix.count() * len(names), cores)
-        rows = materialize(
-            matrix.selectExpr(APPLICANT, TARGET, f"{as_numbers(names, levels)} AS values")
-            .repartition(partitions, APPLICANT)
-            .join(folds.drop(TARGET), APPLICANT, "left")
-            .sortWithinPartitions(APPLICANT)
-        )
+        levels = learn_levels(matrix.where(F.isnotnull(TARGET)))
+        packed = matrix.selectExpr(APPLICANT, TARGET, f"{as_numbers(names, levels)} AS values")
+        rows = materialize(with_shuffled_folds(packed, APPLICANT, TARGET, folding))
         fold_sizes, inputs = _describe(rows, names)
         if len(fold_sizes) < folding.n_folds:
             raise ValueError(f"there are too few labelled rows for {folding.n_folds} folds")
+
+        partitions = math.ceil(sum(fold_sizes.values()) * len(names) / _FEWEST_CELLS_PER_PARTITION)
+        # Each running fit caches its own copy of the data, so many run only to fill idle cores.
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
         fits_at_once = min(_MOST_FITS_AT_ONCE, max(2, 4 * cores // partitions))
-        return cls(rows, folding, fold_sizes, inputs, levels, fits_at_once)
+        return cls(rows.coalesce(partitions), folding, fold_sizes, inputs, levels, fits_at_once)
 
     @property
     def spark(self) -> SparkSession:
@@ -140,16 +120,11 @@ class FoldedMatrix:
         return self.rows.where(condition).select(APPLICANT, TARGET, FOLD, vector)
 
 
-def _partition_count(cells: int, cores: int) -> int:
-    needed = math.ceil(cells / _MOST_CELLS_PER_PARTITION)
-    return max(1, needed, min(cores, math.ceil(cells / _FEWEST_CELLS_PER_PARTITION)))
-
-
 def _describe(rows: DataFrame, names: Sequence[str]) -> tuple[dict[int, int], list[_Input]]:
     """The size of each fold, and each feature's totals. One row per feature and fold is fetched."""
     finite = IS_FINITE.format("value")
     figures = (
-        rows.dropna(subset=FOLD)
+        rows.where(F.isnotnull(FOLD))
         .selectExpr(FOLD, "posexplode(values) AS (position, value)")
         .groupBy("position", FOLD)
         .agg(

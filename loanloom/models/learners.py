@@ -14,8 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.models.folded import SEARCH_SEED, FoldedMatrix
-from loanloom.operators.folds import FOLD
+from loanloom.models.folded import FoldedMatrix
+from loanloom.operators.folds import FOLD, SEARCH_SEED
 from loanloom.operators.roc import roc_auc
 from loanloom.sources.schemas import TARGET
 

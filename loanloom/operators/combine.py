@@ -1,7 +1,7 @@
 """Stacking and joining tables."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,10 +37,8 @@ def attach(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     return joined.selectExpr(*map(quote, in_given_order))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which null matches null. The key columns are taken from the left."""
-    aliases = {name: f"_right_{name}" for name in key}
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` do not occur there. Null matches null."""
+    aliases = {name: f"_unwanted_{name}" for name in keys.columns}
     same_key = [F.equal_null(name, alias) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(keys.withColumnsRenamed(aliases), same_key, "left_anti")

@@ -15,6 +15,9 @@ from loanloom.operators.rollup import Segment
 
 MAX_LEVELS = 100_000
 
+_MOST_BYTES_TO_BROADCAST = 32 * 2**20
+_BYTES_PER_ENTRY = 64
+
 Levels = dict[str, list[str]]
 
 
@@ -48,7 +51,7 @@ def learn_levels_of(
     counts = {name: count_levels(rows) for name, rows in tables.items() if learned[name]}
     if not counts:
         return learned
-    found = stack_named(counts, "table_name").dropna(subset="category").take(max_levels + 1)
+    found = stack_named(counts, "table_name").where(F.isnotnull("category")).take(max_levels + 1)
     if len(found) > max_levels:
         raise TooManyLevels(f"the category columns have more than {max_levels} levels")
     for level in sorted(found, key=lambda level: (-level.n_rows, level.category)):
@@ -91,15 +94,21 @@ def with_stored_indexes(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``<column>_idx`` for each string column from a table of :func:`index_levels`.
 
     Null and unseen values get the number of levels, and ``n_unseen`` counts a row's unseen
-    values. The vocabulary is joined, not fetched, so it may be of any size.
+    values. The vocabulary may be of any size: a column's levels are broadcast if they measure
+    small enough, and joined with a shuffle if not.
     """
-    known = vocabulary.dropna(subset="category")
-    n_levels = dict(known.groupBy("column_name").count().collect())
+    known = vocabulary.where(F.isnotnull("category"))
+    size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
+    summary = known.groupBy("column_name").agg(F.struct(F.count("*"), size))
+    extents = dict(summary.collect())
     indexes, unseen = {}, []
     for column in string_columns(rows):
         index = f"{column}_idx"
+        n_levels, n_bytes = extents.get(column, (0, 0))
         lookup = known.where(F.col("column_name") == column).select("category", "category_index")
+        if n_bytes <= _MOST_BYTES_TO_BROADCAST:
+            lookup = F.broadcast(lookup)
         rows = rows.join(lookup.toDF(column, index), column, "left")
-        indexes[index] = F.expr(f"coalesce({quote(index)}, {n_levels.get(column, 0)})")
+        indexes[index] = F.expr(f"coalesce({quote(index)}, {n_levels})")
         unseen.append(f"int({quote(column)} IS NOT NULL AND {quote(index)} IS NULL)")
     return rows.withColumn("n_unseen", F.expr(" + ".join(unseen) or "0")).withColumns(indexes)

@@ -1,41 +1,57 @@
 """Cross-validation folds, numbered from 1."""
 
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import array_literal, quote
 
 FOLD = "fold"
 
-_BUCKETS_PER_PARTITION = 8
+N_FOLDS = 5
+TRAINING_SEED = 10
+SEARCH_SEED = 210
 
+_BUCKETS_PER_PARTITION = 4
 
-def with_shuffled_folds(
-    rows: DataFrame, key: str, n_folds: int, seed: int, stratify_by: str | None = None
-) -> DataFrame:
+
+class Folding(NamedTuple):
+    """How labelled rows are dealt into folds."""
+
+    n_folds: int = N_FOLDS
+    seed: int = TRAINING_SEED
+    stratified: bool = False
+
+
+def with_shuffled_folds(rows: DataFrame, key: str, label: str, folding: Folding) -> DataFrame:
     """Shuffle rows with unique keys into folds whose sizes differ by at most one.
 
-    With ``stratify_by``, a 0/1 label, the same holds within each class. Rows are ordered by a
-    seeded hash of the key and dealt out in turn, so folds depend on neither row order nor
-    partitioning. The order is numbered in buckets of the hash's leading bits; only the sizes
-    of the buckets, a few per shuffle partition, are fetched.
+    If the folding is stratified, the same holds within each class of the 0/1 label. A row
+    without a label gets no fold.
+
+    Rows are ordered by a seeded hash of the key and dealt out in turn, so folds depend on neither
+    row order nor partitioning. The order is numbered in buckets of the hash's leading bits; only
+    the sizes of the buckets, a few per shuffle partition, are fetched.
     """
+    n_folds, seed, stratified = folding
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
-    stratum = f"int({quote(stratify_by)} <=> 1)" if stratify_by else "0"
+    # Rows without a label form the last stratum, so that they take no turn from the others.
+    stratum = f"coalesce(int({quote(label)} = 1) * {int(stratified)}, 2)"
     bucket = f"int(shiftright(_draw, {64 - bits})) + {2 ** (bits - 1)} + {stratum} * {2**bits}"
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
     drawn = drawn.withColumn("_bucket", F.expr(bucket))
 
     sizes = dict(drawn.groupBy("_bucket").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(2 * 2**bits)), initial=0)
-    start = F.expr(f"{array_literal([count % n_folds for count in starts], 'int')}[_bucket]")
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_draw", key))
-    return drawn.withColumn(FOLD, (start + place - 1) % n_folds + 1).drop("_draw", "_bucket")
+    starts = accumulate((sizes.get(number, 0) for number in range(2 * 2**bits - 1)), initial=0)
+    start = f"get({array_literal([count % n_folds for count in starts], 'int')}, _bucket)"
+    place = f"row_number() OVER (PARTITION BY _bucket ORDER BY _draw, {quote(key)})"
+    fold = F.expr(f"({start} + {place} - 1) % {n_folds:d} + 1")
+    return drawn.withColumn(FOLD, fold).drop("_draw", "_bucket")
 
 
 def with_remainder_folds(rows: DataFrame, key: str, n_folds: int) -> DataFrame:

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanloom.operators.combine import join_null_safe
+from loanloom.operators.combine import stack
 from loanloom.storage.tables import materialize
 
 SLICE = "_slice"
 
+_OPENING = "_opening"
+
 
 def range_slices(rows: DataFrame, groups: Sequence[str], order: Column | str) -> DataFrame:
     """Add :data:`SLICE`, a number that never falls along ``order`` within a group.
@@ -24,26 +26,29 @@ def range_slices(rows: DataFrame, groups: Sequence[str], order: Column | str) ->
     return rows.repartitionByRange(*groups, order).withColumn(SLICE, F.spark_partition_id())
 
 
-def so_far(groups: Sequence[str], order: Column | str) -> WindowSpec:
+def so_far(groups: Sequence[str], *order: Column | str) -> WindowSpec:
     """The frame from a group's first row to the current one."""
-    window = Window.partitionBy(*groups).orderBy(order)
+    window = Window.partitionBy(*groups).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_so_far``, up to and including the row, and the group's ``<amount>_total``."""
+    """Add ``<amount>_so_far``, up to and including the row, and the group's ``<amount>_total``.
+
+    Each slice is given an opening row that carries the sums of the slices before it.
+    """
     sliced = materialize(range_slices(rows, groups, order))
     slice_key = [*groups, SLICE]
-    per_slice = sliced.groupBy(*slice_key).agg(*(F.sum(name).alias(name) for name in amounts))
-    across_slices, within_slice = so_far(groups, SLICE), so_far(slice_key, order)
-    carried, running = [], {}
+    across_slices, whole_group = so_far(groups, SLICE), Window.partitionBy(*groups)
+    within_slice = so_far(slice_key, F.desc(_OPENING), order)
+    carried, running = {_OPENING: F.lit(True)}, {}
     for name in amounts:
-        carried += [
-            (F.sum(name).over(across_slices) - F.col(name)).alias(f"{name}_so_far"),
-            F.sum(name).over(Window.partitionBy(*groups)).alias(f"{name}_total"),
-        ]
-        running[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.sum(name).over(within_slice)
-    starts = per_slice.select(*slice_key, *carried)
-    return join_null_safe(sliced, starts, slice_key).withColumns(running).drop(SLICE)
+        carried[f"{name}_total"] = F.sum(name).over(whole_group)
+        carried[name] = F.sum(name).over(across_slices) - F.col(name)
+        running[f"{name}_total"] = F.first(f"{name}_total").over(within_slice)
+        running[f"{name}_so_far"] = F.sum(name).over(within_slice)
+    per_slice = sliced.groupBy(*slice_key).agg(*(F.sum(name).alias(name) for name in amounts))
+    summed = stack([sliced, per_slice.withColumns(carried)]).withColumns(running)
+    return summed.where(F.isnull(_OPENING)).drop(SLICE, _OPENING)

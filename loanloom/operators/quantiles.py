@@ -28,7 +28,7 @@ def lower_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     as it is but merges nearly all of them into two counts, so the exact second pass has to
     order only a fraction of a percent.
     """
-    cells = melt(rows, columns).dropna(subset=VALUE)
+    cells = melt(rows, columns).where(F.isnotnull(VALUE))
     margin = 4 / _ACCURACY
     bracket = F.expr(_sketch(VALUE, [0.5 - margin, 0.5 + margin]))
     brackets = dict(cells.groupBy(POSITION).agg(bracket).collect())
@@ -56,7 +56,7 @@ def quantile_borders(
     borders = F.expr(_sketch(VALUE, [step / finest for step in range(1, finest)]))
     return (
         melt(rows, columns)
-        .dropna(subset=VALUE)
+        .where(F.isnotnull(VALUE))
         .groupBy(POSITION)
         .agg(F.count("*").alias("n_values"), borders.alias("borders"))
         .selectExpr("*", f"explode({array_literal(bin_counts, 'int')}) AS max_bins")

@@ -85,7 +85,7 @@ def column_auc(
 
 def roc_curves(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Per column and distinct score, the rows of each class at or above it, and their shares."""
-    cells = melt(rows, columns, keep=[label]).dropna(subset=VALUE)
+    cells = melt(rows, columns, keep=[label]).where(F.isnotnull(VALUE))
     counts = _class_counts(cells, VALUE, label, [POSITION])
     return running_totals(counts, [POSITION], F.desc(VALUE), _CLASSES).select(
         name_at_position(columns).alias("score_name"),

@@ -82,9 +82,9 @@ def history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     histories = sources.tables(_COVERAGE_FLAGS.values()).values()
     applicants = application.eligible(application.all_applications(sources))
-    marks = [rows.selectExpr(APPLICANT, f"{1 << bit} AS bits") for bit, rows in enumerate(histories)]
+    marks = [rows.selectExpr(APPLICANT, f"{1 << at} AS bits") for at, rows in enumerate(histories)]
     marks.append(applicants.selectExpr(APPLICANT, "0 AS bits", TARGET, "true AS applied"))
-    flags = [F.expr(f"getbit(bits, {bit}) = 1 AS {name}") for bit, name in enumerate(_COVERAGE_FLAGS)]
+    flags = [F.expr(f"getbit(bits, {at}) = 1 AS {name}") for at, name in enumerate(_COVERAGE_FLAGS)]
     return (
         stack(marks)
         .groupBy(APPLICANT)

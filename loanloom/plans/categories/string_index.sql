@@ -1,7 +1,9 @@
 WITH cells AS (
     SELECT 'bureau' AS table_name, column_name, category
     FROM bureau
-    UNPIVOT INCLUDE NULLS (category FOR column_name IN (credit_active, credit_currency, credit_type))
+    UNPIVOT INCLUDE NULLS (
+        category FOR column_name IN (credit_active, credit_currency, credit_type)
+    )
     UNION ALL
     SELECT 'previous_application', column_name, category FROM ${previous_application_categories}
     UNION ALL SELECT 'bureau_balance', 'status', status FROM bureau_balance

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features.application import without_placeholders
-from loanloom.models.folded import N_FOLDS, SEARCH_SEED, TRAINING_SEED
 from loanloom.models.grid_search import GRID_BINS
 from loanloom.operators.columns import numeric_columns
-from loanloom.operators.folds import with_remainder_folds, with_shuffled_folds
+from loanloom.operators.folds import (
+    N_FOLDS,
+    SEARCH_SEED,
+    TRAINING_SEED,
+    Folding,
+    with_remainder_folds,
+    with_shuffled_folds,
+)
 from loanloom.operators.quantiles import medians_without_fold, quantile_borders
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
@@ -17,7 +23,7 @@ def kfold_assign(
 ) -> DataFrame:
     """Deal the labelled applicants into equal folds; the same seed gives the same folds."""
     labels = Sources(spark, source_dir)["application_train"].select(APPLICANT, TARGET)
-    return with_shuffled_folds(labels, APPLICANT, n_folds, seed)
+    return with_shuffled_folds(labels, APPLICANT, TARGET, Folding(n_folds, seed))
 
 
 def stratified_kfold_assign(
@@ -25,7 +31,7 @@ def stratified_kfold_assign(
 ) -> DataFrame:
     """Deal the labelled applicants into equal folds that also share the bad loans equally."""
     labels = Sources(spark, source_dir)["application_train"].select(APPLICANT, TARGET)
-    return with_shuffled_folds(labels, APPLICANT, n_folds, seed, stratify_by=TARGET)
+    return with_shuffled_folds(labels, APPLICANT, TARGET, Folding(n_folds, seed, stratified=True))
 
 
 def fold_fill_values(spark: SparkSession, source_dir: str, *, n_folds: int = N_FOLDS) -> DataFrame:

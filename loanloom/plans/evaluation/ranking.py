@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.models.folded import N_FOLDS
 from loanloom.operators import roc
 from loanloom.operators.columns import melt_categories
-from loanloom.operators.folds import FOLD, with_remainder_folds
+from loanloom.operators.folds import FOLD, N_FOLDS, with_remainder_folds
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, OUTSIDE_SCORES, TARGET
 

@@ -6,7 +6,7 @@ from loanloom.features import matrix
 from loanloom.features.staged import StagedMatrix
 from loanloom.sources.folder import Sources
 from loanloom.storage import files
-from loanloom.storage.scratch import output_folder, scratch_folder
+from loanloom.storage.scratch import output_folder
 
 _FULL_MATRIX = "matrix_full"
 _CATALOG = "matrix_full_catalog.json"
@@ -41,14 +41,13 @@ def feature_matrix_full(
     return matrix.pack_by_block(stored, blocks, without=catalog.names)
 
 
-def stored_full_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flat full matrix: the one in ``source_dir``, or else one built from its tables."""
+def full_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat full matrix: the one stored in ``source_dir``, or else a plan over its tables."""
     # The catalog is published last, so it also marks the matrix as whole.
     if files.exists(spark, f"{source_dir}/{_CATALOG}"):
         return matrix.read_matrix(spark, f"{source_dir}/{_FULL_MATRIX}")
     sources = Sources(spark, source_dir)
-    rows = matrix.join_blocks(matrix.full_blocks(sources, matrix.learn_catalog(sources)))
-    return matrix.write_matrix(rows, f"{scratch_folder(spark)}/{_FULL_MATRIX}")
+    return matrix.join_blocks(matrix.full_blocks(sources, matrix.learn_catalog(sources)))
 
 
 def feature_matrix_staged_restart(

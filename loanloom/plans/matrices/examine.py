@@ -10,7 +10,7 @@ from loanloom.operators.columns import numeric_columns
 from loanloom.operators.profiling import spread_by_group
 from loanloom.operators.quantiles import lower_medians
 from loanloom.operators.roc import column_auc
-from loanloom.plans.matrices.build import stored_full_matrix
+from loanloom.plans.matrices.build import full_matrix
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
 from loanloom.storage.scratch import output_folder
@@ -24,7 +24,7 @@ def infinite_column_screen(
 
     A column that is infinite only among unlabelled rows stays, with null in those cells.
     """
-    folder, rows = output_folder(spark, output_dir), stored_full_matrix(spark, source_dir)
+    folder, rows = output_folder(spark, output_dir), full_matrix(spark, source_dir)
     findings = write_table(find_infinities(rows, TARGET), f"{folder}/infinite_columns")
     matrix.write_matrix(remove_infinities(rows, findings), f"{folder}/matrix_finite")
     return findings
@@ -57,7 +57,7 @@ def assemble_features(
     Levels and medians come from the labelled rows alone and are kept in ``preparation.json``.
     """
     rows = materialize(matrix.join_blocks(matrix.compact_blocks(Sources(spark, source_dir))))
-    preparation = Preparation.learn(rows.dropna(subset=TARGET), lower_medians)
+    preparation = Preparation.learn(rows.where(F.isnotnull(TARGET)), lower_medians)
     preparation.save(spark, f"{output_folder(spark, output_dir)}/preparation.json")
     return rows.select(
         APPLICANT,

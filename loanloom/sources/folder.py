@@ -9,6 +9,9 @@ from loanloom.sources import csv_files
 from loanloom.sources.schemas import SCHEMAS, SOURCE_TABLES
 from loanloom.storage import files
 
+# By default a file stream passes over a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 class Sources:
     """Opens the tables of one folder by name.
@@ -50,7 +53,9 @@ class Sources:
         path = f"{self.folder}/{entry}"
         # A file stream watches a folder or a pattern, so a single file is given as a pattern.
         watched = path if files.is_folder(self.spark, path) else f"{self.folder}/{{{entry}}}"
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
+        )
         if _is_csv(path):
             layout = csv_files.in_header_order(self.spark, path, SCHEMAS[table])
             rows = reader.options(**csv_files.reader_options()).schema(layout).csv(watched)

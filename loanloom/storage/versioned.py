@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanloom.operators.combine import join_null_safe
+from loanloom.operators.combine import without_keys
 from loanloom.storage import files
 
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
@@ -140,14 +140,11 @@ class KeyedTable(_VersionedTable):
         if not later:
             return snapshot
         changes = load(later)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-        current = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where(f"_age = 1 AND NOT {_DELETED}")
-            .drop("_age", _VERSION, _DELETED)
-        )
-        untouched = join_null_safe(snapshot, changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(current)
+        untouched = without_keys(snapshot, changes.select(self.key))
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
+            changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return untouched.unionByName(changes.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED))
 
     def written_since(self, version: int) -> DataFrame:
         """Every row upserted after ``version``; a deleted one has only its key."""

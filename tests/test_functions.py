@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import arithmetic
 from loanloom.functions.names import clean_name, distinct_names
+from loanloom.functions.rowwise import row_kurtosis, row_sum
 from loanloom.functions.sql_text import array_literal, double_literal, quote, text_literal
-from loanloom.operators.rowwise import with_row_kurtosis
 from tests.support import table, values
 
 INF = math.inf
@@ -54,7 +54,7 @@ def test_binary_code_takes_exact_spellings(spark, keep_unknown, other):
 @pytest.mark.parametrize("skip_nulls, expected", [(True, [2, 1, 0]), (False, [2, None, None])])
 def test_row_sum(spark, skip_nulls, expected):
     rows = [(1, 1), (1, None), (None, None)]
-    total = arithmetic.row_sum(["a", "b.c"], skip_nulls=skip_nulls)
+    total = row_sum(["a", "b.c"], skip_nulls=skip_nulls)
     assert evaluate(spark, "a int, `b.c` int", rows, total) == expected
 
 
@@ -66,8 +66,7 @@ def test_rounding_goes_away_from_zero_and_leaves_huge_values(spark):
 
 def kurtoses(spark, rows):
     names = [f"c{number}" for number in range(len(rows[0]))]
-    data = table(spark, ", ".join(f"{name} int" for name in names), rows)
-    return values(with_row_kurtosis(data, names, "kurtosis"), "kurtosis")
+    return evaluate(spark, ", ".join(f"{name} int" for name in names), rows, row_kurtosis(names))
 
 
 def test_kurtosis_of_twenty_flags(spark):

@@ -31,13 +31,12 @@ def built(spark, rough_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def stored(spark, built):
-    return build.stored_full_matrix(spark, built)
+    return build.full_matrix(spark, built)
 
 
 def test_the_two_sides_are_tables_with_one_schema(spark, built):
-    labelled, unlabelled = (
-        spark.read.parquet(f"{built}/matrix_full/side={side}") for side in ("labelled", "unlabelled")
-    )
+    labelled = spark.read.parquet(f"{built}/matrix_full/side=labelled")
+    unlabelled = spark.read.parquet(f"{built}/matrix_full/side=unlabelled")
     assert labelled.schema == unlabelled.schema
     assert labelled.where("target IS NULL").isEmpty()
     assert unlabelled.where("target IS NOT NULL").isEmpty()

@@ -9,6 +9,7 @@ from loanloom.plans.audits import source_checks
 from loanloom.plans.categories import encodings, mixes
 from loanloom.plans.evaluation import folds, ranking
 from loanloom.plans.ingest import loading
+from loanloom.plans.matrices import build
 from loanloom.plans.rollups import compact
 from loanloom.sources.folder import Sources
 from tests.support import physical_plan
@@ -63,3 +64,8 @@ def test_the_matrix_reads_each_table_once_and_joins_without_further_shuffles(spa
     within_blocks = sum(physical_plan(rows).count("Exchange") for rows in blocks.values())
     assert plan.count("FileScan") == 8
     assert plan.count("Exchange") == within_blocks + 1
+
+
+def test_counting_labels_of_an_unstored_matrix_reads_no_history(spark, tiny_dir):
+    labels = build.full_matrix(spark, tiny_dir).groupBy("target").count()
+    assert physical_plan(labels).count("FileScan") == 2

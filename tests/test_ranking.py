@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from loanloom.operators import quantiles, roc
-from loanloom.operators.folds import with_remainder_folds, with_shuffled_folds
+from loanloom.operators.folds import Folding, with_remainder_folds, with_shuffled_folds
 from loanloom.operators.ordering import SLICE, range_slices, running_totals
 from loanloom.plans.evaluation import folds, ranking
 from loanloom.sources.schemas import NO_SUCH_DAY
@@ -73,9 +73,9 @@ def test_binned_auc_holds_when_rare_positives_crowd_beside_a_heavy_tie(spark):
         "ELSE id / 200000 END AS s",
         "double(NULL) AS empty",
     )
-    estimates = {row.score_name: row for row in roc.binned_column_auc(rows, ["s", "empty"], "y").collect()}
-    assert estimates["s"].auc == pytest.approx(roc.roc_auc(rows, "s", "y").first().auc, abs=0.002)
-    assert tuple(estimates["empty"]) == ("empty", 0, 0, 0, None)
+    empty, estimate = sorted(roc.binned_column_auc(rows, ["s", "empty"], "y").collect())
+    assert estimate.auc == pytest.approx(roc.roc_auc(rows, "s", "y").first().auc, abs=0.002)
+    assert tuple(empty) == ("empty", 0, 0, 0, None)
 
 
 def test_binned_auc_of_the_outside_scores(spark, medium_dir):
@@ -90,11 +90,15 @@ def test_binned_auc_of_the_outside_scores(spark, medium_dir):
 
 
 def fold_of(rows, **options):
-    return {row.id: row.fold for row in with_shuffled_folds(rows, "id", **options).collect()}
+    folded = with_shuffled_folds(rows, "id", "y", Folding(**options))
+    return dict(folded.select("id", "fold").collect())
 
 
-def test_the_first_folds_take_the_remainder(spark):
-    assert Counter(fold_of(spark.range(11), n_folds=3, seed=1).values()) == {1: 4, 2: 4, 3: 3}
+def test_the_first_folds_take_the_remainder_and_unlabelled_rows_no_turn(spark):
+    rows = spark.range(30).selectExpr("id", "IF(id < 11, id % 2, NULL) AS y")
+    dealt = fold_of(rows, n_folds=3)
+    assert Counter(dealt.values()) == {1: 4, 2: 4, 3: 3, None: 19}
+    assert fold_of(rows.dropna(), n_folds=3).items() < dealt.items()
 
 
 def test_folds_depend_on_the_seed_and_not_on_the_layout(scored, configure):
@@ -161,7 +165,8 @@ def test_fill_values_are_medians_of_the_other_folds(spark, folder, request):
     for row in fills:
         own = features.index % 5 + 1 == row.fold
         others = features[row.feature][~own].dropna()
-        assert (row.n_values, row.n_to_fill) == (len(others), features[row.feature][own].isna().sum())
+        assert row.n_values == len(others)
+        assert row.n_to_fill == features[row.feature][own].isna().sum()
         if others.empty:
             assert row.fill_value is None
             continue

@@ -30,7 +30,8 @@ def test_statistics_agree_with_pandas(spark, rows):
     wanted = statistics({"x": functions}, zero_sums=True)
     actual = roll_up(table(spark, "k int, x double", rows), "k", wanted).toPandas()
     expected = pd.DataFrame(rows, columns=["k", "x"], dtype=float).groupby("k").x.agg(functions)
-    np.testing.assert_allclose(actual.set_index("k").sort_index().astype(float), expected, atol=1e-6)
+    actual = actual.set_index("k").sort_index().astype(float)
+    np.testing.assert_allclose(actual, expected, atol=1e-6)
 
 
 def test_infinities_never_become_nan(spark):

@@ -80,7 +80,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Sources(spark, tmp_path)["bureau"]
 
 
-def test_loaded_tables_have_the_control_totals_of_the_originals(spark, csv_dir, rough_dir, tmp_path):
+def test_loaded_tables_have_the_originals_control_totals(spark, csv_dir, rough_dir, tmp_path):
     assert_as_defined(loading.load_sources(spark, csv_dir, tmp_path), rough_dir, "control_totals")
     assert Sources(spark, tmp_path)["bureau"].schema == Sources(spark, rough_dir)["bureau"].schema
 

@@ -125,7 +125,8 @@ def test_the_latest_report_wins_whenever_it_arrives(spark, tmp_path):
     register = CreditRegister(spark, tmp_path)
     register.start_from(credits_of(spark, (1, 100, -5), (2, 100, -5), (3, 100, None)))
     register.merge(lines_of(spark, (11, 1, 100, ""), (12, 2, 200, -5), (13, 4, 100, -9)))
-    register.merge(lines_of(spark, (1, 1, 100, -6), (2, 2, 300, -5), (3, 3, 100, ""), (4, 4, 400, -1)))
+    late = [(1, 1, 100, -6), (2, 2, 300, -5), (3, 3, 100, ""), (4, 4, 400, -1)]
+    register.merge(lines_of(spark, *late))
     assert tuples(register.read().select(CREDIT, APPLICANT, "line_id", "outcome")) == [
         (1, 100, None, "kept"),
         (2, 200, 12, "updated"),

@@ -125,7 +125,7 @@ def test_cardinality_estimates_are_within_five_percent(spark, folder, request):
 
 
 def test_features_rank_by_mean_importance_then_name(spark):
-    rows = [("b", 1, 0.75), ("b", 2, 0.25), ("a", 1, 0.5), ("a", 2, 0.5), ("c", 1, 0.9), ("c", 2, 0)]
+    rows = zip("bbaacc", [1, 2] * 3, [0.75, 0.25, 0.5, 0.5, 0.9, 0.0])
     importances = table(spark, "feature string, fold int, importance double", rows)
     ranks = rank_features(importances, top=2).select("feature", "feature_rank").distinct()
     assert tuples(ranks) == [("a", 1), ("b", 2), ("c", None)]

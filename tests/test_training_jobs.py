@@ -81,7 +81,7 @@ def test_a_preset_takes_its_options(spark, matrix_dir, tmp_path, job):
 
 def test_importances_cover_every_feature_and_fold(spark, matrix_dir):
     rows = boosting.fold_importances(spark, matrix_dir, round_cap=3).toPandas()
-    features = set(build.stored_full_matrix(spark, matrix_dir).columns) - {"sk_id_curr", "target"}
+    features = set(build.full_matrix(spark, matrix_dir).columns) - {"sk_id_curr", "target"}
     assert set(rows.feature) == features and len(rows) == 5 * len(features)
     np.testing.assert_allclose(rows.groupby("fold").importance.sum(), 1)
     leading = rows.sort_values(["mean_importance", "feature"], ascending=[False, True])[:150]
@@ -99,7 +99,7 @@ def test_the_curve_ends_when_patience_does_and_its_model_is_saved(spark, matrix_
     assert (rounds.train_auc > 0.7).all()
     scorer = Scorer.load(spark, tmp_path / "best_round_model")
     assert scorer.model.getNumTrees == best
-    assert 0 < scorer.score(build.stored_full_matrix(spark, matrix_dir)).first().probability < 1
+    assert 0 < scorer.score(build.full_matrix(spark, matrix_dir)).first().probability < 1
 
 
 @pytest.mark.parametrize(
@@ -190,7 +190,8 @@ def test_a_linear_search_can_be_extended(spark, matrix_dir, outside_auc, tmp_pat
 def test_the_baseline_reaches_the_minimum_that_proximal_descent_finds(spark, folder, request):
     folder = request.getfixturevalue(folder)
     applications = read_pandas(folder, "application_train")
-    raw = applications[list(baseline.CORE_COLUMNS)].replace({"days_employed": {NO_SUCH_DAY: np.nan}})
+    raw = applications[list(baseline.CORE_COLUMNS)]
+    raw = raw.replace({"days_employed": {NO_SUCH_DAY: np.nan}})
     inputs = ((raw - raw.mean()) / raw.std()).fillna(0).values
     weights, intercept = np.zeros(inputs.shape[1]), 0.0
     for _ in range(3000):
