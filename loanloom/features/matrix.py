@@ -97,7 +97,9 @@ def full_blocks(sources: Sources, catalog: Catalog) -> dict[str, DataFrame]:
 def join_blocks(blocks: Mapping[str, DataFrame]) -> DataFrame:
     """The flat matrix. An applicant without some history has null in all of its columns."""
     histories = (rows for name, rows in blocks.items() if name != APPLICATION.name)
-    return attach(blocks[APPLICATION.name], histories, APPLICANT)
+    # Large joins need this shuffle anyway. Where the roll-ups are broadcast instead, it keeps the
+    # wide rows from being built by only as many tasks as the narrow applications have files.
+    return attach(blocks[APPLICATION.name].repartition(APPLICANT), histories, APPLICANT)
 
 
 def feature_names(rows: DataFrame) -> list[str]:

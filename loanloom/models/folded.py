@@ -1,7 +1,8 @@
 """A matrix made ready for cross-validation, and stored once for all the fits that follow."""
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -24,6 +25,14 @@ _FEWEST_CELLS_PER_PARTITION = 2_000_000
 _MOST_FITS_AT_ONCE = 16
 
 
+class Split(NamedTuple):
+    """The labelled rows outside a fold and inside it, with their feature vectors."""
+
+    fold: int
+    training: DataFrame
+    held_out: DataFrame
+
+
 class _Input(NamedTuple):
     """A stored feature: its place in the array, and per fold its finite values' count and sum."""
 
@@ -95,29 +104,28 @@ class FoldedMatrix:
         finite = [feature for feature in self.inputs if not feature.has_infinity]
         return replace(self, inputs=finite, keeps_infinities=False)
 
-    def training(self, fold: int | None) -> DataFrame:
-        """The labelled rows outside a fold, or all of them."""
-        return self._vectors(fold, f"{FOLD} != {fold or 0}")
-
-    def held_out(self, fold: int) -> DataFrame:
-        return self._vectors(fold, f"{FOLD} = {fold}")
-
-    def unlabelled(self, fold: int) -> DataFrame:
-        """The rows to be scored, prepared for the model of ``fold``."""
-        return self._vectors(fold, f"{FOLD} IS NULL")
-
-    def preparation(self, fold: int | None) -> Preparation:
-        """How to prepare further matrix rows for a model that learned from ``training(fold)``."""
-        fills = {feature.name: feature.mean_without(fold) for feature in self.inputs}
-        return Preparation(self.names, self.levels, fills, self.keeps_infinities)
-
-    def _vectors(self, fold: int | None, condition: str) -> DataFrame:
+    @contextmanager
+    def split(self, fold: int) -> Iterator[Split]:
+        """A fold's two sides, cached for as long as the block lasts."""
+        labelled = self.vectors(fold).where(F.isnotnull(FOLD)).persist()
+        try:
+            own = F.col(FOLD) == fold
+            yield Split(fold, labelled.where(~own), labelled.where(own))
+        finally:
+            labelled.unpersist()
+
+    def vectors(self, fold: int | None) -> DataFrame:
+        """All rows with ``features``, for a model that holds out ``fold`` or, for None, nothing."""
         positions = array_literal([feature.position for feature in self.inputs], "int")
         fills = array_literal([feature.mean_without(fold) for feature in self.inputs], "double")
         value = filled("values[place]", "fill", keep_infinities=self.keeps_infinities)
         values = F.expr(f"zip_with({positions}, {fills}, (place, fill) -> {value})")
-        vector = array_to_vector(values).alias(FEATURES)
-        return self.rows.where(condition).select(APPLICANT, TARGET, FOLD, vector)
+        return self.rows.select(APPLICANT, TARGET, FOLD, array_to_vector(values).alias(FEATURES))
+
+    def preparation(self, fold: int | None) -> Preparation:
+        """How to turn further matrix rows into the same :meth:`vectors`."""
+        fills = {feature.name: feature.mean_without(fold) for feature in self.inputs}
+        return Preparation(self.names, self.levels, fills, self.keeps_infinities)
 
 
 def _describe(rows: DataFrame, names: Sequence[str]) -> tuple[dict[int, int], list[_Input]]:

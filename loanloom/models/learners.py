@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.models.folded import FoldedMatrix
+from loanloom.models.folded import Split
 from loanloom.operators.folds import FOLD, SEARCH_SEED
 from loanloom.operators.roc import roc_auc
 from loanloom.sources.schemas import TARGET
@@ -45,9 +45,9 @@ class Learner(ABC):
         estimator = self.estimator().setLabelCol(TARGET).setRawPredictionCol("raw_prediction")
         return estimator.fit(training.withMetadata(TARGET, _BINARY_LABEL))
 
-    def held_out_auc(self, data: FoldedMatrix, fold: int) -> float:
-        """Learn from the other folds and return the exact AUC on this one."""
-        scored = with_probability(self.fit(data.training(fold)), data.held_out(fold))
+    def held_out_auc(self, split: Split) -> float:
+        """Learn from the training rows and return the exact AUC on the held-out ones."""
+        scored = with_probability(self.fit(split.training), split.held_out)
         (result,) = roc_auc(scored, "probability", TARGET, [FOLD]).collect()
         return CHANCE_AUC if result.auc is None else result.auc
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from loanloom.models import boosting, grid_search
 from loanloom.models.boosting import Boosting
-from loanloom.models.folded import FoldedMatrix, Folding
+from loanloom.models.folded import FoldedMatrix
 from loanloom.models.journal import FitJournal
 from loanloom.models.kfold import FoldModels
 from loanloom.models.learners import Logistic, RandomForest, ShortBoosting, with_probability
 from loanloom.models.preparation import Preparation
 from loanloom.models.scorer import Scorer
+from loanloom.operators.folds import Folding
 from loanloom.operators.quantiles import lower_medians
 from tests.support import assert_same_rows, pairwise_auc, table, values
 
@@ -51,6 +52,17 @@ def models(data):
     return FoldModels.train(data, SMALL_TREES)
 
 
+@pytest.fixture
+def split(data):
+    with data.split(1) as first:
+        yield first
+
+
+def first_fold_auc(learner, data):
+    with data.split(1) as first:
+        return learner.held_out_auc(first)
+
+
 def auc_of(model, vectors):
     scored = with_probability(model, vectors).select("target", "probability")
     return pairwise_auc(*zip(*scored.collect()))
@@ -71,23 +83,22 @@ def test_preparation_fills_marks_and_can_be_stored(spark, tmp_path):
     ]
 
 
-def test_a_fold_splits_the_labelled_rows(data):
-    training = set(values(data.training(2), "sk_id_curr"))
-    held_out = set(values(data.held_out(2), "sk_id_curr"))
+def test_a_fold_splits_the_labelled_rows(split):
+    training = set(values(split.training, "sk_id_curr"))
+    held_out = set(values(split.held_out, "sk_id_curr"))
     assert (len(training), len(held_out), training | held_out) == (400, 200, set(range(600)))
-    assert data.unlabelled(2).count() == 50
 
 
-def test_gaps_are_filled_from_the_training_folds_alone(planted, data):
-    training = planted.join(data.training(1).select("sk_id_curr"), "sk_id_curr")
+def test_gaps_are_filled_from_the_training_folds_alone(planted, data, split):
+    training = planted.join(split.training.select("sk_id_curr"), "sk_id_curr")
     (mean,) = training.select(F.avg("signal")).first()
-    gaps = values(data.held_out(1).where("sk_id_curr % 11 = 0"), "features")
+    gaps = values(split.held_out.where("sk_id_curr % 11 = 0"), "features")
     assert gaps and all(gap[data.names.index("signal")] == pytest.approx(mean) for gap in gaps)
 
 
 def test_infinities_are_kept_as_extremes_or_dropped_and_filled(data):
     def late_value(view):
-        (vector,) = values(view.unlabelled(1).where("sk_id_curr = 640"), "features")
+        (vector,) = values(view.vectors(1).where("sk_id_curr = 640"), "features")
         return vector[view.names.index("late")]
 
     finite = data.without_infinities()
@@ -113,8 +124,8 @@ def test_patience_counts_from_the_earliest_best_round(aucs, patience, expected):
     assert boosting.best_rounds_until_stop(aucs, patience) == expected
 
 
-def test_the_curve_is_that_of_models_fitted_for_fewer_rounds(spark, data):
-    training, held_out = data.training(1), data.held_out(1)
+def test_the_curve_is_that_of_models_fitted_for_fewer_rounds(spark, split):
+    training, held_out = split.training, split.held_out
     whole = SMALL_TREES.fit(training)
     curve = boosting.auc_by_round(whole, held_out)
     shorter = replace(SMALL_TREES, round_cap=2).fit(training)
@@ -126,13 +137,13 @@ def test_the_curve_is_that_of_models_fitted_for_fewer_rounds(spark, data):
     )
 
 
-def test_boosting_stops_by_patience_long_before_its_cap(data):
+def test_boosting_stops_by_patience_long_before_its_cap(split):
     learner = Boosting(max_depth=1, rate=0.3, round_cap=10_000, patience=2)
-    fit = learner.fit_fold(data, 1)
+    fit = learner.fit_until_stop(split)
     assert len(fit.aucs) == fit.best_round + 2
     assert fit.uncut.getNumTrees < 2 * len(fit.aucs)
     assert fit.model.getNumTrees == fit.best_round
-    assert fit.auc == max(fit.aucs) == pytest.approx(auc_of(fit.model, data.held_out(1)))
+    assert fit.auc == max(fit.aucs) == pytest.approx(auc_of(fit.model, split.held_out))
 
 
 def test_labelled_rows_get_one_held_out_score_and_the_others_the_mean(planted, data, models):
@@ -173,18 +184,18 @@ def test_the_planted_signal_matters_most(models):
 )
 def test_held_out_auc_finds_signal_and_not_noise(data, learner):
     finite = data.without_infinities()
-    assert learner.held_out_auc(finite, 1) > 0.8
-    assert learner.held_out_auc(finite.only({"late", "kind"}), 1) == pytest.approx(0.5, abs=0.12)
+    assert first_fold_auc(learner, finite) > 0.8
+    assert first_fold_auc(learner, finite.only({"late", "kind"})) == pytest.approx(0.5, abs=0.12)
 
 
 def test_a_heavy_penalty_leaves_a_constant_model(data):
-    assert Logistic(l1=1.0, l2=0.0).held_out_auc(data.without_infinities(), 1) == 0.5
+    assert first_fold_auc(Logistic(l1=1.0, l2=0.0), data.without_infinities()) == 0.5
 
 
 @pytest.mark.parametrize("learner", [replace(SMALL_TREES, round_cap=2), RandomForest()])
 def test_a_single_class_counts_as_chance(planted, learner):
     all_good = FoldedMatrix.store(planted.where("target = 0"), Folding(n_folds=2))
-    assert learner.held_out_auc(all_good, 1) == 0.5
+    assert first_fold_auc(learner, all_good) == 0.5
 
 
 def test_a_saved_scorer_scores_alike_and_refuses_missing_features(spark, planted, tmp_path):
@@ -204,8 +215,8 @@ def test_a_resumed_grid_fits_only_what_is_missing_and_ties_go_to_the_simplest(
 ):
     fitted = []
 
-    def record(learner, _, fold):
-        fitted.append((learner, fold))
+    def record(learner, split):
+        fitted.append((learner, split.fold))
         return 0.7 if learner.max_depth > 4 else 0.6
 
     monkeypatch.setattr(RandomForest, "held_out_auc", record)
