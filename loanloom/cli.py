@@ -39,6 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("input", help="folder of source tables, as Parquet or CSV")
         command.add_argument("output", nargs="?", help="folder for the results; else none is kept")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.default)
@@ -60,5 +63,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, source_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"loanloom {name}").getOrCreate()
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = SparkSession.builder.appName(f"loanloom {name}").config(map=settings).getOrCreate()
     _run(spark, JOBS[name], source_dir, output_dir, options).show(_PREVIEW_ROWS)

@@ -5,7 +5,7 @@ from outside are held to a narrower rule, so that damage is reported instead of
 All repetitions in the patterns are possessive, which keeps matching linear on very long lines.
 """
 
-from loanloom.functions.sql_text import text_literal
+from loanloom.functions.sql_text import is_finite, text_literal
 
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _BARE_CONTENT = r'[^",]*+'
@@ -36,5 +36,5 @@ def parse_field(field: str, data_type: str) -> str:
         return f"IF({field} RLIKE {_INTEGER}, try_cast({field} AS {data_type}), NULL)"
     if data_type == "double":
         number = f"try_cast({field} AS double)"
-        return f"IF({field} RLIKE {_DECIMAL} AND abs({number}) < double('inf'), {number}, NULL)"
+        return f"IF({field} RLIKE {_DECIMAL} AND {is_finite(number)}, {number}, NULL)"
     raise ValueError(f"CSV records cannot hold the type {data_type}")

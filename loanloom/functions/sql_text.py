@@ -27,6 +27,11 @@ def double_literal(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def is_finite(number: str) -> str:
+    """A condition that is null for null, false for an infinity and true otherwise."""
+    return f"(abs({number}) < double('inf'))"
+
+
 def array_literal(values: Sequence, element_type: str) -> str:
     """An array constant. It is parsed once, when the plan is optimised."""
     return f"from_json({text_literal(json.dumps(list(values)))}, 'array<{element_type}>')"

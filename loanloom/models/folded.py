@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features.matrix import feature_names
-from loanloom.functions.sql_text import array_literal
-from loanloom.models.preparation import IS_FINITE, Preparation, as_numbers, filled
+from loanloom.functions.sql_text import array_literal, is_finite
+from loanloom.models.preparation import Preparation, as_numbers, filled
 from loanloom.operators.encoding import Levels, learn_levels
 from loanloom.operators.folds import FOLD, Folding, with_shuffled_folds
+from loanloom.operators.profiling import fingerprint
 from loanloom.sources.schemas import APPLICANT, TARGET
 from loanloom.storage.tables import materialize
 
@@ -95,6 +96,11 @@ class FoldedMatrix:
     def names(self) -> list[str]:
         return [feature.name for feature in self.inputs]
 
+    def signature(self) -> str:
+        """Text that changes with the applicants, their labels and folds, and the features' gaps."""
+        gaps = [(one.name, sum(count for count, _ in one.totals.values())) for one in self.inputs]
+        return f"{fingerprint(self.rows.drop('values'))} {gaps}"
+
     def only(self, names: Collection[str]) -> "FoldedMatrix":
         """The same rows and folds with fewer features."""
         return replace(self, inputs=[feature for feature in self.inputs if feature.name in names])
@@ -130,7 +136,7 @@ class FoldedMatrix:
 
 def _describe(rows: DataFrame, names: Sequence[str]) -> tuple[dict[int, int], list[_Input]]:
     """The size of each fold, and each feature's totals. One row per feature and fold is fetched."""
-    finite = IS_FINITE.format("value")
+    finite = is_finite("value")
     figures = (
         rows.where(F.isnotnull(FOLD))
         .selectExpr(FOLD, "posexplode(values) AS (position, value)")

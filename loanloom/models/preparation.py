@@ -7,15 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features.matrix import feature_names
-from loanloom.functions.sql_text import array_literal, array_of, quote
+from loanloom.functions.sql_text import array_literal, array_of, is_finite, quote
 from loanloom.operators.columns import POSITION, VALUE, melt, numeric_columns
 from loanloom.operators.encoding import Levels, learn_levels, level_index
 from loanloom.storage import files
 
 FillRule = Callable[[DataFrame, Sequence[str]], dict[str, float]]
 
-IS_FINITE = "abs({}) < double('inf')"
-
 # MLlib refuses infinities. A tree only compares, so a number beyond all real ones does as well.
 _BEYOND_ALL_VALUES = "1e300"
 
@@ -25,7 +23,7 @@ def finite_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
     As a fill value a mean seldom equals a real one, so a tree can still single the gaps out.
     """
-    cells = melt(rows, columns).where(IS_FINITE.format(VALUE))
+    cells = melt(rows, columns).where(is_finite(VALUE))
     return {columns[place]: mean for place, mean in cells.groupBy(POSITION).avg(VALUE).collect()}
 
 
@@ -39,7 +37,7 @@ def filled(value: str, fill: str, *, keep_infinities: bool) -> str:
     """SQL for a finite number: ``fill`` for a null, and for an infinity unless those are kept."""
     if keep_infinities:
         fill = f"coalesce(signum({value}) * {_BEYOND_ALL_VALUES}, {fill})"
-    return f"IF({IS_FINITE.format(value)}, {value}, {fill})"
+    return f"IF({is_finite(value)}, {value}, {fill})"
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from loanloom.functions.sql_text import quote
+from loanloom.functions.sql_text import is_finite, quote
 from loanloom.operators.columns import (
     VALUE,
     columns_of_type,
@@ -15,8 +15,6 @@ from loanloom.operators.columns import (
     numeric_columns,
 )
 
-_IS_INFINITE = "abs({}) = double('inf')"
-
 
 def exclude_value(rows: DataFrame, column: str, value: str, *, keep_null: bool) -> DataFrame:
     """Drop the rows that hold exactly ``value``, and those with null unless ``keep_null``."""
@@ -29,11 +27,6 @@ def split_by_label(rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.isnotnull(label)), rows.where(F.isnull(label))
 
 
-def _null_where(rows: DataFrame, columns: Sequence[str], condition: str) -> DataFrame:
-    cleaned = f"IF({condition.format('{0}')}, NULL, {{0}})"
-    return rows.withColumns({name: F.expr(cleaned.format(quote(name))) for name in columns})
-
-
 def sentinel_to_null(
     rows: DataFrame,
     sentinel: int,
@@ -45,11 +38,12 @@ def sentinel_to_null(
     ``count_as`` names an extra column for the number of values changed in the row.
     """
     columns = numeric_columns(rows) if columns is None else columns
-    is_sentinel = f"{{}} <=> {sentinel:d}"
+    cells = {name: quote(name) for name in columns}
+    cleaned = {name: F.expr(f"nullif({cell}, {sentinel:d})") for name, cell in cells.items()}
     if count_as:
-        hits = " + ".join(f"int({is_sentinel.format(quote(name))})" for name in columns)
-        rows = rows.withColumn(count_as, F.expr(hits or "0"))
-    return _null_where(rows, columns, is_sentinel)
+        hits = (f"int({cell} <=> {sentinel:d})" for cell in cells.values())
+        cleaned[count_as] = F.expr(" + ".join(hits) or "0")
+    return rows.withColumns(cleaned)
 
 
 def find_infinities(rows: DataFrame, label: str) -> DataFrame:
@@ -61,7 +55,7 @@ def find_infinities(rows: DataFrame, label: str) -> DataFrame:
     columns = columns_of_type(rows, FractionalType)
     return (
         melt(rows, columns, keep=[label])
-        .where(_IS_INFINITE.format(VALUE))
+        .where(f"NOT {is_finite(VALUE)}")
         .groupBy(name_at_position(columns).alias("column_name"))
         .agg(F.count(label).alias("n_labelled"), F.count_if(F.isnull(label)).alias("n_unlabelled"))
         .withColumn("dropped", F.col("n_labelled") > 0)
@@ -71,6 +65,6 @@ def find_infinities(rows: DataFrame, label: str) -> DataFrame:
 def remove_infinities(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Drop the columns that :func:`find_infinities` marked, and null the other infinities."""
     verdicts = findings.select("column_name", "dropped").collect()
-    kept = [name for name, dropped in verdicts if not dropped]
-    removed = [name for name, dropped in verdicts if dropped]
-    return _null_where(rows, kept, _IS_INFINITE).drop(*removed)
+    spared = {name: quote(name) for name, dropped in verdicts if not dropped}
+    finite = {name: F.expr(f"IF({is_finite(x)}, {x}, NULL)") for name, x in spared.items()}
+    return rows.withColumns(finite).drop(*(name for name, dropped in verdicts if dropped))

@@ -59,6 +59,6 @@ def with_remainder_folds(rows: DataFrame, key: str, n_folds: int) -> DataFrame:
     return rows.withColumn(FOLD, F.expr(f"int(pmod({quote(key)}, {n_folds:d})) + 1"))
 
 
-def average_over_folds(scores: DataFrame, key: str) -> DataFrame:
+def average_probability(scores: DataFrame, *key: str) -> DataFrame:
     """Per key, the plain mean of the ``probability`` that the fold models gave it."""
-    return scores.groupBy(key).agg(F.avg("probability").alias("probability"))
+    return scores.groupBy(*key).agg(F.avg("probability").alias("probability"))

@@ -25,12 +25,16 @@ keys AS (
 )
 SELECT
     table_name,
-    sum(size)::BIGINT AS n_rows,
-    count(*) AS n_keys,
+    coalesce(sum(size), 0)::BIGINT AS n_rows,
+    count(key) AS n_keys,
     count(*) FILTER (orphan) AS n_orphan_keys,
     sum(if(orphan, size, 0))::BIGINT AS n_orphan_rows,
-    sum(size - n_different)::BIGINT AS n_repeated_rows,
+    coalesce(sum(size - n_different), 0)::BIGINT AS n_repeated_rows,
     first(key ORDER BY size DESC, key) AS top_key,
     max(size) AS top_key_rows
-FROM keys
+FROM unnest([
+    'bureau', 'bureau_balance', 'previous_application',
+    'pos_cash_balance', 'installments_payments', 'credit_card_balance'
+]) AS names (table_name)
+LEFT JOIN keys USING (table_name)
 GROUP BY table_name

@@ -7,6 +7,7 @@ from loanloom.features.staged import StagedMatrix
 from loanloom.sources.folder import Sources
 from loanloom.storage import files
 from loanloom.storage.scratch import output_folder
+from loanloom.storage.tables import materialize
 
 _FULL_MATRIX = "matrix_full"
 _CATALOG = "matrix_full_catalog.json"
@@ -41,13 +42,17 @@ def feature_matrix_full(
     return matrix.pack_by_block(stored, blocks, without=catalog.names)
 
 
-def full_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flat full matrix: the one stored in ``source_dir``, or else a plan over its tables."""
+def full_matrix(spark: SparkSession, source_dir: str, *, stored: bool = False) -> DataFrame:
+    """The flat full matrix: the one in ``source_dir``, or else one built from its tables.
+
+    A caller that reads it more than once should ask for it to be ``stored``.
+    """
     # The catalog is published last, so it also marks the matrix as whole.
     if files.exists(spark, f"{source_dir}/{_CATALOG}"):
         return matrix.read_matrix(spark, f"{source_dir}/{_FULL_MATRIX}")
     sources = Sources(spark, source_dir)
-    return matrix.join_blocks(matrix.full_blocks(sources, matrix.learn_catalog(sources)))
+    rows = matrix.join_blocks(matrix.full_blocks(sources, matrix.learn_catalog(sources)))
+    return materialize(rows) if stored else rows
 
 
 def feature_matrix_staged_restart(

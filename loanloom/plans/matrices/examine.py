@@ -24,7 +24,7 @@ def infinite_column_screen(
 
     A column that is infinite only among unlabelled rows stays, with null in those cells.
     """
-    folder, rows = output_folder(spark, output_dir), full_matrix(spark, source_dir)
+    folder, rows = output_folder(spark, output_dir), full_matrix(spark, source_dir, stored=True)
     findings = write_table(find_infinities(rows, TARGET), f"{folder}/infinite_columns")
     matrix.write_matrix(remove_infinities(rows, findings), f"{folder}/matrix_finite")
     return findings

@@ -7,7 +7,24 @@ applications AS (
     FROM ${application_categories}
     WHERE code_gender IS DISTINCT FROM 'XNA'
 ),
-seen AS (FROM histories UNION FROM applications),
+-- Every category column has a null level, even in a table without rows.
+nulls AS (
+    SELECT source_name, unnest(columns) AS column_name, NULL AS category
+    FROM (
+        VALUES
+            ('application', [
+                'contract_type', 'segment', 'education', 'family_status', 'occupation',
+                'employer_sector'
+            ]),
+            ('bureau', ['credit_active', 'credit_currency', 'credit_type']),
+            ('bureau_balance', ['status']),
+            ('previous_application', [
+                'name_contract_status', 'contract_type', 'loan_purpose', 'goods_category', 'channel'
+            ]),
+            ('pos_cash_balance', ['status']),
+            ('credit_card_balance', ['status'])
+    ) AS sources (source_name, columns)
+),
 named AS (
     SELECT
         *,
@@ -23,6 +40,6 @@ named AS (
             column_name || '_' || coalesce(category, 'nan')
         ) AS raw_name,
         regexp_replace(raw_name, '\W', '', 'g') AS clean_name
-    FROM (FROM seen UNION SELECT source_name, column_name, NULL FROM seen)
+    FROM (FROM histories UNION FROM applications UNION FROM nulls)
 )
 SELECT *, count(*) OVER (PARTITION BY lower(clean_name)) > 1 AS clashes FROM named

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rough_tables import write_rough_tables
+from tests.rough_tables import write_bare_tables, write_rough_tables
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,10 @@ def rough_dir(tiny_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")
     write_rough_tables(Path(tiny_dir), folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("bare")
+    write_bare_tables(folder)
+    return str(folder)

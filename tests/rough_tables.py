@@ -1,8 +1,6 @@
-"""A copy of the source tables with everything in it that their schemas allow.
+"""Copies of the source tables at the edges of what their schemas allow.
 
-All damage here is made up for the tests: nulls anywhere but in ids, columns without a value,
-zeros of both signs, negative ids, repeated rows, one key with a third of the rows, and awkward
-text. Each table is split over several files.
+All damage here is made up for the tests.
 """
 
 from pathlib import Path
@@ -10,6 +8,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, NOT_FEATURES, SCHEMAS
 
@@ -19,7 +18,7 @@ _REQUIRED = {*NOT_FEATURES, *SCHEMAS["bureau_csv_lines"].names}
 _ALWAYS_NULL = {"home_area", "goods_category", "amt_credit_sum_limit", "minimum_due"}
 _NULL_IN_TRAINING = {"education", "home_age"}
 _UNIQUE_ROWS = ("bureau", "previous_application")
-_AWKWARD_TEXT = ["", " ", "nan", "NaN", "n.a.n", "it's", "`a`.b", "${x}", "{0}", "a\r\nb", "\\", "😀"]
+_AWKWARD_TEXT = ["", " ", "nan", "NaN", "na-n", "it's", "`a`.b", "${x}", "{0}", "a\r\nb", "\\", "😀"]
 
 
 def _roughen(table: str, row: dict, types: dict, random: Random) -> dict:
@@ -40,6 +39,9 @@ def _roughen(table: str, row: dict, types: dict, random: Random) -> dict:
 
 
 def write_rough_tables(source: Path, target: Path) -> None:
+    """Nulls anywhere but in ids, empty columns, zeros of both signs, negative ids, repeated rows,
+    awkward text, and one key with a third of the rows. Each table is split over several files.
+    """
     random = Random(1)
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
@@ -56,3 +58,13 @@ def write_rough_tables(source: Path, target: Path) -> None:
         for number in range(N_FILES):
             part = pa.Table.from_pylist(rows[number::N_FILES], table.schema)
             pq.write_table(part, target / f"{name}.parquet" / f"part-{number}.parquet")
+
+
+def write_bare_tables(target: Path) -> None:
+    """Two good loans of which almost nothing is known, and no row in any other table."""
+    applicants = [{APPLICANT: number, "target": 0, "code_gender": "F"} for number in (5, 10)]
+    applicants[0]["ext_score_2"] = 0.5
+    for name, schema in SCHEMAS.items():
+        rows = applicants if name == "application_train" else []
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, target / f"{name}.parquet")
