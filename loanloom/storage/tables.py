@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loanloom.settings import unless_configured
 from loanloom.storage.scratch import scratch_folder
 
+_COALESCE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
@@ -29,7 +32,9 @@ def measured(rows: DataFrame) -> Iterator[DataFrame]:
     Spark then knows their true size, so it broadcasts them in joins only if they are under the
     session's threshold. Lineage is kept, and lost partitions are recomputed.
     """
-    rows.persist()
+    # Otherwise a small batch would be cached, and later written, in every shuffle partition.
+    with unless_configured(rows.sparkSession, _COALESCE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         rows.count()
         yield rows

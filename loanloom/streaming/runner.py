@@ -1,12 +1,14 @@
 """Running a stream to the end of the input that is there."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from loanloom.settings import unless_configured
 
 FILES_PER_BATCH = 1000
 
+# State grows with the applicants, so it is kept in RocksDB and not on the heap.
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,27 +24,15 @@ def drain(
     After a failure Spark offers the unfinished batch again, with the same rows and label. The
     stored tables apply a label once, and so every row takes effect exactly once.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with unless_configured(stream.sparkSession, _STATE_STORE_SETTING, _STATE_STORE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep streaming state in RocksDB, off the heap, unless the session names a state store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_STORE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
