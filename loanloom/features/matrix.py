@@ -22,6 +22,7 @@ from loanloom.features import (
 from loanloom.features.catalog import Catalog
 from loanloom.operators.columns import numeric_columns, pack, sanitize_names, string_columns
 from loanloom.operators.combine import attach
+from loanloom.settings import unless_configured
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
 from loanloom.storage import files
@@ -127,7 +128,9 @@ def write_matrix(matrix: DataFrame, folder: str) -> DataFrame:
     """
     spark = matrix.sparkSession
     side = F.expr(f"IF({TARGET} IS NULL, 'unlabelled', 'labelled')")
-    matrix.withColumn("side", side).write.partitionBy("side").parquet(folder)
+    # With a writer open for each side, Spark need not sort the wide rows by side first.
+    with unless_configured(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        matrix.withColumn("side", side).write.partitionBy("side").parquet(folder)
     tables = [f"{folder}/{name}" for name in _SIDES]
     for table in tables:
         if not files.exists(spark, table):

@@ -1,6 +1,7 @@
 """A matrix made ready for cross-validation, and stored once for all the fits that follow."""
 
 import math
+import zlib
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -99,7 +100,7 @@ class FoldedMatrix:
     def signature(self) -> str:
         """Text that changes with the applicants, their labels and folds, and the features' gaps."""
         gaps = [(one.name, sum(count for count, _ in one.totals.values())) for one in self.inputs]
-        return f"{fingerprint(self.rows.drop('values'))} {gaps}"
+        return f"{fingerprint(self.rows.drop('values'))}-{zlib.crc32(repr(gaps).encode()):08x}"
 
     def only(self, names: Collection[str]) -> "FoldedMatrix":
         """The same rows and folds with fewer features."""

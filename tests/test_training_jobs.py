@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loanloom.models.kfold import FoldModels
 from loanloom.models.scorer import Scorer
 from loanloom.plans.matrices import build
 from loanloom.plans.training import baseline, boosting, compact_models, tuning
 from loanloom.sources.schemas import NO_SUCH_DAY
-from tests.support import pairwise_auc, read_pandas, run_definition
+from tests.support import assert_same_rows, pairwise_auc, read_pandas, run_definition
 
 pytestmark = pytest.mark.slow
 
@@ -79,6 +80,15 @@ def test_a_preset_takes_its_options(spark, matrix_dir, tmp_path, job):
     assert not (folder / "submission.csv").exists()
 
 
+def test_a_delivered_preset_is_reused_but_never_replaced(spark, matrix_dir, tmp_path, monkeypatch):
+    job = boosting.kfold_boosting_column_sampled
+    first = job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=2)
+    monkeypatch.delattr(FoldModels, "train")
+    assert_same_rows(job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=2), first)
+    with pytest.raises(FileExistsError):
+        job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=3)
+
+
 def test_importances_cover_every_feature_and_fold(spark, matrix_dir):
     rows = boosting.fold_importances(spark, matrix_dir, round_cap=3).toPandas()
     features = set(build.full_matrix(spark, matrix_dir).columns) - {"sk_id_curr", "target"}
