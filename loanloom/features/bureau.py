@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from loanloom.features.catalog import Catalog
-from loanloom.operators.combine import attach
 from loanloom.operators.rollup import Segment, Statistic, renamed, roll_up, statistics
 from loanloom.sources.schemas import APPLICANT, CREDIT
 
@@ -61,7 +60,7 @@ def with_months(
     credits: DataFrame, balances: DataFrame, wanted: Iterable[Statistic] = MONTH_STATISTICS
 ) -> DataFrame:
     """Every credit with statistics of its monthly reports; all are null if it has none."""
-    return attach(credits, [roll_up(balances, CREDIT, wanted)], CREDIT)
+    return credits.join(roll_up(balances, CREDIT, wanted), CREDIT, "left")
 
 
 def compact(credits: DataFrame, balances: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loanloom.features.catalog import Catalog
 from loanloom.functions.arithmetic import clipped_difference, ratio
-from loanloom.operators.combine import attach
 from loanloom.operators.rollup import Statistic, renamed, roll_up, statistics
 from loanloom.sources.schemas import APPLICANT, LOAN
 
@@ -79,5 +78,5 @@ def by_contract_type(payments: DataFrame, previous_applications: DataFrame) -> D
         Statistic("amt_payment_sum", "sum", "amt_payment_sum"),
     ]
     loans = roll_up(with_conduct(payments, keep_unknown=True), [APPLICANT, LOAN], per_loan)
-    typed_loans = attach(loans, [previous_applications.select(LOAN, "contract_type")], LOAN)
+    typed_loans = loans.join(previous_applications.select(LOAN, "contract_type"), LOAN, "left")
     return roll_up(typed_loans, [APPLICANT, "contract_type"], over_loans)

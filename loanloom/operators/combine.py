@@ -23,18 +23,21 @@ def stack_named(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 def attach(rows: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Add the columns of tables that have one row per key; they are null where it is absent.
 
-    All joins share the key, so ``rows`` is shuffled once and roll-ups by that key not again.
-    Each join copies the row so far, so the widest tables are joined last.
+    All joins share the key, which comes first in the result. So ``rows`` is shuffled once, and
+    roll-ups by that key not again. Each table travels as one struct, which a join copies in one
+    piece instead of column by column.
     """
-    tables = list(tables)
-    uses = Counter(name.lower() for table in [rows, *tables] for name in table.columns)
-    repeated = sorted(name for name, count in uses.items() if count > 1 and name != key.lower())
-    if repeated:
+    tables = [rows, *tables]
+    columns = [[name for name in table.columns if name != key] for table in tables]
+    uses = Counter(name.lower() for names in columns for name in names)
+    if repeated := sorted(name for name, count in uses.items() if count > 1):
         raise ValueError(f"more than one table has the columns {repeated}")
-    narrow_first = sorted(tables, key=lambda table: len(table.columns))
-    joined = reduce(lambda left, right: left.join(right, key, "left"), narrow_first, rows)
-    in_given_order = dict.fromkeys(name for table in [rows, *tables] for name in table.columns)
-    return joined.selectExpr(*map(quote, in_given_order))
+    bundles = (
+        table.selectExpr(quote(key), f"struct({', '.join(map(quote, names))}) AS _table_{place}")
+        for place, (table, names) in enumerate(zip(tables, columns))
+    )
+    joined = reduce(lambda left, right: left.join(right, key, "left"), bundles)
+    return joined.select(quote(key), *(f"_table_{place}.*" for place in range(len(tables))))
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -68,4 +68,7 @@ def test_the_matrix_reads_each_table_once_and_joins_without_further_shuffles(spa
 
 def test_counting_labels_of_an_unstored_matrix_reads_no_history(spark, tiny_dir):
     labels = build.full_matrix(spark, tiny_dir).groupBy("target").count()
-    assert physical_plan(labels).count("FileScan") == 2
+    assert re.findall(r"ReadSchema: struct<(.*)>", physical_plan(labels)) == [
+        "sk_id_curr:bigint,target:int,code_gender:string",
+        "sk_id_curr:bigint,code_gender:string",
+    ]

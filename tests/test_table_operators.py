@@ -55,11 +55,12 @@ def test_stack_keeps_repeats_and_fills_absent_columns(spark):
 
 
 def test_attach_keeps_rows_and_column_order(spark):
-    base = table(spark, "a int, k int", [(0, 1), (0, 2)])
+    base = table(spark, "`a.b` int, k int", [(0, 1), (0, 2)])
     wide = table(spark, "k int, b int, c int", [(1, 5, 6), (3, 0, 0)])
     narrow = table(spark, "k int, d int", [(2, 7)])
     joined = attach(base, [wide, narrow], "k")
-    assert tuples(joined) == [(0, 1, 5, 6, None), (0, 2, None, None, 7)]
+    assert joined.columns == ["k", "a.b", "b", "c", "d"]
+    assert tuples(joined) == [(1, 0, 5, 6, None), (2, 0, None, None, 7)]
     with pytest.raises(ValueError, match="'d'"):
         attach(joined, [narrow], "k")
 
