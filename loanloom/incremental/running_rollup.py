@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import quote, text_literal
 from loanloom.operators.rollup import Statistic
 from loanloom.storage.tables import measured
-from loanloom.storage.versioned import AppendTable, KeyedTable
+from loanloom.storage.versioned import KeyedTable
 
 
 class _Part(NamedTuple):
@@ -96,7 +96,7 @@ class RunningRollup:
         )
         self._table = KeyedTable(spark, f"{folder}/features", [key])
         self._seen = {
-            column: AppendTable(spark, f"{folder}/seen_{column}")
+            column: KeyedTable(spark, f"{folder}/seen_{column}", [key, column])
             for column, part in self._parts
             if part == "distinct"
         }
@@ -145,10 +145,9 @@ class RunningRollup:
         with ExitStack() as cached:
             if seen.version:
                 pairs = cached.enter_context(measured(pairs))
-                known = seen.read().join(pairs, pairs.columns, "left_semi")
-                pairs = pairs.join(known, pairs.columns, "left_anti")
-            seen.append(pairs, label)
-        return seen.read(label)
+                pairs = pairs.join(seen.read(only=pairs), seen.key, "left_anti")
+            seen.upsert(pairs, label)
+        return seen.written_under(label)
 
     def _add_stored(self, fresh: DataFrame) -> DataFrame:
         stored = self._table.read(only=fresh.select(self._key))

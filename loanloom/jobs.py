@@ -73,6 +73,7 @@ JOBS = {
         boosting.kfold_boosting_slow_rate,
         boosting.kfold_boosting_fast_rate,
         boosting.kfold_boosting_column_sampled,
+        boosting.kfold_boosting_tuned,
         boosting.score_applicants_all_presets,
         boosting.fold_importances,
         boosting.early_stopping_curve,

@@ -10,8 +10,8 @@ from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, CREDIT
 
 
-def _mix(cells: DataFrame, key: str, weight: str | None = None) -> DataFrame:
-    return category_shares(cells, [key, "column_name"], "category", weight).drop("n_rows")
+def _mix(cells: DataFrame, weight: str | None = None) -> DataFrame:
+    return category_shares(cells, [APPLICANT, "column_name"], "category", weight).drop("n_rows")
 
 
 def bureau_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,17 +23,17 @@ def bureau_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     credits, balances = sources["bureau"], sources["bureau_balance"]
     whole_votes = melt_categories(credits, keep=[APPLICANT]).withColumn("share", F.lit(1.0))
     split_votes = (
-        _mix(melt_categories(balances, keep=[CREDIT]), CREDIT)
+        category_shares(balances, [CREDIT], "status")
         .join(credits.select(CREDIT, APPLICANT), CREDIT)
-        .drop(CREDIT)
+        .selectExpr(APPLICANT, "'status' AS column_name", "status AS category", "share")
     )
-    return _mix(whole_votes.unionByName(split_votes), APPLICANT, weight="share")
+    return _mix(whole_votes.unionByName(split_votes), weight="share")
 
 
 def previous_application_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Break each applicant's earlier applications down by every category they have."""
     applications = Sources(spark, source_dir)["previous_application"]
-    return _mix(melt_categories(applications, keep=[APPLICANT]), APPLICANT)
+    return _mix(melt_categories(applications, keep=[APPLICANT]))
 
 
 def monthly_status_shares(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,14 +30,13 @@ def load_sources(
     output_dir: str | None = None,
     *,
     infer_schema: bool = False,
-    multiline: bool = True,
 ) -> DataFrame:
     """Load the eight CSV sources into Parquet tables, and return their control totals.
 
     ``output_dir`` can then be any job's source folder, which saves parsing CSV again and again.
     ``infer_schema`` admits files with other columns than the declared ones.
     """
-    sources = Sources(spark, source_dir, infer_schema=infer_schema, multiline=multiline)
+    sources = Sources(spark, source_dir, infer_schema=infer_schema)
     folder = output_folder(spark, output_dir)
 
     def load(name: str) -> DataFrame:

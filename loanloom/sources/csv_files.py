@@ -22,6 +22,9 @@ _DIALECT = {
 # Bare empty fields are null whatever the marker, so it is set to text that no file holds.
 _UNUSED_NULL_MARKER = uuid.uuid4().hex
 
+# Files up to this size are read by one task each anyway.
+_LARGE_FILE_BYTES = 128 * 2**20
+
 
 class HeaderMismatch(ValueError):
     """A CSV header names other columns than the schema does."""
@@ -64,16 +67,25 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(values)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
-) -> DataFrame:
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether there are large files, and every line is a whole record.
+
+    A line break within a value leaves an odd number of quotes on the line before it.
+    """
+    lines = spark.read.text(path)
+    if lines.where(f"_metadata.file_size > {_LARGE_FILE_BYTES}").isEmpty():
+        return False
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return lines.where(f"({quotes}) % 2 = 1").isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them.
 
-    Without a schema the types are inferred in an extra pass and the names lower-cased. A file
-    whose values may hold line breaks cannot be split among tasks; where there are none, turn
-    ``multiline`` off to read one large file in parallel.
+    Without a schema the types are inferred in an extra pass and the names lower-cased. Large
+    files are split among tasks unless some value holds a line break.
     """
-    reader = spark.read.options(**reader_options(multiline=multiline))
+    reader = spark.read.options(**reader_options(multiline=not _is_worth_splitting(spark, path)))
     if schema is not None:
         return conform(reader.schema(in_header_order(spark, path, schema)).csv(path), schema)
     rows = reader.option("inferSchema", True).csv(path)

@@ -21,18 +21,10 @@ class Sources:
     declared one unless ``infer_schema``. Column names are lower case either way.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        *,
-        infer_schema: bool = False,
-        multiline: bool = True,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, *, infer_schema: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._infer_schema = infer_schema
-        self._multiline = multiline
         self._entries = {name.lower(): name for name in files.names_in(spark, self.folder)}
         self._opened: dict[str, DataFrame] = {}
 
@@ -72,7 +64,7 @@ class Sources:
         path = f"{self.folder}/{self._entry(table)}"
         if _is_csv(path):
             schema = None if self._infer_schema else SCHEMAS[table]
-            return csv_files.read_csv(self.spark, path, schema, multiline=self._multiline)
+            return csv_files.read_csv(self.spark, path, schema)
         rows = self.spark.read.parquet(path)
         lower_case = [name.lower() for name in rows.columns]
         return rows if lower_case == rows.columns else rows.toDF(*lower_case)

@@ -62,6 +62,8 @@ class _VersionedTable:
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
         commit = Commit(self.version + 1, kind, label, uuid.uuid4().hex[:12])
         rows.write.parquet(f"{self.folder}/data/{commit.name}")
+        if files.any_match(self._spark, self._marker(Commit(commit.version, "*", "*", "*"))):
+            raise RuntimeError(f"another writer has changed {self.folder} since it was opened")
         files.publish_json(self._spark, self._marker(commit), rows.schema.jsonValue())
         self.commits.append(commit)
 
@@ -84,9 +86,8 @@ class AppendTable(_VersionedTable):
         if not self.has(label):
             self._commit(rows, "rows", label)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those appended under one label."""
-        return self._load([commit for commit in self.commits if label in (None, commit.label)])
+    def read(self) -> DataFrame:
+        return self._load(self.commits)
 
 
 class KeyedTable(_VersionedTable):
@@ -146,6 +147,11 @@ class KeyedTable(_VersionedTable):
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
         return untouched.unionByName(changes.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED))
 
+    def written_under(self, label: str) -> DataFrame:
+        """The rows of one upsert; a deleted one has only its key."""
+        upsert = [commit for commit in self.commits if commit.label == label][:1]
+        return self._load(upsert).drop(_VERSION, _DELETED)
+
     def written_since(self, version: int) -> DataFrame:
         """Every row upserted after ``version``; a deleted one has only its key."""
         later = self._between("changes", after=version)

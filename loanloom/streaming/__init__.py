@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current from a folder that gains files.
 
 Each call takes in whatever has arrived since the last call with the same ``output_dir``, in
-micro-batches, and returns the table as it then stands. There are no watermarks: a row counts
-however late it comes.
+micro-batches, and returns the table as it then stands. With ``follow`` it goes on waiting for
+files until it is stopped. There are no watermarks: a row counts however late it comes.
 """

@@ -14,7 +14,7 @@ from loanloom.sources.schemas import APPLICANT
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import materialize, measured
 from loanloom.storage.versioned import AppendTable
-from loanloom.streaming.runner import FILES_PER_BATCH, drain
+from loanloom.streaming.runner import FILES_PER_BATCH, run_stream
 
 
 def _stored_histories(sources: Sources, folder: str) -> dict[str, DataFrame]:
@@ -33,6 +33,7 @@ def _append_arrivals(
     arrivals: DataFrame,
     histories: Mapping[str, DataFrame],
     folder: str,
+    follow: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Give each arriving application its matrix row, and append what ``finish`` makes of it.
@@ -48,7 +49,7 @@ def _append_arrivals(
             theirs = (rows.join(keys, APPLICANT, "left_semi") for rows in histories.values())
             table.append(finish(attach(batch, theirs, APPLICANT)), label)
 
-    drain(arrivals, f"{folder}/checkpoint", append)
+    run_stream(arrivals, folder, append, follow)
     return table.read()
 
 
@@ -58,6 +59,7 @@ def stream_application_features(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Append the compact matrix row of every new application to a table.
 
@@ -66,7 +68,7 @@ def stream_application_features(
     sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
     histories = _stored_histories(sources, folder)
     arrivals = application.compact(sources.stream("application_test", files_per_batch))
-    rows = _append_arrivals(arrivals, histories, f"{folder}/application_feature_stream")
+    rows = _append_arrivals(arrivals, histories, f"{folder}/feature_stream", follow)
     return matrix.pack_by_block(rows, {matrix.APPLICATION.name: arrivals, **histories})
 
 
@@ -76,6 +78,7 @@ def stream_application_scoring(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Append a score for every new application to a table, using the saved ``scorer``.
 
@@ -97,6 +100,6 @@ def stream_application_scoring(
         return scorer.score(rows).select(APPLICANT, "probability", prediction())
 
     arrivals = application.compact(sources.stream("application_test", files_per_batch))
-    streamed = _append_arrivals(arrivals, histories, f"{folder}/application_score_stream", score)
+    streamed = _append_arrivals(arrivals, histories, f"{folder}/score_stream", follow, score)
     in_batch = scorer.score(matrix_of("application_test"), "batch_probability")
     return attach(streamed, [in_batch.select(APPLICANT, "batch_probability")], APPLICANT)

@@ -12,7 +12,7 @@ from loanloom.sources.schemas import APPLICANT, CREDIT
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import measured
 from loanloom.storage.versioned import KeyedTable
-from loanloom.streaming.runner import FILES_PER_BATCH, drain
+from loanloom.streaming.runner import FILES_PER_BATCH, run_stream
 
 _REPORTED_MONTHS = {
     "months_balance_size": ["sum"],
@@ -27,6 +27,7 @@ def stream_pos_cash_features(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Follow the store and cash loan months, keeping the compact arrears features current.
 
@@ -42,7 +43,7 @@ def stream_pos_cash_features(
             changed.write.format("noop").mode("append").save()
         features.upsert(changed, label)
 
-    drain(pos_cash.compact(months), f"{folder}/checkpoint", store, "update")
+    run_stream(pos_cash.compact(months), folder, store, follow, "update")
     return features.read()
 
 
@@ -52,12 +53,13 @@ def stream_installment_features(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Follow the payments, keeping the compact instalment features current."""
     folder = f"{output_folder(spark, output_dir)}/installment_stream"
     payments = Sources(spark, source_dir).stream("installments_payments", files_per_batch)
     features = RunningRollup(spark, folder, APPLICANT, installment.COMPACT_STATISTICS)
-    drain(installment.with_conduct(payments), f"{folder}/checkpoint", features.merge)
+    run_stream(installment.with_conduct(payments), folder, features.merge, follow)
     return features.read()
 
 
@@ -67,6 +69,7 @@ def stream_bureau_month_rollup(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Follow the monthly bureau reports, keeping each applicant's depth of history current.
 
@@ -84,7 +87,7 @@ def stream_bureau_month_rollup(
         with measured(roll_up(reports, CREDIT, bureau.MONTH_STATISTICS)) as credits:
             features.merge(credits.join(owners, CREDIT), label)
 
-    drain(sources.stream("bureau_balance", files_per_batch), f"{folder}/checkpoint", merge)
+    run_stream(sources.stream("bureau_balance", files_per_batch), folder, merge, follow)
     names = [statistic.name for statistic in wanted]
     return features.read().select(APPLICANT, *names[:2], *derived, *names[2:])
 
@@ -95,12 +98,13 @@ def stream_card_status_shares(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Follow the card statements, keeping each applicant's mix of statuses current."""
     folder = f"{output_folder(spark, output_dir)}/card_status_stream"
     statements = Sources(spark, source_dir).stream("credit_card_balance", files_per_batch)
     shares = RunningShares(spark, f"{folder}/shares", APPLICANT, "status")
-    drain(statements.select(APPLICANT, "status"), f"{folder}/checkpoint", shares.merge)
+    run_stream(statements.select(APPLICANT, "status"), folder, shares.merge, follow)
     return shares.read()
 
 
@@ -110,6 +114,7 @@ def stream_bureau_upsert(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Follow the raw bureau deliveries, keeping each credit's latest report."""
     sources = Sources(spark, source_dir)
@@ -117,5 +122,5 @@ def stream_bureau_upsert(
     register = CreditRegister(spark, folder)
     register.start_from(sources["bureau"])
     lines = sources.stream("bureau_csv_lines", files_per_batch)
-    drain(lines, f"{folder}/checkpoint", register.merge)
+    run_stream(lines, folder, register.merge, follow)
     return register.read().drop("outcome")

@@ -1,4 +1,4 @@
-"""Running a stream to the end of the input that is there."""
+"""Running a stream into a stored table."""
 
 from collections.abc import Callable
 
@@ -8,27 +8,32 @@ from loanloom.settings import unless_configured
 
 FILES_PER_BATCH = 1000
 
+_POLL_INTERVAL = "5 seconds"
+
 # State grows with the applicants, so it is kept in RocksDB and not on the heap.
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def drain(
+def run_stream(
     stream: DataFrame,
-    checkpoint_dir: str,
+    folder: str,
     handle: Callable[[DataFrame, str], None],
+    follow: bool,
     output_mode: str = "append",
 ) -> None:
-    """Pass every new micro-batch to ``handle`` with a label, and return when none is left.
+    """Pass every new micro-batch to ``handle`` with a label, keeping a checkpoint in ``folder``.
 
-    After a failure Spark offers the unfinished batch again, with the same rows and label. The
-    stored tables apply a label once, and so every row takes effect exactly once.
+    Returns when no input is left or, with ``follow``, when the query is stopped. After a failure
+    Spark offers the unfinished batch again, with the same rows and label. The stored tables
+    apply a label once, and so every row takes effect exactly once.
     """
+    trigger = {"processingTime": _POLL_INTERVAL} if follow else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**trigger)
     )
     with unless_configured(stream.sparkSession, _STATE_STORE_SETTING, _STATE_STORE_ON_DISK):
         query = writer.start()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.plans.ingest import loading
 from loanloom.plans.matrices.build import feature_matrix_compact
-from loanloom.sources import deliveries
+from loanloom.sources import csv_files, deliveries
 from loanloom.sources.csv_files import HeaderMismatch, read_csv, write_csv
 from loanloom.sources.folder import Sources
 from loanloom.storage.exports import write_scored_table, write_submission
@@ -45,6 +45,20 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "out"), original.schema)) == tuples(original)
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, configure, monkeypatch, line_breaks
+):
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 500)
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    texts = [text for text in AWKWARD if line_breaks or not set(text or "") & set("\r\n")]
+    original = table(spark, "id bigint, text string", enumerate(texts * 20))
+    write_csv(original.coalesce(1), str(tmp_path / "out"))
+    loaded = read_csv(spark, str(tmp_path / "out"), original.schema)
+    assert tuples(loaded) == tuples(original)
+    assert (loaded.rdd.getNumPartitions() == 1) == line_breaks
+
+
 def test_header_is_matched_by_name_whatever_the_case_and_line_ends(spark, tmp_path, pair):
     path = file_with(tmp_path, "Amount,ID\r\n2.5,1\r\nNaN,2\r\n")
     assert tuples(read_csv(spark, path, pair)) == [(1, 2.5), (2, None)]
@@ -70,7 +84,7 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path, pair):
 
 def test_files_with_other_columns_load_by_inference(spark, tmp_path):
     file_with(tmp_path, "SK_ID_CURR,FEE,KIND\n5000000000,1.5,a\n2,,\n", "POS_CASH_balance.csv")
-    rows = Sources(spark, tmp_path, infer_schema=True, multiline=False)["pos_cash_balance"]
+    rows = Sources(spark, tmp_path, infer_schema=True)["pos_cash_balance"]
     assert rows.dtypes == [("sk_id_curr", "bigint"), ("fee", "double"), ("kind", "string")]
     assert tuples(rows) == [(2, None, None), (5000000000, 1.5, "a")]
 

@@ -43,7 +43,8 @@ def test_upserts_replace_insert_and_delete(spark, tmp_path, pairs):
 def test_compaction_keeps_the_rows(spark, tmp_path, pairs):
     stored = KeyedTable(spark, tmp_path, ["k"], compact_after=2)
     for number in range(4):
-        stored.upsert(pairs((0, number), (number + 1, number)))
+        stored.upsert(pairs((0, number), (number + 1, number)), f"batch-{number}")
+    assert tuples(stored.written_under("batch-2")) == [(0, 2), (3, 2)]
     kinds = [commit.kind for commit in stored.commits]
     assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
     assert tuples(stored.read()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
@@ -54,7 +55,7 @@ def test_a_label_is_applied_once(spark, tmp_path, pairs):
     stored = AppendTable(spark, tmp_path)
     stored.append(pairs((1, 1)), "monday")
     stored.append(pairs((1, 1)), "tuesday")
-    assert (stored.read().count(), stored.read("monday").count()) == (2, 1)
+    assert stored.read().count() == 2
     with pytest.raises(ValueError, match="label"):
         stored.append(pairs(), "../elsewhere")
 
@@ -69,6 +70,14 @@ def test_a_stop_in_mid_write_leaves_the_old_table_whole(spark, tmp_path, pairs):
     assert tuples(stored.read()) == [(1, 3)]
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path, pairs):
+    first, second = AppendTable(spark, tmp_path), AppendTable(spark, tmp_path)
+    first.append(pairs((1, 1)), "mine")
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.append(pairs((2, 2)), "yours")
+    assert tuples(AppendTable(spark, tmp_path).read()) == [(1, 1)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark).startswith(shared)

@@ -1,6 +1,9 @@
 """Streams give the batch result, whatever the batch borders and wherever they were stopped."""
 
+import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -90,3 +93,31 @@ def test_a_new_status_rewrites_its_applicant_and_no_other(spark, tmp_path):
     assert tuples(shares) == [(1, "Frozen", 1, 0.5), (1, "Running", 1, 0.5), (2, None, 1, 1.0)]
     stored = KeyedTable(spark, tmp_path / "output/card_status_stream/shares", ["sk_id_curr"])
     assert values(stored.written_since(1), "sk_id_curr") == [1, 1]
+
+
+def test_a_following_stream_takes_in_a_file_that_is_years_old(spark, rough_dir, tmp_path):
+    inbox, output = tmp_path / "credit_card_balance", tmp_path / "output"
+    *early, late = sorted(Path(rough_dir, "credit_card_balance.parquet").iterdir())
+    inbox.mkdir()
+    for path in early:
+        shutil.copy(path, inbox)
+    staged = Path(shutil.copy(late, tmp_path))
+    os.utime(staged, (1e9, 1e9))
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not list(output.glob(f"*/checkpoint/commits/{number}")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = histories.stream_card_status_shares
+        running = pool.submit(job, spark, tmp_path, output, follow=True)
+        try:
+            wait_for_batch(0)
+            staged.rename(inbox / staged.name)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_as_defined(running.result(), rough_dir, job.__name__)

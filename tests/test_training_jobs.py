@@ -187,6 +187,16 @@ def test_a_search_fits_only_the_folds_that_it_reports(spark, matrix_dir, tmp_pat
     assert json.loads(winner.read_text())["trial"] == best
 
 
+def test_a_searchs_winner_goes_on_to_a_full_run(spark, matrix_dir, tmp_path):
+    search = tuning.tune_column_sampled_boosting
+    trial = search(spark, matrix_dir, tmp_path, n_trials=1, round_cap=1)
+    winner = tmp_path / "column_sampling/winners/run-1.json"
+    options = {"winner_file": winner, "round_cap": 2, "n_folds": 2}
+    assert not boosting.kfold_boosting_tuned(spark, matrix_dir, tmp_path, **options).isEmpty()
+    used = json.loads((tmp_path / "tuned/settings.json").read_text())
+    assert (used["column_share"], used["round_cap"]) == (trial.first().column_share, 2)
+
+
 def test_a_linear_search_can_be_extended(spark, matrix_dir, outside_auc, tmp_path):
     first = tuning.linear_search(spark, matrix_dir, tmp_path, n_trials=1).toPandas()
     both = tuning.linear_search(spark, matrix_dir, tmp_path, n_trials=2).toPandas()
