@@ -24,7 +24,7 @@ from loanloom.operators.columns import numeric_columns, pack, sanitize_names, st
 from loanloom.operators.combine import attach
 from loanloom.settings import unless_configured
 from loanloom.sources.folder import Sources
-from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
+from loanloom.sources.schemas import APPLICANT, APPLICATION_TABLES, NOT_FEATURES, TARGET
 from loanloom.storage import files
 
 _SIDES = ("side=labelled", "side=unlabelled")
@@ -47,18 +47,25 @@ class Block:
 
     def category_sources(self, sources: Sources) -> dict[str, DataFrame]:
         """The tables whose levels become columns of the full block."""
-        tables = self._read(sources)
-        if self is APPLICATION:
-            tables = map(application.categories, tables)
-        return dict(zip(self.inputs, tables))
+        return sources.tables(self.inputs)
 
-    def _read(self, sources: Sources) -> list[DataFrame]:
-        if self is APPLICATION:
-            return [application.all_applications(sources)]
-        return list(sources.tables(self.inputs).values())
+    def _read(self, sources: Sources) -> Iterable[DataFrame]:
+        return sources.tables(self.inputs).values()
 
 
-APPLICATION = Block("application", ["application"], application.compact, application.full)
+class _ApplicationBlock(Block):
+    """Its builders take the labelled and the unlabelled applications as one table."""
+
+    def category_sources(self, sources: Sources) -> dict[str, DataFrame]:
+        return {self.name: application.categories(*self._read(sources))}
+
+    def _read(self, sources: Sources) -> Iterable[DataFrame]:
+        return [application.all_applications(sources)]
+
+
+APPLICATION = _ApplicationBlock(
+    "application", APPLICATION_TABLES, application.compact, application.full
+)
 BUREAU = Block("bureau", ["bureau", "bureau_balance"], bureau.compact, bureau.full)
 PREVIOUS_APPLICATION = Block(
     "previous_application",

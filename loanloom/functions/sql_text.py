@@ -5,8 +5,11 @@ call, where the same expression made of ``Column`` operators takes dozens.
 """
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 
+_NEEDS_NO_ESCAPE = re.compile(r'[\w .,:"\[\]+-]*', re.ASCII)
+
 
 def quote(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -14,10 +17,10 @@ def quote(name: str) -> str:
 
 
 def text_literal(text: str | None) -> str:
-    """A string constant. Anything but a plain word is spelled in bytes, so needs no escapes."""
+    """A string constant. Unusual text is spelled in bytes, which no parser setting can alter."""
     if text is None:
         return "CAST(NULL AS STRING)"
-    if text.isascii() and text.isidentifier():
+    if _NEEDS_NO_ESCAPE.fullmatch(text):
         return f"'{text}'"
     return f"CAST(X'{text.encode().hex()}' AS STRING)"
 

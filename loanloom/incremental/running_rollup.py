@@ -61,10 +61,12 @@ _RECIPES = {
     "nunique": _Recipe(["distinct"], "coalesce({distinct}, 0)"),
 }
 
+_ROW_COUNT = ("", "rows")
 _BOOKKEEPING = ("summary", "first_batch", "last_batch")
 
 
 def _for_column(template: str, column: str) -> str:
+    """Fill in an input column as ``{x}``, and the columns of its parts under the parts' names."""
     return template.format(x=quote(column), **{part: quote(f"{part}_{column}") for part in _PARTS})
 
 
@@ -91,9 +93,8 @@ class RunningRollup:
         self._key = key
         self._wanted = wanted
         self._derived = derived or {}
-        self._parts = sorted(
-            {(one.column, part) for one in wanted for part in _RECIPES[one.function].parts}
-        )
+        needed = {(one.column, part) for one in wanted for part in _RECIPES[one.function].parts}
+        self._parts = sorted({_ROW_COUNT, *needed})
         self._table = KeyedTable(spark, f"{folder}/features", [key])
         self._seen = {
             column: KeyedTable(spark, f"{folder}/seen_{column}", [key, column])
@@ -128,7 +129,7 @@ class RunningRollup:
             for column, part in self._parts
             if _PARTS[part].of_rows
         ]
-        summary = rows.groupBy(self._key).agg(F.count("*"), *figures)
+        summary = rows.groupBy(self._key).agg(*figures)
         for column in self._seen:
             count = F.expr(_for_column("count(1) AS {distinct}", column))
             first_seen = self._record_new_values(rows, column, label).groupBy(self._key).agg(count)

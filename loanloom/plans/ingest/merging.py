@@ -10,6 +10,7 @@ from loanloom.operators.profiling import fingerprint
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT
 from loanloom.storage.scratch import output_folder
+from loanloom.storage.tables import measured
 
 
 def bureau_delivery_upsert(
@@ -50,6 +51,6 @@ def credit_card_monthly_merge(
     rollup = RunningRollup(spark, folder, APPLICANT, credit_card.numeric_statistics(statements))
     month = F.col("months_balance")
     rollup.merge(statements.where((month < new_month) | month.isNull()), "history")
-    batch = statements.where(month >= new_month)
-    rollup.merge(batch, fingerprint(batch))
+    with measured(statements.where(month >= new_month)) as batch:
+        rollup.merge(batch, fingerprint(batch))
     return rollup.read(with_outcome=True)

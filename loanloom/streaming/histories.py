@@ -88,8 +88,14 @@ def stream_bureau_month_rollup(
             features.merge(credits.join(owners, CREDIT), label)
 
     run_stream(sources.stream("bureau_balance", files_per_batch), folder, merge, follow)
-    names = [statistic.name for statistic in wanted]
-    return features.read().select(APPLICANT, *names[:2], *derived, *names[2:])
+    return features.read().select(
+        APPLICANT,
+        "n_credits_reported",
+        "months_balance_size_sum",
+        "months_balance_size_mean",
+        "months_balance_min_min",
+        "months_balance_max_max",
+    )
 
 
 def stream_card_status_shares(

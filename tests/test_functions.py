@@ -82,7 +82,7 @@ def test_kurtosis_agrees_with_pandas(spark, rows):
 
 
 def test_literals_survive_any_text(spark):
-    texts = ["plain", "", "it's", "back\\slash", "a\nb", "${spark.app.name}", "工房", None]
+    texts = ['"a", [1]', "", "it's", "back\\slash", "a\nb", "${spark.app.name}", "工房", None]
     row = spark.range(1).selectExpr(
         f"array({', '.join(map(text_literal, texts))}) AS {quote('a`b.c')}",
         array_literal(texts, "string"),
