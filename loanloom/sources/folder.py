@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loanloom.concurrency import in_parallel
 from loanloom.sources import csv_files
@@ -41,13 +42,8 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream: its present files first, then those added to its folder."""
-        entry = self._entry(table)
-        path = f"{self.folder}/{entry}"
-        # A file stream watches a folder or a pattern, so a single file is given as a pattern.
-        watched = path if files.is_folder(self.spark, path) else f"{self.folder}/{{{entry}}}"
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
-        )
+        path = f"{self.folder}/{self._entry(table)}"
+        reader, watched = watch(self.spark, path, files_per_batch)
         if _is_csv(path):
             layout = csv_files.in_header_order(self.spark, path, SCHEMAS[table])
             rows = reader.options(**csv_files.reader_options()).schema(layout).csv(watched)
@@ -70,5 +66,13 @@ class Sources:
         return rows if lower_case == rows.columns else rows.toDF(*lower_case)
 
 
+def watch(spark: SparkSession, path: str, files_per_batch: int) -> tuple[DataStreamReader, str]:
+    """A stream reader for the present and future files of a table, and the path to give it."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    parent, _, name = path.rpartition("/")
+    # A file stream watches a folder or a pattern, so a single file is given as a pattern.
+    return reader, path if files.is_folder(spark, path) else f"{parent}/{{{name}}}"
+
+
 def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")

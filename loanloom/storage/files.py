@@ -1,7 +1,9 @@
-"""Listings and small JSON files on any file system that the cluster can reach."""
+"""Listings and small files on any file system that the cluster can reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    publish_bytes(spark, path, json.dumps(content, indent=1).encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
@@ -54,7 +60,7 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
@@ -69,3 +75,14 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
         raise OSError(f"could not create {folder}")
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder, and remove it when the block ends."""
+    folder = make_transient_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

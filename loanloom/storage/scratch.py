@@ -1,6 +1,10 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-import tempfile
+A session that names none works under its warehouse, which all executors share as well.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +15,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="loanloom-")
+        folder = files.make_transient_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if not context.getCheckpointDir():
         # MLlib cuts the lineage of a long boosting run only if the context knows the folder.
         context.setCheckpointDir(folder)
@@ -25,6 +27,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_transient_folder(spark, _shared_folder(spark))
 
 
+@contextmanager
+def brief_scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder on shared storage that lasts for a block of work."""
+    with files.folder_for_block(spark, _shared_folder(spark)) as folder:
+        yield folder
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder a job delivers to: the caller's, or else a scratch folder."""
     return scratch_folder(spark) if output_dir is None else str(output_dir).rstrip("/")
