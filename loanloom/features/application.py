@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.features.catalog import Catalog
 from loanloom.functions.arithmetic import binary_code, ratio, smoothed_ratio
-from loanloom.functions.rowwise import row_kurtosis, row_sum
+from loanloom.functions.rowwise import row_sum, with_row_kurtosis
 from loanloom.operators.cleaning import exclude_value, sentinel_to_null
 from loanloom.operators.columns import columns_named
 from loanloom.operators.combine import stack
@@ -91,6 +91,6 @@ def compact(applications: DataFrame) -> DataFrame:
 def full(applications: DataFrame, catalog: Catalog) -> DataFrame:
     """The same features by the full rules, the document flags' kurtosis, and level indicators."""
     rows = _with_ratios(applications, keep_unknown=True, infinite=True)
-    rows = rows.withColumn("new_doc_ind_kurt", row_kurtosis(columns_named(rows, _DOCUMENT_FLAG)))
+    rows = with_row_kurtosis(rows, "new_doc_ind_kurt", columns_named(rows, _DOCUMENT_FLAG))
     rows = _with_flag_sum(rows.drop(*_DROPPED_DOCUMENTS), skip_nulls=True)
     return with_indicators(rows, catalog.levels("application"))

@@ -2,38 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql_text import array_of, quote
+from loanloom.functions.sql_text import quote
 
-# Of the array v. The mean is found first, so that the central moments lose no digits.
 _KURTOSIS = """CASE
-    WHEN size(v) < 4 THEN NULL
-    WHEN array_min(v) = array_max(v) THEN 0D
-    ELSE aggregate(v, 0D, (mean, x) -> mean + x / size(v), mean ->
-        (size(v) - 1D) / (size(v) - 2) / (size(v) - 3) * (
-            size(v) * (size(v) + 1D)
-                * aggregate(v, 0D, (m4, x) -> m4 + pow(x - mean, 4))
-                / pow(aggregate(v, 0D, (m2, x) -> m2 + pow(x - mean, 2)), 2)
-            - 3 * (size(v) - 1)
-        )
-    )
+    WHEN _n < 4 THEN NULL
+    WHEN _all_equal THEN 0D
+    ELSE (_n - 1) / (_n - 2) / (_n - 3) * (_n * (_n + 1) * _m4 / (_m2 * _m2) - 3 * (_n - 1))
 END"""
 
 
+def _summed(term: str, columns: Sequence[str]) -> str:
+    return "(" + (" + ".join(term.format(quote(name)) for name in columns) or "0") + ")"
+
+
 def row_sum(columns: Sequence[str], *, skip_nulls: bool) -> Column:
     """The sum across a row. One null makes it null unless ``skip_nulls``."""
-    term = "coalesce({}, 0)" if skip_nulls else "{}"
-    return F.expr(" + ".join(term.format(quote(name)) for name in columns) or "0")
+    return F.expr(_summed("coalesce({}, 0)" if skip_nulls else "{}", columns))
 
 
-def row_kurtosis(columns: Sequence[str]) -> Column:
-    """The bias-corrected sample excess kurtosis of a row's non-null values.
+def with_row_kurtosis(rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Add the bias-corrected sample excess kurtosis of a row's non-null values.
 
     It is null below four values and 0 if they are all equal. Spark's own ``kurtosis`` runs down
-    a column and is not corrected.
+    a column and is not corrected. The mean is found in a projection of its own, so that the
+    central moments lose no digits and everything is plain, compiled arithmetic.
     """
-    values = f"array_compact({array_of(map(quote, columns), 'double')})"
-    # The one-element transform only gives the values a name, so they are gathered once.
-    return F.expr(f"transform(array({values}), v -> {_KURTOSIS})[0]")
+    cells = ", ".join([*map(quote, columns), "double(NULL)", "double(NULL)"])
+    count = _summed("double({} IS NOT NULL)", columns)
+    centre = {
+        "_n": count,
+        "_mean": f"{_summed('coalesce({}, 0D)', columns)} / greatest({count}, 1)",
+        "_all_equal": f"least({cells}) = greatest({cells})",
+    }
+    square = "({0} - _mean) * ({0} - _mean)"
+    moments = {
+        "_m2": _summed(f"coalesce({square}, 0D)", columns),
+        "_m4": _summed(f"coalesce(({square}) * ({square}), 0D)", columns),
+    }
+    for step in (centre, moments, {name: _KURTOSIS}):
+        rows = rows.withColumns({column: F.expr(sql) for column, sql in step.items()})
+    return rows.drop(*centre, *moments)

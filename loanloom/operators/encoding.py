@@ -5,14 +5,18 @@ Text is taken exactly: case, spaces and Unicode forms matter, and empty text is
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import array_literal, quote
 from loanloom.operators.columns import melt_categories, string_columns
 from loanloom.operators.combine import stack_named
 from loanloom.operators.rollup import Segment
 
+# The session setting for the most category levels that may become columns, and its default.
+MAX_LEVELS_SETTING = "spark.loanloom.maxLevels"
 MAX_LEVELS = 100_000
 
 _MOST_BYTES_TO_BROADCAST = 32 * 2**20
@@ -40,26 +44,28 @@ def index_levels(rows: DataFrame) -> DataFrame:
 
 
 def learn_levels_of(
-    tables: Mapping[str, DataFrame], max_levels: int = MAX_LEVELS
+    tables: Mapping[str, DataFrame], max_levels: int | None = None
 ) -> dict[str, Levels]:
     """Per table and string column, the non-null levels by falling count, ties by code point.
 
     The levels shape a plan, so they are fetched; one job serves all tables. More than
-    ``max_levels`` in all is an error, never a shortened list.
+    ``max_levels`` in all, by default the session's limit, is an error and never a shortened list.
     """
     learned = {name: {c: [] for c in string_columns(rows)} for name, rows in tables.items()}
     counts = {name: count_levels(rows) for name, rows in tables.items() if learned[name]}
     if not counts:
         return learned
+    settings = next(iter(tables.values())).sparkSession.conf
+    max_levels = max_levels or int(settings.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
     found = stack_named(counts, "table_name").where(F.isnotnull("category")).take(max_levels + 1)
     if len(found) > max_levels:
-        raise TooManyLevels(f"the category columns have more than {max_levels} levels")
+        raise TooManyLevels(f"there are more than {max_levels} levels; see {MAX_LEVELS_SETTING}")
     for level in sorted(found, key=lambda level: (-level.n_rows, level.category)):
         learned[level.table_name][level.column_name].append(level.category)
     return learned
 
 
-def learn_levels(rows: DataFrame, max_levels: int = MAX_LEVELS) -> Levels:
+def learn_levels(rows: DataFrame, max_levels: int | None = None) -> Levels:
     """:func:`learn_levels_of` for one table."""
     return learn_levels_of({"rows": rows}, max_levels)["rows"]
 
@@ -76,18 +82,29 @@ def with_indicators(rows: DataFrame, indicators: Mapping[str, Segment]) -> DataF
     return rows.selectExpr("*", *flags).drop(*{level.column for level in indicators.values()})
 
 
-def with_one_hot(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Add ``<column>_vec`` with 1.0 at the row's level. Null and unseen values give zeros."""
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Reading JSON is the one way to make it without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
 
-    def one_hot(column: str, known: Sequence[str]) -> str:
+
+def with_one_hot(rows: DataFrame, levels: Levels, *, sparse: bool = False) -> DataFrame:
+    """Add ``<column>_vec`` with 1.0 at the row's level. Null and unseen values give zeros.
+
+    It is an array or, if ``sparse``, an MLlib vector whose size does not grow with the levels.
+    """
+
+    def one_hot(column: str, known: Sequence[str]) -> Column:
+        width, index = len(known), level_index(column, known)
+        if sparse:
+            indices = F.expr(f"array_remove(array({index}), {width})")
+            return sparse_vector(width, indices, F.array_repeat(F.lit(1.0), F.size(indices)))
         # Every possible result is a stretch of one constant that has its 1.0 in the middle.
-        width = len(known)
         pattern = array_literal([0.0] * width + [1.0] + [0.0] * width, "double")
-        return f"slice({pattern}, {width + 1} - {level_index(column, known)}, {width})"
+        return F.expr(f"slice({pattern}, {width + 1} - {index}, {width})")
 
-    return rows.withColumns(
-        {f"{column}_vec": F.expr(one_hot(column, known)) for column, known in levels.items()}
-    )
+    return rows.withColumns({f"{name}_vec": one_hot(name, known) for name, known in levels.items()})
 
 
 def with_stored_indexes(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

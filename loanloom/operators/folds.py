@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loanloom.functions.sql_text import array_literal, quote
 
@@ -43,7 +44,10 @@ def with_shuffled_folds(rows: DataFrame, key: str, label: str, folding: Folding)
     # Rows without a label form the last stratum, so that they take no turn from the others.
     stratum = f"coalesce(int({quote(label)} = 1) * {int(stratified)}, 2)"
     bucket = f"int(shiftright(_draw, {64 - bits})) + {2 ** (bits - 1)} + {stratum} * {2**bits}"
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    # Equal numbers of different integer types have different hashes.
+    is_integer = isinstance(rows.schema[key].dataType, IntegralType)
+    hashed = F.col(key).cast("bigint") if is_integer else F.col(key)
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), hashed))
     drawn = drawn.withColumn("_bucket", F.expr(bucket))
 
     sizes = dict(drawn.groupBy("_bucket").count().collect())

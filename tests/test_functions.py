@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import arithmetic
 from loanloom.functions.names import clean_name, distinct_names
-from loanloom.functions.rowwise import row_kurtosis, row_sum
+from loanloom.functions.rowwise import row_sum, with_row_kurtosis
 from loanloom.functions.sql_text import array_literal, double_literal, quote, text_literal
 from tests.support import table, values
 
@@ -66,7 +66,8 @@ def test_rounding_goes_away_from_zero_and_leaves_huge_values(spark):
 
 def kurtoses(spark, rows):
     names = [f"c{number}" for number in range(len(rows[0]))]
-    return evaluate(spark, ", ".join(f"{name} int" for name in names), rows, row_kurtosis(names))
+    cells = table(spark, ", ".join(f"{name} int" for name in names), rows)
+    return values(with_row_kurtosis(cells, "kurtosis", names), "kurtosis")
 
 
 def test_kurtosis_of_twenty_flags(spark):

@@ -46,6 +46,13 @@ def test_application_features_need_no_shuffle(spark, tiny_dir):
     assert plan.count("Not(EqualTo(code_gender,XNA))") == 2
 
 
+def test_the_full_application_block_is_plain_compiled_arithmetic(spark, tiny_dir):
+    sources, block = Sources(spark, tiny_dir), matrix.APPLICATION
+    rows = block.full(sources, matrix.learn_catalog(sources, [block]))
+    for plan in (physical_plan(rows), physical_plan(rows.select("new_doc_ind_kurt"))):
+        assert "lambda" not in plan and "Exchange" not in plan
+
+
 def test_a_count_reads_only_its_key(spark, tiny_dir):
     plan = physical_plan(compact.credit_card_features_compact(spark, tiny_dir))
     assert "ReadSchema: struct<sk_id_curr:bigint>" in plan

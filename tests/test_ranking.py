@@ -94,6 +94,11 @@ def fold_of(rows, **options):
     return dict(folded.select("id", "fold").collect())
 
 
+def test_folds_do_not_depend_on_the_integer_type_of_the_key(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS y")
+    assert fold_of(rows) == fold_of(rows.selectExpr("int(id) AS id", "y"))
+
+
 def test_the_first_folds_take_the_remainder_and_unlabelled_rows_no_turn(spark):
     rows = spark.range(30).selectExpr("id", "IF(id < 11, id % 2, NULL) AS y")
     dealt = fold_of(rows, n_folds=3)

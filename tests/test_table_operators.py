@@ -77,6 +77,19 @@ def test_too_many_levels_is_an_error_not_a_shorter_list(letters):
         encoding.learn_levels(letters, max_levels=2)
 
 
+def test_the_session_can_change_the_most_levels(letters, configure):
+    configure(encoding.MAX_LEVELS_SETTING, "1")
+    with pytest.raises(encoding.TooManyLevels, match=encoding.MAX_LEVELS_SETTING):
+        encoding.learn_levels(letters)
+
+
+def test_sparse_one_hot_vectors_equal_the_arrays(letters):
+    arrays = values(encoding.with_one_hot(letters, {"c": ["b", "a"]}), "c_vec")
+    vectors = values(encoding.with_one_hot(letters, {"c": ["b", "a"]}, sparse=True), "c_vec")
+    assert [list(vector.toArray()) for vector in vectors] == arrays
+    assert {len(vector.indices) for vector in vectors} == {0, 1}
+
+
 def test_one_hot_gives_zeros_for_null_and_unseen(letters):
     vectors = values(encoding.with_one_hot(letters, {"c": ["b", "a"]}), "c_vec")
     assert vectors == [[1, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
