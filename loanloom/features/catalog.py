@@ -1,12 +1,14 @@
 """Names for the columns that the full profile makes from category levels."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.names import clean_name, distinct_names
+from loanloom.operators.columns import string_columns
 from loanloom.operators.encoding import learn_levels_of
 from loanloom.operators.rollup import Segment, Statistic
 from loanloom.storage import files
@@ -46,12 +48,35 @@ class Catalog:
     @classmethod
     def learn(cls, sources: Mapping[str, DataFrame]) -> "Catalog":
         """Find the levels of every string column, in one job that reads only those columns."""
-        levels = [
-            (source, column, level)
-            for source, columns in learn_levels_of(sources).items()
-            for column, known in columns.items()
-            for level in [*sorted(known), None]
-        ]
+        return cls._of(
+            [
+                (source, column, level)
+                for source, columns in learn_levels_of(sources).items()
+                for column, known in columns.items()
+                for level in [*sorted(known), None]
+            ]
+        )
+
+    @classmethod
+    def from_raw_names(cls, names: Iterable[str], sources: Mapping[str, DataFrame]) -> "Catalog":
+        """The levels that some raw names stand for, whether or not any row has them.
+
+        Only the sources' schemas are read. Names of other features are passed over, and the word
+        for the null level always means null.
+        """
+        columns = [(source, c) for source, rows in sources.items() for c in string_columns(rows)]
+        columns.sort(key=lambda pair: -len(pair[1]))
+        levels = []
+        for name in sorted(set(names) - set(sources["application"].columns)):
+            for source, column in columns:
+                before, after = _raw_name(source, column, "\0").split("\0")
+                if match := re.fullmatch(f"(?s){re.escape(before)}(.*){re.escape(after)}", name):
+                    levels.append((source, column, None if match[1] == _NULL_WORD else match[1]))
+                    break
+        return cls._of(levels)
+
+    @classmethod
+    def _of(cls, levels: list[tuple[str, str, str | None]]) -> "Catalog":
         raw_names = [_raw_name(*level) for level in levels]
         clean_names = [clean_name(name) for name in raw_names]
         final_names = distinct_names(clean_names, [json.dumps(level) for level in levels])

@@ -6,6 +6,7 @@ a history is, and they reuse the partitioning that the roll-ups leave behind.
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,26 @@ from loanloom.operators.columns import numeric_columns, pack, sanitize_names, st
 from loanloom.operators.combine import attach
 from loanloom.settings import unless_configured
 from loanloom.sources.folder import Sources
-from loanloom.sources.schemas import APPLICANT, APPLICATION_TABLES, NOT_FEATURES, TARGET
+from loanloom.sources.schemas import (
+    APPLICANT,
+    APPLICATION_TABLES,
+    HISTORY_TABLES,
+    NOT_FEATURES,
+    TARGET,
+)
 from loanloom.storage import files
 
 _SIDES = ("side=labelled", "side=unlabelled")
 
 
+class FullMatrix(NamedTuple):
+    """The flat full matrix, its level columns, and the identity of the files it comes from."""
+
+    rows: DataFrame
+    catalog: Catalog
+    identity: str
+
+
 @dataclass(frozen=True)
 class Block:
     """A group of features: the tables it reads, and its builder for each profile."""
@@ -97,9 +112,25 @@ def compact_blocks_of(sources: Sources, application_table: str) -> dict[str, Dat
     return {APPLICATION.name: applications, **compact_blocks(sources, HISTORIES)}
 
 
-def full_blocks(sources: Sources, catalog: Catalog) -> dict[str, DataFrame]:
-    built = in_parallel(sources.spark, lambda block: block.full(sources, catalog), BLOCKS)
-    return {block.name: rows for block, rows in zip(BLOCKS, built)}
+def full_blocks(
+    sources: Sources, catalog: Catalog, blocks: Sequence[Block] = BLOCKS
+) -> dict[str, DataFrame]:
+    built = in_parallel(sources.spark, lambda block: block.full(sources, catalog), blocks)
+    return {block.name: rows for block, rows in zip(blocks, built)}
+
+
+def full_blocks_of(
+    sources: Sources, catalog: Catalog, application_table: str
+) -> dict[str, DataFrame]:
+    """The full blocks for one of the two application tables; the other need not exist."""
+    applications = sanitize_names(application.full(sources[application_table], catalog))
+    return {APPLICATION.name: applications, **full_blocks(sources, catalog, HISTORIES)}
+
+
+def category_sources_of(sources: Sources, application_table: str) -> dict[str, DataFrame]:
+    """The tables whose levels become columns of :func:`full_blocks_of`."""
+    applications = application.categories(sources[application_table])
+    return {APPLICATION.name: applications, **sources.tables(HISTORY_TABLES)}
 
 
 def join_blocks(blocks: Mapping[str, DataFrame]) -> DataFrame:

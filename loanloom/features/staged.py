@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from loanloom.concurrency import in_parallel
 from loanloom.features.catalog import Catalog
-from loanloom.features.matrix import BLOCKS, Block, feature_names, join_blocks, learn_catalog
+from loanloom.features.matrix import (
+    BLOCKS,
+    Block,
+    FullMatrix,
+    feature_names,
+    join_blocks,
+    learn_catalog,
+)
+from loanloom.functions.names import digest
 from loanloom.operators.combine import stack_named
 from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT
@@ -19,32 +27,46 @@ STAGES = (*(block.name for block in BLOCKS), MATRIX_STAGE)
 class StagedMatrix:
     """One table per block and one for the matrix, under ``folder``.
 
-    A stage counts as finished only once its write is committed. The category levels are stored
-    with the first run, so later runs make the same columns.
+    A stage is committed with the identity of its input: the names, sizes and times of its source
+    files, and its category levels. It counts as finished only while that identity holds, so a
+    later run rebuilds just the stages whose sources have changed.
     """
 
     def __init__(self, sources: Sources, folder: str):
         self._sources = sources
-        self._folder = folder
         self._tables = {stage: AppendTable(sources.spark, f"{folder}/{stage}") for stage in STAGES}
+        inputs = in_parallel(sources.spark, lambda block: sources.identity(block.inputs), BLOCKS)
+        catalog_file = f"{folder}/catalogs/{digest(inputs)}.json"
+        if not files.exists(sources.spark, catalog_file):
+            learn_catalog(sources).save(sources.spark, catalog_file)
+        self._catalog = Catalog.load(sources.spark, catalog_file)
+        self._identities = {
+            block.name: digest(own, *map(self._catalog.levels, [block.name, *block.inputs]))
+            for block, own in zip(BLOCKS, inputs)
+        }
+        self._identities[MATRIX_STAGE] = digest(self._identities)
 
     def build(self, stop_after: int = len(STAGES)) -> None:
-        """Build those of the first ``stop_after`` stages that no earlier run has finished."""
-        run = str(max(self._runs().values(), default=0) + 1)
+        """Build those of the first ``stop_after`` stages that are not finished."""
+        run = max((run for run, _ in self._commits().values()), default=0) + 1
         missing = set(STAGES[:stop_after]) - set(self._runs())
-        catalog = self._catalog()
 
-        def store(block: Block) -> None:
-            self._tables[block.name].append(block.full(self._sources, catalog), run)
+        def store(stage: str, rows: DataFrame) -> None:
+            self._tables[stage].replace(rows, f"{run}-{self._identities[stage]}")
 
-        in_parallel(self._sources.spark, store, (b for b in BLOCKS if b.name in missing))
+        def store_block(block: Block) -> None:
+            store(block.name, block.full(self._sources, self._catalog))
+
+        in_parallel(self._sources.spark, store_block, (b for b in BLOCKS if b.name in missing))
         if MATRIX_STAGE in missing:
-            blocks = {block.name: self.read(block.name) for block in BLOCKS}
-            self._tables[MATRIX_STAGE].append(join_blocks(blocks), run)
+            store(MATRIX_STAGE, join_blocks({b.name: self.read(b.name) for b in BLOCKS}))
 
     def read(self, stage: str = MATRIX_STAGE) -> DataFrame:
         return self._tables[stage].read()
 
+    def matrix(self) -> FullMatrix:
+        return FullMatrix(self.read(), self._catalog, self._identities[MATRIX_STAGE])
+
     def shapes(self) -> DataFrame:
         """Per stage, the run that built it, its rows, those in the matrix, and its features."""
         in_matrix = self.read().select(APPLICANT, F.lit(True).alias("matched"))
@@ -65,13 +87,13 @@ class StagedMatrix:
         shapes = {stage: shape(stage, run) for stage, run in self._runs().items()}
         return stack_named(shapes, "stage")
 
-    def _runs(self) -> dict[str, int]:
-        """The finished stages, each with the number of the run that built it."""
+    def _commits(self) -> dict[str, tuple[int, str]]:
+        """The stored stages, each with the run that built it and its input's identity then."""
         tables = self._tables.items()
-        return {stage: int(table.commits[0].label) for stage, table in tables if table.commits}
+        labels = {stage: table.latest.label.split("-") for stage, table in tables if table.latest}
+        return {stage: (int(run), identity) for stage, (run, identity) in labels.items()}
 
-    def _catalog(self) -> Catalog:
-        spark, path = self._sources.spark, f"{self._folder}/catalog.json"
-        if not files.exists(spark, path):
-            learn_catalog(self._sources).save(spark, path)
-        return Catalog.load(spark, path)
+    def _runs(self) -> dict[str, int]:
+        """The finished stages, each with the number of the run that built it."""
+        commits, now = self._commits().items(), self._identities
+        return {stage: run for stage, (run, identity) in commits if identity == now[stage]}

@@ -31,3 +31,8 @@ def distinct_names(names: Sequence[str], identities: Sequence[str]) -> list[str]
             taken.add(final.lower())
         distinct.append(final)
     return distinct
+
+
+def digest(*parts: object) -> str:
+    """A short name, fit for a folder or a label, that changes with the parts' ``repr``."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]

@@ -1,5 +1,8 @@
 """The stored bureau credits, kept current from raw deliveries, and the features built on them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,23 @@ class CreditRegister:
     def read(self) -> DataFrame:
         return self.credits.read()
 
+    def owners_of_changes(self, since: int) -> DataFrame:
+        """The applicants who held, before or after, a credit that changed after that version."""
+        changed = self.credits.written_since(since)
+        replaced = self.credits.read(only=changed.select(CREDIT), version=since)
+        return changed.select(APPLICANT).union(replaced.select(APPLICANT)).distinct()
+
+    @contextmanager
+    def history_of(
+        self, owners: DataFrame, balances: DataFrame
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The credits of some applicants, and monthly reports that include all of theirs."""
+        with measured(self.read().join(owners, APPLICANT, "semi")) as held:
+            # With too many credits to broadcast, it is cheaper to roll all reports up first.
+            if held.count() <= _MOST_CREDITS_TO_BROADCAST:
+                balances = balances.join(F.broadcast(held.select(CREDIT)), CREDIT, "semi")
+            yield held, balances
+
     def _winners(self, offers: DataFrame) -> DataFrame:
         held = self.credits.read(only=offers.select(CREDIT)).selectExpr(
             CREDIT, f"{_RECENCY} AS held_recency", "outcome AS held_outcome"
@@ -86,16 +106,10 @@ class StoredBureauFeatures:
             self._table.upsert(features.withColumn("refreshed", F.lit(False)), label)
             return
 
-        reflected = int(self._table.commits[-1].label)
-        changed = credits.written_since(reflected)
-        replaced = credits.read(only=changed.select(CREDIT), version=reflected)
-        owners = changed.select(APPLICANT).union(replaced.select(APPLICANT)).distinct()
-        with measured(owners), measured(credits.read().join(owners, APPLICANT, "semi")) as held:
-            # With too many credits to broadcast, it is cheaper to roll all reports up first.
-            if held.count() <= _MOST_CREDITS_TO_BROADCAST:
-                balances = balances.join(F.broadcast(held.select(CREDIT)), CREDIT, "semi")
+        owners = register.owners_of_changes(since=int(self._table.latest.label))
+        with measured(owners), register.history_of(owners, balances) as (held, reports):
             self._table.upsert(
-                bureau.compact(held, balances).withColumn("refreshed", F.lit(True)),
+                bureau.compact(held, reports).withColumn("refreshed", F.lit(True)),
                 label,
                 deleted_keys=owners.join(held, APPLICANT, "anti"),
             )

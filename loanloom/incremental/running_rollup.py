@@ -106,8 +106,12 @@ class RunningRollup:
         """Take in a batch. One whose label was merged before is not counted again."""
         if self._table.has(label):
             return
-        fresh = self._summarise(rows, label).withColumn("first_batch", F.lit(label))
         with ExitStack() as cached:
+            if self._seen:
+                # Distinct counts read the batch as well, and it should be computed only once.
+                needed = {self._key, *(column for column, _ in self._parts if column)}
+                rows = cached.enter_context(measured(rows.select(*map(quote, sorted(needed)))))
+            fresh = self._summarise(rows, label).withColumn("first_batch", F.lit(label))
             if self._table.version:
                 fresh = self._add_stored(cached.enter_context(measured(fresh)))
             self._table.upsert(self._finish(fresh, label), label)
@@ -116,7 +120,7 @@ class RunningRollup:
         """The statistics. ``outcome`` tells if the latest batch inserted, updated or kept a row."""
         rows = self._table.read()
         if with_outcome:
-            latest = text_literal(self._table.commits[-1].label)
+            latest = text_literal(self._table.latest.label)
             outcome = f"""CASE {latest}
                 WHEN first_batch THEN 'inserted' WHEN last_batch THEN 'updated' ELSE 'kept'
             END"""

@@ -9,7 +9,7 @@ from loanloom.concurrency import in_parallel
 from loanloom.features import application
 from loanloom.operators import profiling
 from loanloom.operators.combine import stack, stack_named
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import (
     APPLICANT,
     CREDIT,
@@ -38,18 +38,18 @@ def _per_table(
     return stack_named(dict(zip(names, results)), "table_name")
 
 
-def missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_profile(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Rank each source table's incomplete columns by their number of nulls."""
     return _per_table(Sources(spark, source_dir), lambda _, rows: profiling.missing_values(rows))
 
 
-def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Estimate the distinct values of every source column, which foretell the matrix's size."""
     sources = Sources(spark, source_dir)
     return _per_table(sources, lambda _, rows: profiling.approximate_cardinality(rows))
 
 
-def sentinel_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def sentinel_audit(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Find the placeholder day in all numeric columns, and say where it is a real value."""
 
     def check(name: str, rows: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def sentinel_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_table(Sources(spark, source_dir), check)
 
 
-def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_key_audit(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Count each history's orphans and repeated rows, and name its heaviest key."""
     sources = Sources(spark, source_dir)
     applications = application.all_applications(sources)
@@ -73,7 +73,7 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_table(sources, check, HISTORY_TABLES)
 
 
-def history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def history_coverage(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Count applicants and their bad rate for each combination of histories they have.
 
     Instead of five joins, every table marks its applicants with one bit, and a single

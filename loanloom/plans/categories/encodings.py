@@ -7,14 +7,14 @@ from loanloom.features.catalog import Catalog
 from loanloom.operators import encoding
 from loanloom.operators.columns import pack, string_columns
 from loanloom.operators.combine import stack_named
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, HISTORY_TABLES, LOAN
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import write_table
 
 
 def application_indicators(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Give every application a 0/1 indicator per category level, and one for null.
 
@@ -37,22 +37,24 @@ def application_indicators(
     return stored.select(APPLICANT, *(pack(names_of(c), "int").alias(c) for c in categories))
 
 
-def string_index(spark: SparkSession, source_dir: str) -> DataFrame:
+def string_index(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Count and number the levels of every history's categories, the most frequent first."""
     tables = Sources(spark, source_dir).tables(HISTORY_TABLES).items()
     indexes = {name: encoding.index_levels(rows) for name, rows in tables if string_columns(rows)}
     return stack_named(indexes, "table_name")
 
 
-def one_hot_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Put a one-hot vector beside each category of the earlier applications."""
+def one_hot_vectors(
+    spark: SparkSession, source_dir: SourceDir, *, sparse: bool = False
+) -> DataFrame:
+    """Put a one-hot array, or a sparse vector, beside each category of earlier applications."""
     rows = Sources(spark, source_dir)["previous_application"]
     categories = rows.select(LOAN, *string_columns(rows))
-    return encoding.with_one_hot(categories, encoding.learn_levels(categories))
+    return encoding.with_one_hot(categories, encoding.learn_levels(categories), sparse=sparse)
 
 
 def encode_new_applications(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Index new applications' categories by a stored training ``vocabulary``.
 

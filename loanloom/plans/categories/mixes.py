@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.columns import melt_categories
 from loanloom.operators.combine import stack_named
 from loanloom.operators.shares import category_shares
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, CREDIT
 
 
@@ -14,7 +14,7 @@ def _mix(cells: DataFrame, weight: str | None = None) -> DataFrame:
     return category_shares(cells, [APPLICANT, "column_name"], "category", weight).drop("n_rows")
 
 
-def bureau_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def bureau_category_shares(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Break each applicant's bureau credits down by state, currency, type and monthly status.
 
     Every credit has one vote per column. For the status it is split by the credit's months.
@@ -30,13 +30,13 @@ def bureau_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mix(whole_votes.unionByName(split_votes), weight="share")
 
 
-def previous_application_category_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def previous_application_category_shares(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Break each applicant's earlier applications down by every category they have."""
     applications = Sources(spark, source_dir)["previous_application"]
     return _mix(melt_categories(applications, keep=[APPLICANT]))
 
 
-def monthly_status_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_status_shares(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Break each applicant's loan months and card months down by status."""
     tables = Sources(spark, source_dir).tables(["pos_cash_balance", "credit_card_balance"])
     months = {name: rows.select(APPLICANT, "status") for name, rows in tables.items()}

@@ -14,12 +14,12 @@ from loanloom.operators.folds import (
     with_shuffled_folds,
 )
 from loanloom.operators.quantiles import medians_without_fold, quantile_borders
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
 
 
 def kfold_assign(
-    spark: SparkSession, source_dir: str, *, n_folds: int = N_FOLDS, seed: int = TRAINING_SEED
+    spark: SparkSession, source_dir: SourceDir, *, n_folds: int = N_FOLDS, seed: int = TRAINING_SEED
 ) -> DataFrame:
     """Deal the labelled applicants into equal folds; the same seed gives the same folds."""
     labels = Sources(spark, source_dir)["application_train"].select(APPLICANT, TARGET)
@@ -27,21 +27,23 @@ def kfold_assign(
 
 
 def stratified_kfold_assign(
-    spark: SparkSession, source_dir: str, *, n_folds: int = N_FOLDS, seed: int = SEARCH_SEED
+    spark: SparkSession, source_dir: SourceDir, *, n_folds: int = N_FOLDS, seed: int = SEARCH_SEED
 ) -> DataFrame:
     """Deal the labelled applicants into equal folds that also share the bad loans equally."""
     labels = Sources(spark, source_dir)["application_train"].select(APPLICANT, TARGET)
     return with_shuffled_folds(labels, APPLICANT, TARGET, Folding(n_folds, seed, stratified=True))
 
 
-def fold_fill_values(spark: SparkSession, source_dir: str, *, n_folds: int = N_FOLDS) -> DataFrame:
+def fold_fill_values(
+    spark: SparkSession, source_dir: SourceDir, *, n_folds: int = N_FOLDS
+) -> DataFrame:
     """Find per fold the medians that would fill its gaps, learned from the other folds."""
     rows = without_placeholders(Sources(spark, source_dir)["application_train"])
     folded = with_remainder_folds(rows, APPLICANT, n_folds)
     return medians_without_fold(folded, numeric_columns(rows, NOT_FEATURES), n_folds)
 
 
-def feature_quantile_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_quantile_bins(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Find each application feature's bin borders for the bin counts of the search grid."""
     rows = without_placeholders(Sources(spark, source_dir)["application_train"])
     return quantile_borders(rows, numeric_columns(rows, NOT_FEATURES), GRID_BINS)

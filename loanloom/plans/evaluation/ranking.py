@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from loanloom.operators import roc
 from loanloom.operators.columns import melt_categories
 from loanloom.operators.folds import FOLD, N_FOLDS, with_remainder_folds
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, OUTSIDE_SCORES, TARGET
 
 
 def roc_auc(
-    spark: SparkSession, source_dir: str, *, scores: tuple[str, ...] = OUTSIDE_SCORES
+    spark: SparkSession, source_dir: SourceDir, *, scores: tuple[str, ...] = OUTSIDE_SCORES
 ) -> DataFrame:
     """Give the exact ROC AUC of each score over the labelled applicants who have it."""
     return roc.column_auc(Sources(spark, source_dir)["application_train"], scores, TARGET)
@@ -19,7 +19,7 @@ def roc_auc(
 
 def binned_roc_auc(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     *,
     scores: tuple[str, ...] = OUTSIDE_SCORES,
     max_bins: int = 1000,
@@ -30,7 +30,7 @@ def binned_roc_auc(
 
 
 def roc_curve_points(
-    spark: SparkSession, source_dir: str, *, scores: tuple[str, ...] = OUTSIDE_SCORES
+    spark: SparkSession, source_dir: SourceDir, *, scores: tuple[str, ...] = OUTSIDE_SCORES
 ) -> DataFrame:
     """List for every cut-off of each score the bad and the good loans that it would refuse."""
     return roc.roc_curves(Sources(spark, source_dir)["application_train"], scores, TARGET)
@@ -38,7 +38,7 @@ def roc_curve_points(
 
 def fold_auc(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     *,
     scores: tuple[str, ...] = OUTSIDE_SCORES,
     n_folds: int = N_FOLDS,
@@ -49,7 +49,9 @@ def fold_auc(
     return per_fold.withColumn("mean_auc", F.avg("auc").over(Window.partitionBy("score_name")))
 
 
-def segment_auc(spark: SparkSession, source_dir: str, *, score: str = "ext_score_2") -> DataFrame:
+def segment_auc(
+    spark: SparkSession, source_dir: SourceDir, *, score: str = "ext_score_2"
+) -> DataFrame:
     """Give the bad rate and a score's ROC AUC within every level of every applicant category."""
     cells = melt_categories(Sources(spark, source_dir)["application_train"], keep=[TARGET, score])
     segment = ["column_name", "category"]

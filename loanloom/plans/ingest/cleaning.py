@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators import cleaning
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, LOAN, NO_SUCH_DAY, PLACEHOLDER_COLUMNS
 
 
 def sentinel_to_null(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     *,
     columns: tuple[str, ...] = PLACEHOLDER_COLUMNS["previous_application"],
     all_numeric: bool = False,

@@ -1,5 +1,7 @@
 """From CSV files and raw delivery lines to typed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.concurrency import in_parallel
@@ -8,13 +10,13 @@ from loanloom.operators.profiling import control_totals
 from loanloom.sources import deliveries
 from loanloom.sources.csv_files import write_csv
 from loanloom.sources.deliveries import BUREAU_LAYOUT
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, SourceFolder, Sources
 from loanloom.sources.schemas import SOURCE_TABLES
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import measured, write_table
 
 
-def export_sources(spark: SparkSession, source_dir: str, output_dir: str) -> None:
+def export_sources(spark: SparkSession, source_dir: SourceDir, output_dir: str) -> None:
     """Write the eight source tables as ``<name>.csv`` folders that load without loss."""
     sources = Sources(spark, source_dir)
 
@@ -26,17 +28,18 @@ def export_sources(spark: SparkSession, source_dir: str, output_dir: str) -> Non
 
 def load_sources(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
-    infer_schema: bool = False,
+    further_columns: bool = False,
 ) -> DataFrame:
     """Load the eight CSV sources into Parquet tables, and return their control totals.
 
     ``output_dir`` can then be any job's source folder, which saves parsing CSV again and again.
-    ``infer_schema`` admits files with other columns than the declared ones.
+    A file with columns beyond its schema is refused unless ``further_columns``.
     """
-    sources = Sources(spark, source_dir, infer_schema=infer_schema)
+    source_dir = replace(SourceFolder.of(source_dir), further_columns=further_columns)
+    sources = Sources(spark, source_dir)
     folder = output_folder(spark, output_dir)
 
     def load(name: str) -> DataFrame:
@@ -48,7 +51,7 @@ def load_sources(
 
 
 def bureau_csv_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Parse bureau deliveries into ``accepted`` rows, and set bad lines aside in ``rejected``."""
     lines = Sources(spark, source_dir)["bureau_csv_lines"]
@@ -58,12 +61,12 @@ def bureau_csv_ingest(
         return write_table(deliveries.accepted_rows(judged), f"{folder}/accepted")
 
 
-def bureau_csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def bureau_csv_load_report(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Count per bureau delivery the lines loaded, skipped, and rejected for each reason."""
     lines = Sources(spark, source_dir)["bureau_csv_lines"]
     return deliveries.load_report(deliveries.judge_lines(lines, BUREAU_LAYOUT))
 
 
-def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
+def csv_type_inference(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Find the schema that each bureau delivery would get if its types were inferred."""
     return deliveries.infer_types(Sources(spark, source_dir)["bureau_csv_lines"], BUREAU_LAYOUT)

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features import credit_card
+from loanloom.incremental.arrivals import note_arrivals
 from loanloom.incremental.credit_register import CreditRegister, StoredBureauFeatures
 from loanloom.incremental.running_rollup import RunningRollup
-from loanloom.operators.profiling import fingerprint
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT
 from loanloom.storage.scratch import output_folder
-from loanloom.storage.tables import measured
 
 
 def bureau_delivery_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the bureau deliveries into a stored copy of the credits; the latest report wins."""
     sources = Sources(spark, source_dir)
@@ -25,7 +24,7 @@ def bureau_delivery_upsert(
 
 
 def bureau_features_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the bureau deliveries, and recompute the stored features of those they concern."""
     sources, folder = Sources(spark, source_dir), output_folder(spark, output_dir)
@@ -39,18 +38,23 @@ def bureau_features_refresh(
 
 
 def credit_card_monthly_merge(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, new_month: int = -1
+    spark: SparkSession,
+    source_dir: SourceDir,
+    output_dir: str | None = None,
+    *,
+    new_month: int = -1,
 ) -> DataFrame:
     """Extend the stored card features by the statements from ``new_month`` on.
 
-    Older statements are read once, when the table is first made. The new batch is known by its
-    content, so handing in the same statements again changes nothing.
+    Older statements are read once, when the table is first made. A later run merges just the
+    files that were added since, whatever months they hold, so no statement is counted twice or
+    missed for being late. If a merged file was changed or removed, the table is built anew.
     """
-    statements = Sources(spark, source_dir)["credit_card_balance"]
-    folder = f"{output_folder(spark, output_dir)}/card_rollup"
-    rollup = RunningRollup(spark, folder, APPLICANT, credit_card.numeric_statistics(statements))
+    sources, folder = Sources(spark, source_dir), f"{output_folder(spark, output_dir)}/card_rollup"
+    folder, (first, *later) = note_arrivals(sources, "credit_card_balance", folder)
+    rollup = RunningRollup(spark, folder, APPLICANT, credit_card.numeric_statistics(first))
     month = F.col("months_balance")
-    rollup.merge(statements.where((month < new_month) | month.isNull()), "history")
-    with measured(statements.where(month >= new_month)) as batch:
-        rollup.merge(batch, fingerprint(batch))
+    rollup.merge(first.where((month < new_month) | month.isNull()), "history")
+    for number, batch in enumerate([first.where(month >= new_month), *later], start=1):
+        rollup.merge(batch, f"delivery-{number}")
     return rollup.read(with_outcome=True)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features import matrix
+from loanloom.features.catalog import Catalog
 from loanloom.features.staged import StagedMatrix
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.storage import files
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import materialize
@@ -14,7 +15,7 @@ _CATALOG = "matrix_full_catalog.json"
 
 
 def feature_matrix_compact(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the compact matrix as a training table and a scoring table.
 
@@ -26,7 +27,7 @@ def feature_matrix_compact(
 
 
 def feature_matrix_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store the full matrix as a training table and a scoring table, with its level catalog.
 
@@ -42,21 +43,35 @@ def feature_matrix_full(
     return matrix.pack_by_block(stored, blocks, without=catalog.names)
 
 
-def full_matrix(spark: SparkSession, source_dir: str, *, stored: bool = False) -> DataFrame:
+def full_matrix(spark: SparkSession, source_dir: SourceDir, *, stored: bool = False) -> DataFrame:
+    """The rows of :func:`open_full_matrix`."""
+    return open_full_matrix(spark, source_dir, stored=stored).rows
+
+
+def open_full_matrix(
+    spark: SparkSession, source_dir: SourceDir, *, stored: bool = False
+) -> matrix.FullMatrix:
     """The flat full matrix: the one in ``source_dir``, or else one built from its tables.
 
     A caller that reads it more than once should ask for it to be ``stored``.
     """
-    # The catalog is published last, so it also marks the matrix as whole.
-    if files.exists(spark, f"{source_dir}/{_CATALOG}"):
-        return matrix.read_matrix(spark, f"{source_dir}/{_FULL_MATRIX}")
     sources = Sources(spark, source_dir)
-    rows = matrix.join_blocks(matrix.full_blocks(sources, matrix.learn_catalog(sources)))
-    return materialize(rows) if stored else rows
+    # The catalog is published last, so it also marks the matrix as whole.
+    if files.exists(spark, catalog_file := f"{sources.folder}/{_CATALOG}"):
+        identity, catalog = sources.identity([_FULL_MATRIX]), Catalog.load(spark, catalog_file)
+        rows = matrix.read_matrix(spark, f"{sources.folder}/{_FULL_MATRIX}")
+        return matrix.FullMatrix(rows, catalog, identity)
+    identity, catalog = sources.identity(), matrix.learn_catalog(sources)
+    rows = matrix.join_blocks(matrix.full_blocks(sources, catalog))
+    return matrix.FullMatrix(materialize(rows) if stored else rows, catalog, identity)
 
 
 def feature_matrix_staged_restart(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, stop_after: int = 3
+    spark: SparkSession,
+    source_dir: SourceDir,
+    output_dir: str | None = None,
+    *,
+    stop_after: int = 3,
 ) -> DataFrame:
     """Build the full matrix in stages over two runs, and report each stage's run and shape.
 
@@ -70,6 +85,6 @@ def feature_matrix_staged_restart(
     return resumed.shapes()
 
 
-def feature_name_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_name_catalog(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """List the full matrix's indicator and share columns with the level behind each name."""
     return matrix.learn_catalog(Sources(spark, source_dir)).to_table(spark)

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features import matrix
+from loanloom.models.folded import FEATURES
+from loanloom.models.layout import Layout
 from loanloom.models.preparation import Preparation
 from loanloom.operators.cleaning import find_infinities, remove_infinities
 from loanloom.operators.columns import numeric_columns
+from loanloom.operators.encoding import sparse_vector
 from loanloom.operators.profiling import spread_by_group
 from loanloom.operators.quantiles import lower_medians
 from loanloom.operators.roc import column_auc
 from loanloom.plans.matrices.build import full_matrix
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, NOT_FEATURES, TARGET
+from loanloom.storage import files
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import materialize, write_table
 
 
 def infinite_column_screen(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """List the full matrix's columns with infinities, and store ``matrix_finite`` without them.
 
@@ -30,14 +34,14 @@ def infinite_column_screen(
     return findings
 
 
-def matrix_split_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def matrix_split_profile(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Compare each compact feature between training and scoring rows, to reveal drift."""
     rows = matrix.join_blocks(matrix.compact_blocks(Sources(spark, source_dir)))
     sides = rows.withColumn("labelled", F.isnotnull(TARGET))
     return spread_by_group(sides, numeric_columns(rows, NOT_FEATURES), "labelled")
 
 
-def single_feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+def single_feature_auc(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Rate each compact feature by its own AUC; ``strength`` ignores the direction.
 
     Values are compared at six decimals, so that the order of summing does not break ties.
@@ -50,7 +54,7 @@ def single_feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assemble_features(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the compact matrix into complete vectors, and mark the cells that were filled.
 
@@ -65,3 +69,22 @@ def assemble_features(
         preparation.values().alias("features"),
         preparation.missing().alias("missing"),
     )
+
+
+def sparse_learner_vectors(
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the compact matrix into sparse vectors, with a slot per level and a mark per gap.
+
+    ``learner_vectors`` holds them as MLlib vectors, and ``layout.json`` each slot's column and
+    level, learned from the labelled rows alone. The result spells the stored vectors out.
+    """
+    folder = output_folder(spark, output_dir)
+    rows = materialize(matrix.join_blocks(matrix.compact_blocks(Sources(spark, source_dir))))
+    layout = Layout.learn(rows.where(F.isnotnull(TARGET)), fill_with_means=False)
+    vector = sparse_vector(len(layout.slots), *layout.sparse()).alias(FEATURES)
+    stored = write_table(rows.select(APPLICANT, TARGET, vector), f"{folder}/learner_vectors")
+    files.publish_json(spark, f"{folder}/layout.json", layout.to_json())
+    fields = {"size": "vector_size", "indices": "slots", "values": "slot_values"}
+    spelled_out = (F.unwrap_udt(FEATURES)[field].alias(name) for field, name in fields.items())
+    return stored.select(APPLICANT, TARGET, *spelled_out)

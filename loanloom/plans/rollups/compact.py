@@ -3,48 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features import bureau, installment, matrix
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, CREDIT
 
 
-def application_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def application_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Clean all applications and add ratios and a flag sum; unknown flags count as 0."""
     return matrix.APPLICATION.compact(Sources(spark, source_dir))
 
 
-def bureau_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def bureau_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Describe each applicant's credits at other lenders in 17 statistics."""
     return matrix.BUREAU.compact(Sources(spark, source_dir))
 
 
-def previous_application_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def previous_application_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Describe what each applicant asked for and was offered before, in 20 statistics."""
     return matrix.PREVIOUS_APPLICATION.compact(Sources(spark, source_dir))
 
 
-def pos_cash_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def pos_cash_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Describe each applicant's arrears on store and cash loans in 7 statistics."""
     return matrix.POS_CASH.compact(Sources(spark, source_dir))
 
 
-def installment_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def installment_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Describe each applicant's payment conduct; an unpaid instalment is zero days late."""
     return matrix.INSTALLMENT.compact(Sources(spark, source_dir))
 
 
-def credit_card_features_compact(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_card_features_compact(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Count the card statements of each applicant."""
     return matrix.CREDIT_CARD.compact(Sources(spark, source_dir))
 
 
-def bureau_credit_months(spark: SparkSession, source_dir: str) -> DataFrame:
+def bureau_credit_months(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Show for every bureau credit how many months were reported, and over what span."""
     sources = Sources(spark, source_dir)
     credits = sources["bureau"].select(CREDIT, APPLICANT, "credit_active")
     return bureau.with_months(credits, sources["bureau_balance"])
 
 
-def installment_loan_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def installment_loan_rollup(spark: SparkSession, source_dir: SourceDir) -> DataFrame:
     """Measure lateness per applicant and contract type, giving every loan the same weight."""
     sources = Sources(spark, source_dir)
     payments, applications = sources["installments_payments"], sources["previous_application"]

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.features import bureau, matrix, previous_application
 from loanloom.operators.rollup import by_prefix
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import write_table
 
 
 def _deliver(
-    block: matrix.Block, spark: SparkSession, source_dir: str, output_dir: str | None
+    block: matrix.Block, spark: SparkSession, source_dir: SourceDir, output_dir: str | None
 ) -> DataFrame:
     sources = Sources(spark, source_dir)
     catalog = matrix.learn_catalog(sources, [block])
@@ -24,14 +24,14 @@ def _deliver(
 
 
 def application_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Clean all applications and add ratios, flag summaries and category indicators."""
     return _deliver(matrix.APPLICATION, spark, source_dir, output_dir)
 
 
 def bureau_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each applicant's bureau credits: all of them, the active and the closed.
 
@@ -42,7 +42,7 @@ def bureau_features_full(
 
 
 def previous_application_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each applicant's earlier applications: all, the approved and the refused.
 
@@ -53,21 +53,21 @@ def previous_application_features_full(
 
 
 def pos_cash_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each applicant's arrears and statuses on store and cash loans."""
     return _deliver(matrix.POS_CASH, spark, source_dir, output_dir)
 
 
 def installment_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Describe each applicant's payment conduct; unpaid instalments have no lateness."""
     return _deliver(matrix.INSTALLMENT, spark, source_dir, output_dir)
 
 
 def credit_card_features_full(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: SourceDir, output_dir: str | None = None
 ) -> DataFrame:
     """Describe every numeric column and the statuses of each applicant's card statements."""
     return _deliver(matrix.CREDIT_CARD, spark, source_dir, output_dir)

@@ -2,12 +2,25 @@
 
 Quotes are doubled, not escaped with a backslash. Nothing is trimmed. A bare empty field is null
 and a quoted one is empty text.
+
+There are two ways to find the records, and the caller chooses. With ``multiline``, a quoted value
+may hold line breaks. One task then parses a whole file, whose records must all end like its
+header. Without it, every line is a record whatever it ends in, lines of white space are skipped,
+and large files are split among tasks. Empty lines are skipped either way.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loanloom.functions.sql_text import quote
 
@@ -22,9 +35,6 @@ _DIALECT = {
 # Bare empty fields are null whatever the marker, so it is set to text that no file holds.
 _UNUSED_NULL_MARKER = uuid.uuid4().hex
 
-# Files up to this size are read by one task each anyway.
-_LARGE_FILE_BYTES = 128 * 2**20
-
 
 class HeaderMismatch(ValueError):
     """A CSV header names other columns than the schema does."""
@@ -35,7 +45,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.toDF(*(name.upper() for name in rows.columns)).write.options(**_DIALECT).csv(path)
 
 
-def reader_options(*, multiline: bool = True) -> dict:
+def reader_options(multiline: bool) -> dict:
     """Options under which a wrong header or a malformed value fails the read, in any file."""
     return {
         **_DIALECT,
@@ -46,47 +56,56 @@ def reader_options(*, multiline: bool = True) -> dict:
     }
 
 
-def in_header_order(spark: SparkSession, path: str, schema: StructType) -> StructType:
-    """The schema's fields in the order of the files' header. Names match ignoring case."""
-    header = [name.lower() for name in spark.read.options(**reader_options()).csv(path).columns]
+def file_layout(
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool, further_columns: bool
+) -> StructType:
+    """The files' columns in the order of their header. Names match the schema ignoring case.
+
+    With ``further_columns``, those that the schema lacks get lower-case names and the type that
+    all their values fit, which takes an extra pass. Otherwise they are refused.
+    """
+    reader = spark.read.options(**reader_options(multiline))
+    header = [name.lower() for name in reader.csv(path).columns]
     fields = {field.name.lower(): field for field in schema}
-    if sorted(header) != sorted(fields):
+    lacking, unknown = sorted(set(fields) - set(header)), sorted(set(header) - set(fields))
+    if lacking or (unknown and not further_columns):
         raise HeaderMismatch(
-            f"the header of {path} lacks {sorted(set(fields) - set(header))} "
-            f"and has the unknown columns {sorted(set(header) - set(fields))}"
+            f"the header of {path} lacks {lacking} and has the unknown columns {unknown}"
         )
+    if unknown:
+        inferred = reader.option("inferSchema", True).csv(path).toDF(*header)
+        fields |= {name: StructField(name, _number_or_text(inferred, name)) for name in unknown}
     return StructType([fields[name] for name in header])
 
 
+def _number_or_text(inferred: DataFrame, name: str) -> DataType:
+    """The type of an undeclared column. One without any value counts as a number."""
+    kind = inferred.schema[name].dataType
+    if isinstance(kind, IntegralType):
+        return kind
+    if isinstance(kind, NumericType) or inferred.where(f"{quote(name)} IS NOT NULL").isEmpty():
+        return DoubleType()
+    return StringType()
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns in its order, with NaN turned into null as it enters."""
+    """The schema's columns in its order, then any others. NaN is turned into null as it enters."""
     values = []
-    for field in schema:
-        name = quote(field.name)
-        values.append(f"nanvl({name}, NULL) AS {name}" if field.dataType == DoubleType() else name)
+    for name in dict.fromkeys([*schema.names, *rows.columns]):
+        cell, is_double = quote(name), rows.schema[name].dataType == DoubleType()
+        values.append(f"nanvl({cell}, NULL) AS {cell}" if is_double else cell)
     return rows.selectExpr(values)
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether there are large files, and every line is a whole record.
-
-    A line break within a value leaves an odd number of quotes on the line before it.
-    """
-    lines = spark.read.text(path)
-    if lines.where(f"_metadata.file_size > {_LARGE_FILE_BYTES}").isEmpty():
-        return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return lines.where(f"({quotes}) % 2 = 1").isEmpty()
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of them.
-
-    Without a schema the types are inferred in an extra pass and the names lower-cased. Large
-    files are split among tasks unless some value holds a line break.
-    """
-    reader = spark.read.options(**reader_options(multiline=not _is_worth_splitting(spark, path)))
-    if schema is not None:
-        return conform(reader.schema(in_header_order(spark, path, schema)).csv(path), schema)
-    rows = reader.option("inferSchema", True).csv(path)
-    return conform(rows, rows.schema).toDF(*(name.lower() for name in rows.columns))
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multiline: bool = True,
+    further_columns: bool = False,
+) -> DataFrame:
+    """Read a CSV file, or a folder of them. Without a schema, all types are inferred."""
+    further_columns, schema = further_columns or not schema, schema or StructType()
+    layout = file_layout(spark, path, schema, multiline=multiline, further_columns=further_columns)
+    return conform(spark.read.options(**reader_options(multiline)).schema(layout).csv(path), schema)

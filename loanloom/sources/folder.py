@@ -1,11 +1,15 @@
 """A folder of source tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from loanloom.concurrency import in_parallel
+from loanloom.functions.names import digest
+from loanloom.operators.profiling import fingerprint
 from loanloom.sources import csv_files
 from loanloom.sources.schemas import SCHEMAS, SOURCE_TABLES
 from loanloom.storage import files
@@ -14,18 +18,46 @@ from loanloom.storage import files
 _ANY_FILE_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class SourceFolder:
+    """A folder, and how to read the CSV files in it. Every job takes one in place of a path.
+
+    ``multiline`` lets values hold line breaks; turn it off to have large files split among tasks.
+    ``schemas`` gives tables other columns than the declared ones, as DDL, and ``infer_schema``
+    sets all declared ones aside. Columns beyond a schema are inferred if ``further_columns``.
+    """
+
+    path: str
+    multiline: bool = True
+    further_columns: bool = True
+    infer_schema: bool = False
+    schemas: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, folder: "SourceDir") -> "SourceFolder":
+        return folder if isinstance(folder, cls) else cls(str(folder))
+
+    def schema(self, table: str) -> StructType:
+        if table in self.schemas:
+            return StructType.fromDDL(self.schemas[table].lower())
+        return StructType() if self.infer_schema else SCHEMAS[table]
+
+
+SourceDir = str | SourceFolder
+
+
 class Sources:
     """Opens the tables of one folder by name.
 
     A table is a file or folder called ``<name>.parquet``, ``<name>`` (Parquet as well) or
-    ``<name>.csv``, in any letter case. Parquet brings its own schema, and CSV is read with the
-    declared one unless ``infer_schema``. Column names are lower case either way.
+    ``<name>.csv``, in any letter case. Parquet brings its own schema, and CSV is read as the
+    :class:`SourceFolder` says. Column names are lower case either way.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, infer_schema: bool = False):
+    def __init__(self, spark: SparkSession, folder: SourceDir):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._infer_schema = infer_schema
+        self._options = SourceFolder.of(folder)
+        self.folder = str(self._options.path).rstrip("/")
         self._entries = {name.lower(): name for name in files.names_in(spark, self.folder)}
         self._opened: dict[str, DataFrame] = {}
 
@@ -34,6 +66,9 @@ class Sources:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def __contains__(self, table: str) -> bool:
+        return any(name in self._entries for name in _names_of(table))
+
     def tables(self, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed side by side."""
         names = list(names)
@@ -42,25 +77,47 @@ class Sources:
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream: its present files first, then those added to its folder."""
-        path = f"{self.folder}/{self._entry(table)}"
+        path = self._path(table)
         reader, watched = watch(self.spark, path, files_per_batch)
-        if _is_csv(path):
-            layout = csv_files.in_header_order(self.spark, path, SCHEMAS[table])
-            rows = reader.options(**csv_files.reader_options()).schema(layout).csv(watched)
-            return csv_files.conform(rows, SCHEMAS[table])
-        return reader.schema(self[table].schema).parquet(watched)
-
-    def _entry(self, table: str) -> str:
-        for name in (f"{table}.parquet", table, f"{table}.csv"):
+        if not _is_csv(path):
+            return reader.schema(self[table].schema).parquet(watched)
+        schema = self._options.schema(table)
+        reader.schema(csv_files.file_layout(self.spark, path, schema, **self._csv_options()))
+        rows = reader.options(**csv_files.reader_options(self._options.multiline)).csv(watched)
+        return csv_files.conform(rows, schema)
+
+    def listing(self, names: Iterable[str]) -> DataFrame:
+        """The ``path``, ``size`` and ``modified`` time of every file of the tables."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([self._path(name) for name in names]).selectExpr(
+            "_metadata.file_path AS path",
+            "length AS size",
+            "unix_millis(modificationTime) AS modified",
+        )
+
+    def identity(self, names: Iterable[str] = SOURCE_TABLES) -> str:
+        """A short text that changes with the tables' files, and with the way they are read.
+
+        Take it before reading the tables. A file that arrives in between then makes the result
+        look older than it is, never newer.
+        """
+        return digest(fingerprint(self.listing(names)), self._options)
+
+    def _path(self, table: str) -> str:
+        for name in _names_of(table):
             if name in self._entries:
-                return self._entries[name]
+                return f"{self.folder}/{self._entries[name]}"
         raise FileNotFoundError(f"{self.folder} holds no table {table}")
 
+    def _csv_options(self) -> dict:
+        further_columns = self._options.further_columns or self._options.infer_schema
+        return {"multiline": self._options.multiline, "further_columns": further_columns}
+
     def _open(self, table: str) -> DataFrame:
-        path = f"{self.folder}/{self._entry(table)}"
+        path = self._path(table)
         if _is_csv(path):
-            schema = None if self._infer_schema else SCHEMAS[table]
-            return csv_files.read_csv(self.spark, path, schema)
+            schema = self._options.schema(table)
+            return csv_files.read_csv(self.spark, path, schema, **self._csv_options())
         rows = self.spark.read.parquet(path)
         lower_case = [name.lower() for name in rows.columns]
         return rows if lower_case == rows.columns else rows.toDF(*lower_case)
@@ -74,5 +131,9 @@ def watch(spark: SparkSession, path: str, files_per_batch: int) -> tuple[DataStr
     return reader, path if files.is_folder(spark, path) else f"{parent}/{{{name}}}"
 
 
+def _names_of(table: str) -> tuple[str, ...]:
+    return f"{table}.parquet", table, f"{table}.csv"
+
+
 def _is_csv(path: str) -> bool:
     return path.lower().endswith(".csv")

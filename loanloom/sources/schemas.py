@@ -1,6 +1,7 @@
 """Names, columns and conventions of the source tables."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -28,6 +29,7 @@ HISTORY_TABLES = (
     "credit_card_balance",
 )
 SOURCE_TABLES = APPLICATION_TABLES + HISTORY_TABLES
+TREE_TABLES = ("saved_models", "saved_splits", "saved_leaves")
 
 OUTSIDE_SCORES = ("ext_score_1", "ext_score_2", "ext_score_3")
 
@@ -111,4 +113,20 @@ SCHEMAS = {
         (_INT, "sk_dpd sk_dpd_def"),
         (_STRING, "status"),
     ),
+    "saved_models": _schema(
+        (_BIGINT, "model_id run_id"),
+        (_STRING, "preset"),
+        (_INT, "fold best_round"),
+        (_DOUBLE, "base_margin"),
+    ),
+    "saved_splits": _schema(
+        (_BIGINT, "split_id model_id"),
+        (_INT, "round_no node_no"),
+        (_STRING, "feature"),
+        (_DOUBLE, "threshold"),
+        (BooleanType(), "missing_left"),
+    ),
+    "saved_leaves": _schema(
+        (_BIGINT, "leaf_id model_id"), (_INT, "round_no node_no"), (_DOUBLE, "leaf_value")
+    ),
 }

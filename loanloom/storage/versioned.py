@@ -1,100 +1,153 @@
 """Parquet tables that change over time and stay whole if a job stops in mid-write.
 
-Every change is written to a new folder under ``data/`` and counts only once a marker of the same
-name, holding its schema, stands under ``commits/``. A change carries a label, such as a stream's
-batch number, and a label is applied once however often it is offered.
+Every change is written to a new folder under ``data/``. It counts only once its marker stands in
+``commits/<version>/``. A marker names all folders that make up the table at that version, so
+opening a table reads one marker however long its history is. A change carries a label, such as a
+stream's batch number, and a label is applied once however often it is offered.
 
 A table has one writer at a time. An instance sees the commits that existed when it was opened,
 and its own.
 """
 
+import bisect
 import re
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.operators.combine import without_keys
 from loanloom.storage import files
+from loanloom.storage.tables import report_table
 
-_LABEL = re.compile(r"[\w-]+", re.ASCII)
+_LABEL = re.compile(r"[A-Za-z0-9][\w-]*", re.ASCII)
 _VERSION = "_version"
 _DELETED = "_deleted"
+_BUCKET = "key_bucket"
+_MOST_BUCKETS = 4096
 
 
-class Commit(NamedTuple):
-    """One finished write. ``attempt`` sets it apart from abandoned writes of the same change."""
+class Part(NamedTuple):
+    """A folder of rows. ``tier`` tells how often they were merged; ``buckets`` still count."""
 
-    version: int
-    kind: str
-    label: str
-    attempt: str
+    name: str
+    tier: int
+    buckets: Sequence[int] = ()
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.label}.{self.attempt}"
 
-    @classmethod
-    def parse(cls, name: str) -> "Commit":
-        version, kind, label, attempt = name.split(".")
-        return cls(int(version), kind, label, attempt)
+class Commit(NamedTuple):
+    """The table at one version. ``written`` holds the rows of the change itself."""
+
+    label: str
+    schema: dict
+    written: Part
+    parts: list[Part]
+    n_buckets: int = 0
 
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
-        self.commits = [Commit.parse(name) for name in files.names_in(spark, f"{folder}/commits")]
-
-    @property
-    def version(self) -> int:
-        """The number of the latest commit; 0 for a table that was never written."""
-        return self.commits[-1].version if self.commits else 0
+        beyond = 1
+        while self._labels_at(beyond):
+            beyond *= 2
+        # The number of the latest commit; 0 for a table that was never written.
+        self.version = bisect.bisect_left(
+            range(1, beyond), True, beyond // 2, key=lambda version: not self._labels_at(version)
+        )
+        self.latest = self._commit_at(self.version) if self.version else None
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits)
+        return self._version_of(label) is not None
+
+    def _labels_at(self, version: int) -> list[str]:
+        return files.names_in(self._spark, f"{self.folder}/commits/{version}")
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _version_of(self, label: str) -> int | None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
-        commit = Commit(self.version + 1, kind, label, uuid.uuid4().hex[:12])
-        rows.write.parquet(f"{self.folder}/data/{commit.name}")
-        if files.any_match(self._spark, self._marker(Commit(commit.version, "*", "*", "*"))):
-            raise RuntimeError(f"another writer has changed {self.folder} since it was opened")
-        files.publish_json(self._spark, self._marker(commit), rows.schema.jsonValue())
-        self.commits.append(commit)
+        tried = map(int, files.names_in(self._spark, f"{self.folder}/labels/{label}"))
+        return next((v for v in tried if v <= self.version and label in self._labels_at(v)), None)
 
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some commits of one kind, in a single scan."""
-        if not commits:
+    def _commit_at(self, version: int) -> Commit:
+        labels = self._labels_at(version)
+        if not labels:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        paths = [f"{self.folder}/data/{commit.name}" for commit in commits]
-        schema = StructType.fromJson(files.read_json(self._spark, self._marker(commits[-1])))
-        return self._spark.read.schema(schema).parquet(*paths)
+        marker = f"{self.folder}/commits/{version}/{labels[0]}"
+        commit = Commit(**files.read_json(self._spark, marker))
+        parts = [Part(*part) for part in commit.parts]
+        return commit._replace(written=Part(*commit.written), parts=parts)
+
+    def _new_name(self) -> str:
+        """A name that sets a write apart from abandoned ones of the same change."""
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, commit: Commit) -> None:
+        version = self.version + 1
+        if self._labels_at(version):
+            raise RuntimeError(f"another writer has changed {self.folder} since it was opened")
+        # This note lets a label be looked up. It means nothing unless the marker follows.
+        note = f"{self.folder}/labels/{commit.label}/{version}"
+        if not files.exists(self._spark, note):
+            files.publish_bytes(self._spark, note, b"")
+        marker = f"{self.folder}/commits/{version}/{commit.label}"
+        files.publish_json(self._spark, marker, commit._asdict())
+        self.version, self.latest = version, commit
 
-    def _marker(self, commit: Commit) -> str:
-        return f"{self.folder}/commits/{commit.name}"
+    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return report_table(self._spark, [], schema.toDDL())
+        return self._spark.read.schema(schema).parquet(*(f"{self.folder}/data/{n}" for n in names))
 
 
 class AppendTable(_VersionedTable):
-    """A table that only gains rows."""
+    """A table that gains rows, or is replaced as a whole.
+
+    Whenever ``compact_after`` parts of one tier have gathered they are merged into one of the
+    next. The parts thus stay few, and a row is rewritten only once per tier.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_after: int = 32):
+        super().__init__(spark, folder)
+        self._compact_after = compact_after
 
     def append(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):
-            self._commit(rows, "rows", label)
+            self._add(rows, label, self.latest.parts if self.latest else [])
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        self._add(rows, label, [])
 
     def read(self) -> DataFrame:
-        return self._load(self.commits)
+        commit = self._commit_at(self.version)
+        return self._scan(StructType.fromJson(commit.schema), [part.name for part in commit.parts])
+
+    def _add(self, rows: DataFrame, label: str, kept: list[Part]) -> None:
+        written = self._write(rows, tier=0)
+        parts, count = [*kept, written], self._compact_after
+        while len(parts) >= count and parts[-count].tier == parts[-1].tier:
+            gathered = self._scan(rows.schema, [part.name for part in parts[-count:]])
+            parts[-count:] = [self._write(gathered, parts[-1].tier + 1)]
+        self._publish(Commit(label, rows.schema.jsonValue(), written, parts))
+
+    def _write(self, rows: DataFrame, tier: int) -> Part:
+        part = Part(self._new_name(), tier)
+        rows.write.parquet(f"{self.folder}/data/{part.name}")
+        return part
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key. An upsert writes the changed rows and nothing else.
+    """A table with one row per key, stored in buckets by a hash of the key's first column.
 
-    Readers lay the changes over the last snapshot. After ``compact_after`` upserts a new
-    snapshot is written, so the cost of reading stays level.
+    An upsert writes the changed rows and nothing else, and readers lay the changes over a
+    bucket's last snapshot. A bucket gets a new snapshot after ``compact_after`` changes. Looking
+    up or changing a few keys therefore costs as much as their buckets, not as the table. A new
+    table has a bucket per shuffle partition, up to 4,096.
     """
 
     def __init__(
@@ -103,6 +156,8 @@ class KeyedTable(_VersionedTable):
         super().__init__(spark, folder)
         self.key = list(key)
         self._compact_after = compact_after
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._n_buckets = self.latest.n_buckets if self.latest else min(partitions, _MOST_BUCKETS)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, deleted_keys: DataFrame | None = None
@@ -111,52 +166,86 @@ class KeyedTable(_VersionedTable):
         label = label or uuid.uuid4().hex
         if self.has(label):
             return
-        if not self.commits:
-            self._commit(rows, "snapshot", label)
+        schema = rows.schema.jsonValue()
+        if not self.latest:
+            snapshot = self._write(rows, tier=1)
+            self._publish(Commit(label, schema, snapshot, [snapshot], self._n_buckets))
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.withColumn(_DELETED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes.withColumn(_VERSION, F.lit(self.version + 1)), "changes", label)
-        if self.version - self._between("snapshot")[-1].version >= self._compact_after:
-            self._commit(self.read(), "snapshot", label)
+        written = self._write(changes.withColumn(_VERSION, F.lit(self.version + 1)), tier=0)
+        parts = [*self.latest.parts, written]
+        self._publish(self._compacted(Commit(label, schema, written, parts, self._n_buckets)))
 
     def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at ``version``.
 
-        ``only`` holds some or all key columns and narrows the result to their values, before
-        anything is shuffled.
+        ``only`` holds the first key column and perhaps further ones, and narrows the result to
+        their values. It is read twice: first to find the buckets that need to be opened.
         """
+        commit = self._commit_at(version or self.version)
+        if only is None:
+            return self._rows(commit, range(self._n_buckets))
+        touched = {bucket for (bucket,) in only.select(self._bucket()).distinct().collect()}
+        return self._rows(commit, touched, only)
+
+    def written_under(self, label: str) -> DataFrame:
+        """The rows of one upsert; a deleted one has only its key."""
+        return self._written([self._commit_at(self._version_of(label))])
 
-        def load(commits: Sequence[Commit]) -> DataFrame:
-            rows = self._load(commits)
+    def written_since(self, version: int) -> DataFrame:
+        """Every row upserted after ``version``; a deleted one has only its key."""
+        return self._written([self._commit_at(v) for v in range(version + 1, self.version + 1)])
+
+    def _bucket(self) -> Column:
+        """A key's bucket. It is hashed as text, which is the same for every integer type."""
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(self._n_buckets))
+
+    def _write(self, rows: DataFrame, tier: int) -> Part:
+        name = self._new_name()
+        path = f"{self.folder}/data/{name}"
+        by_bucket = rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET)
+        by_bucket.write.partitionBy(_BUCKET).parquet(path)
+        filled = (folder.partition("=")[2] for folder in files.names_in(self._spark, path))
+        return Part(name, tier, sorted(map(int, filled)))
+
+    def _written(self, commits: Sequence[Commit]) -> DataFrame:
+        folders = _bucket_folders([commit.written for commit in commits], range(self._n_buckets))
+        return self._scan(StructType.fromJson(self.latest.schema), folders)
+
+    def _rows(
+        self, commit: Commit, buckets: Collection[int], only: DataFrame | None = None
+    ) -> DataFrame:
+        def load(schema: StructType, parts: Sequence[Part]) -> DataFrame:
+            rows = self._scan(schema, _bucket_folders(parts, buckets))
             if only is None:
                 return rows
             return rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-        snapshots = self._between("snapshot", last=version)[-1:]
-        snapshot = load(snapshots)
-        later = self._between("changes", after=snapshots[0].version, last=version)
+        schema = StructType.fromJson(commit.schema)
+        snapshot = load(schema, [part for part in commit.parts if part.tier])
+        later = [p for p in commit.parts if not p.tier and any(b in buckets for b in p.buckets)]
         if not later:
             return snapshot
-        changes = load(later)
+        bookkeeping = StructType.fromDDL(f"{_DELETED} boolean, {_VERSION} int")
+        changes = load(StructType([*schema, *bookkeeping]), later)
         untouched = without_keys(snapshot, changes.select(self.key))
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
         return untouched.unionByName(changes.where(f"NOT {_DELETED}").drop(_VERSION, _DELETED))
 
-    def written_under(self, label: str) -> DataFrame:
-        """The rows of one upsert; a deleted one has only its key."""
-        upsert = [commit for commit in self.commits if commit.label == label][:1]
-        return self._load(upsert).drop(_VERSION, _DELETED)
+    def _compacted(self, commit: Commit) -> Commit:
+        """The same table, with a new snapshot of the buckets that have gathered many changes."""
+        changes = Counter(bucket for p in commit.parts if not p.tier for bucket in p.buckets)
+        due = {bucket for bucket, count in changes.items() if count >= self._compact_after}
+        parts = [part._replace(buckets=sorted(set(part.buckets) - due)) for part in commit.parts]
+        if due:
+            parts.append(self._write(self._rows(commit, due), tier=1))
+        return commit._replace(parts=[part for part in parts if part.buckets])
 
-    def written_since(self, version: int) -> DataFrame:
-        """Every row upserted after ``version``; a deleted one has only its key."""
-        later = self._between("changes", after=version)
-        return self._load(later).drop(_VERSION, _DELETED) if later else self.read().where("false")
 
-    def _between(self, kind: str, after: int = 0, last: int | None = None) -> list[Commit]:
-        last = self.version if last is None else last
-        return [c for c in self.commits if c.kind == kind and after < c.version <= last]
+def _bucket_folders(parts: Sequence[Part], buckets: Collection[int]) -> list[str]:
+    return [f"{part.name}/{_BUCKET}={b}" for part in parts for b in part.buckets if b in buckets]

@@ -9,44 +9,45 @@ from loanloom.features import application, matrix
 from loanloom.models.learners import ShortBoosting
 from loanloom.models.scorer import Scorer, prediction
 from loanloom.operators.combine import attach
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import materialize, measured
-from loanloom.storage.versioned import AppendTable
+from loanloom.storage.versioned import AppendTable, KeyedTable
 from loanloom.streaming.runner import FILES_PER_BATCH, run_stream
 
 
-def _stored_histories(sources: Sources, folder: str) -> dict[str, DataFrame]:
-    """The five compact roll-ups. They are built by the first run and reused by later ones."""
+def _stored_histories(sources: Sources, folder: str) -> dict[str, KeyedTable]:
+    """The five compact roll-ups. A later run builds anew only those whose files have changed."""
 
-    def stored(block: matrix.Block) -> tuple[str, DataFrame]:
-        table = AppendTable(sources.spark, f"{folder}/history_rollups/{block.name}")
+    def stored(block: matrix.Block) -> tuple[str, KeyedTable]:
+        path = f"{folder}/history_rollups/{block.name}/{sources.identity(block.inputs)}"
+        table = KeyedTable(sources.spark, path, [APPLICANT])
         if not table.version:
-            table.append(block.compact(sources), "at-start")
-        return block.name, table.read()
+            table.upsert(block.compact(sources))
+        return block.name, table
 
     return dict(in_parallel(sources.spark, stored, matrix.HISTORIES))
 
 
 def _append_arrivals(
     arrivals: DataFrame,
-    histories: Mapping[str, DataFrame],
+    histories: Mapping[str, KeyedTable],
     folder: str,
     follow: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Give each arriving application its matrix row, and append what ``finish`` makes of it.
 
-    A left join would shuffle the whole roll-ups for every batch. They are first cut down to the
-    batch's applicants, which takes no shuffle as long as those are few enough to broadcast.
+    Of the roll-ups, only the buckets of the batch's applicants are read. These are cut down to
+    the applicants themselves, which takes no shuffle as long as they are few enough to broadcast.
     """
     table = AppendTable(arrivals.sparkSession, f"{folder}/rows")
 
     def append(batch: DataFrame, label: str) -> None:
         with measured(batch):
             keys = batch.select(APPLICANT)
-            theirs = (rows.join(keys, APPLICANT, "left_semi") for rows in histories.values())
+            theirs = [history.read(only=keys) for history in histories.values()]
             table.append(finish(attach(batch, theirs, APPLICANT)), label)
 
     run_stream(arrivals, folder, append, follow)
@@ -55,7 +56,7 @@ def _append_arrivals(
 
 def stream_application_features(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -69,12 +70,13 @@ def stream_application_features(
     histories = _stored_histories(sources, folder)
     arrivals = application.compact(sources.stream("application_test", files_per_batch))
     rows = _append_arrivals(arrivals, histories, f"{folder}/feature_stream", follow)
-    return matrix.pack_by_block(rows, {matrix.APPLICATION.name: arrivals, **histories})
+    blocks = {name: history.read() for name, history in histories.items()}
+    return matrix.pack_by_block(rows, {matrix.APPLICATION.name: arrivals, **blocks})
 
 
 def stream_application_scoring(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -89,7 +91,8 @@ def stream_application_scoring(
     histories = _stored_histories(sources, folder)
 
     def matrix_of(table: str) -> DataFrame:
-        return attach(application.compact(sources[table]), histories.values(), APPLICANT)
+        blocks = [history.read() for history in histories.values()]
+        return attach(application.compact(sources[table]), blocks, APPLICANT)
 
     if not Scorer.is_saved(spark, f"{folder}/scorer"):
         labelled = materialize(matrix_of("application_train"))

@@ -7,7 +7,7 @@ from loanloom.incremental.credit_register import CreditRegister
 from loanloom.incremental.running_rollup import RunningRollup
 from loanloom.incremental.running_shares import RunningShares
 from loanloom.operators.rollup import Statistic, roll_up, statistics
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceDir, Sources
 from loanloom.sources.schemas import APPLICANT, CREDIT
 from loanloom.storage.scratch import output_folder
 from loanloom.storage.tables import measured
@@ -23,7 +23,7 @@ _REPORTED_MONTHS = {
 
 def stream_pos_cash_features(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -49,7 +49,7 @@ def stream_pos_cash_features(
 
 def stream_installment_features(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -65,7 +65,7 @@ def stream_installment_features(
 
 def stream_bureau_month_rollup(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -74,18 +74,20 @@ def stream_bureau_month_rollup(
     """Follow the monthly bureau reports, keeping each applicant's depth of history current.
 
     Reports are rolled up to credits before they meet ``bureau``, which names their applicant.
-    Reports on credits that it lacks are ignored.
+    Reports on credits that it lacks are ignored. The owners are stored by credit once per state
+    of ``bureau``, so that a batch looks up only its own.
     """
     sources = Sources(spark, source_dir)
     folder = f"{output_folder(spark, output_dir)}/bureau_month_stream"
-    owners = sources["bureau"].select(CREDIT, APPLICANT)
+    owners = KeyedTable(spark, f"{folder}/owners/{sources.identity(['bureau'])}", [CREDIT])
+    owners.upsert(sources["bureau"].select(CREDIT, APPLICANT), "at-start")
     wanted = [Statistic("n_credits_reported", "nunique", CREDIT), *statistics(_REPORTED_MONTHS)]
     derived = {"months_balance_size_mean": "months_balance_size_sum / n_credits_reported"}
     features = RunningRollup(spark, folder, APPLICANT, wanted, derived)
 
     def merge(reports: DataFrame, label: str) -> None:
         with measured(roll_up(reports, CREDIT, bureau.MONTH_STATISTICS)) as credits:
-            features.merge(credits.join(owners, CREDIT), label)
+            features.merge(credits.join(owners.read(only=credits.select(CREDIT)), CREDIT), label)
 
     run_stream(sources.stream("bureau_balance", files_per_batch), folder, merge, follow)
     return features.read().select(
@@ -100,7 +102,7 @@ def stream_bureau_month_rollup(
 
 def stream_card_status_shares(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -116,7 +118,7 @@ def stream_card_status_shares(
 
 def stream_bureau_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: SourceDir,
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,

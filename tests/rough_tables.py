@@ -10,7 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loanloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, NOT_FEATURES, SCHEMAS
+from loanloom.sources.schemas import (
+    APPLICANT,
+    CREDIT,
+    HISTORY_TABLES,
+    NOT_FEATURES,
+    SCHEMAS,
+    TREE_TABLES,
+)
 
 N_FILES = 3
 
@@ -23,7 +30,7 @@ _AWKWARD_TEXT = ["", " ", "nan", "NaN", "na-n", "it's", "`a`.b", "${x}", "{0}",
 
 def _roughen(table: str, row: dict, types: dict, random: Random) -> dict:
     for column in row:
-        if column in _REQUIRED:
+        if column in _REQUIRED or table in TREE_TABLES:
             continue
         chance = random.random()
         emptied = column in _NULL_IN_TRAINING and table == "application_train"

@@ -2,6 +2,7 @@
 
 import math
 import re
+import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.definitions import sql_definition
@@ -31,6 +33,24 @@ def source_rows(spark: SparkSession, name: str, records: Iterable[dict]) -> Data
     return report_table(spark, records, SCHEMAS[name].toDDL())
 
 
+def replace_table(folder: Path, name: str, records: Iterable[dict]) -> None:
+    """Write a source table anew. Every column that is not given is null."""
+    rows = pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[name]))
+    Path(folder, f"{name}.parquet").unlink()
+    pq.write_table(rows, Path(folder, f"{name}.parquet"))
+
+
+def read_records(folder: Path, name: str) -> list[dict]:
+    return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def copy_tables(source: str, target: Path) -> Path:
+    target.mkdir()
+    for name in SCHEMAS:
+        shutil.copyfile(Path(source, f"{name}.parquet"), target / f"{name}.parquet")
+    return target
+
+
 def values(rows: DataFrame, column: str) -> list:
     return [row[column] for row in rows.collect()]
 

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from loanloom.plans.ingest import loading
 from loanloom.plans.matrices.build import feature_matrix_compact
-from loanloom.sources import csv_files, deliveries
+from loanloom.plans.rollups.full import credit_card_features_full
+from loanloom.sources import deliveries
 from loanloom.sources.csv_files import HeaderMismatch, read_csv, write_csv
-from loanloom.sources.folder import Sources
+from loanloom.sources.folder import SourceFolder, Sources
+from loanloom.sources.schemas import SCHEMAS
 from loanloom.storage.exports import write_scored_table, write_submission
 from loanloom.streaming.histories import stream_card_status_shares
 from tests.support import assert_as_defined, table, tuples, values
@@ -45,18 +47,46 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "out"), original.schema)) == tuples(original)
 
 
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_split_unless_values_hold_line_breaks(
-    spark, tmp_path, configure, monkeypatch, line_breaks
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_large_file_is_split_unless_values_may_hold_line_breaks(
+    spark, tmp_path, configure, multiline
 ):
-    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 500)
     configure("spark.sql.files.maxPartitionBytes", "500")
-    texts = [text for text in AWKWARD if line_breaks or not set(text or "") & set("\r\n")]
+    texts = [text for text in AWKWARD if multiline or not set(text or "") & set("\r\n")]
     original = table(spark, "id bigint, text string", enumerate(texts * 20))
     write_csv(original.coalesce(1), str(tmp_path / "out"))
-    loaded = read_csv(spark, str(tmp_path / "out"), original.schema)
+    loaded = read_csv(spark, str(tmp_path / "out"), original.schema, multiline=multiline)
     assert tuples(loaded) == tuples(original)
-    assert (loaded.rdd.getNumPartitions() == 1) == line_breaks
+    assert (loaded.rdd.getNumPartitions() == 1) == multiline
+
+
+@pytest.mark.parametrize("n_copies", [1, 2000])
+@pytest.mark.parametrize(
+    "multiline, lines",
+    [(False, "1,Active\r\n\n \n2,Closed\n"), (True, "1,Active\n\n2,Closed\n")],
+    ids=["mixed line ends and blank lines", "an empty line"],
+)
+def test_the_size_of_a_file_changes_no_value(
+    spark, tmp_path, configure, multiline, lines, n_copies
+):
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    path = file_with(tmp_path, "ID,STATE\n" + lines * n_copies)
+    rows = read_csv(spark, path, multiline=multiline)
+    assert tuples(rows) == [(1, "Active")] * n_copies + [(2, "Closed")] * n_copies
+
+
+def test_jobs_and_streams_take_further_columns_and_keep_the_declared_types(spark, tmp_path):
+    header = ",".join([*SCHEMAS["credit_card_balance"].names, "Fee", "Brand", "Unused"])
+    lines = [f"1,1,-1,5,,,,,,,,Open,{further}," for further in ("1,a", "2.5,b")]
+    file_with(tmp_path, "\n".join([header, *lines]), "credit_card_balance.csv")
+    credit_card_features_full(spark, tmp_path, tmp_path)
+    (row,) = spark.read.parquet(f"{tmp_path}/credit_card_features").collect()
+    assert (row.credit_card_fee_mean, row.credit_card_brand_a_mean) == (1.75, 0.5)
+    assert row.credit_card_unused_max is None and isinstance(row.credit_card_balance_max, float)
+    one_line_each = SourceFolder(tmp_path, multiline=False)
+    assert tuples(stream_card_status_shares(spark, one_line_each)) == [(1, "Open", 2, 1.0)]
+    with pytest.raises(HeaderMismatch, match="fee"):
+        Sources(spark, SourceFolder(tmp_path, further_columns=False))["credit_card_balance"]
 
 
 def test_header_is_matched_by_name_whatever_the_case_and_line_ends(spark, tmp_path, pair):
@@ -84,7 +114,7 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path, pair):
 
 def test_files_with_other_columns_load_by_inference(spark, tmp_path):
     file_with(tmp_path, "SK_ID_CURR,FEE,KIND\n5000000000,1.5,a\n2,,\n", "POS_CASH_balance.csv")
-    rows = Sources(spark, tmp_path, infer_schema=True)["pos_cash_balance"]
+    rows = Sources(spark, SourceFolder(tmp_path, infer_schema=True))["pos_cash_balance"]
     assert rows.dtypes == [("sk_id_curr", "bigint"), ("fee", "double"), ("kind", "string")]
     assert tuples(rows) == [(2, None, None), (5000000000, 1.5, "a")]
 

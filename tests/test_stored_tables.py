@@ -1,16 +1,20 @@
 """Versioned tables, and the jobs that merge into them."""
 
 import statistics as stats
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanloom.features import credit_card
 from loanloom.incremental.credit_register import CreditRegister, StoredBureauFeatures
 from loanloom.incremental.running_rollup import RunningRollup
 from loanloom.operators.rollup import Segment, roll_up, statistics
 from loanloom.plans.ingest import merging
+from loanloom.sources.folder import Sources
 from loanloom.sources.schemas import APPLICANT, CREDIT
-from loanloom.storage.scratch import scratch_folder
+from loanloom.storage import files
+from loanloom.storage.scratch import brief_scratch_folder, scratch_folder
 from loanloom.storage.versioned import AppendTable, KeyedTable
 from tests.support import (
     Stopped,
@@ -45,11 +49,37 @@ def test_compaction_keeps_the_rows(spark, tmp_path, pairs):
     for number in range(4):
         stored.upsert(pairs((0, number), (number + 1, number)), f"batch-{number}")
     assert tuples(stored.written_under("batch-2")) == [(0, 2), (3, 2)]
-    kinds = [commit.kind for commit in stored.commits]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    pending = [bucket for part in stored.latest.parts if not part.tier for bucket in part.buckets]
+    assert len(pending) == len(set(pending))
     assert tuples(stored.read()) == [(0, 3), (1, 0), (2, 1), (3, 2), (4, 3)]
 
 
+def test_a_change_to_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, pairs):
+    def buckets(paths):
+        return {Path(path).parent.name for path in paths}
+
+    stored, one = KeyedTable(spark, tmp_path, ["k"], compact_after=2), pairs((7, -1))
+    stored.upsert(pairs(*((key, key) for key in range(200))))
+    first_files = set(tmp_path.glob("data/*/*/*.parquet"))
+    stored.upsert(one)
+    own_bucket = buckets(stored.read(only=one.select("k")).inputFiles())
+    stored.upsert(one)
+    assert len(own_bucket) == 1 < len(buckets(first_files))
+    assert buckets(set(tmp_path.glob("data/*/*/*.parquet")) - first_files) == own_bucket
+    assert all(part.tier for part in stored.latest.parts)
+    assert dict(stored.read().collect()) == {key: key for key in range(200)} | {7: -1}
+
+
+def test_appended_parts_are_merged_and_every_version_is_found_again(spark, tmp_path, pairs):
+    for number in range(11):
+        stored = AppendTable(spark, tmp_path, compact_after=3)
+        assert stored.version == number
+        stored.append(pairs((number, 0)), f"batch-{number}")
+    assert [part.tier for part in stored.latest.parts] == [2, 0, 0]
+    assert sorted(row.k for row in stored.read().collect()) == list(range(11))
+    assert stored.has("batch-0") and not stored.has("batch-11")
+
+
 def test_a_label_is_applied_once(spark, tmp_path, pairs):
     AppendTable(spark, tmp_path).append(pairs((1, 1)), "monday")
     stored = AppendTable(spark, tmp_path)
@@ -84,10 +114,27 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_shared_folder_scratch_space_lies_in_the_warehouse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: None)
+    assert scratch_folder(spark).startswith(str(tmp_path))
+
+
+def test_brief_scratch_space_goes_with_its_block(spark, pairs):
+    with brief_scratch_folder(spark) as folder:
+        pairs((1, 1)).write.parquet(f"{folder}/rows")
+    assert not files.exists(spark, folder)
+    assert files.exists(spark, folder.rpartition("/")[0])
+
+
+def test_a_merge_computes_its_batch_once(spark, tmp_path, pairs):
+    rows_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: rows_computed.add(1) or x, "double", useArrow=False)
+    rollup = RunningRollup(spark, tmp_path, "k", statistics({"x": ["sum", "nunique"]}))
+    for label in ("first", "second"):
+        rollup.merge(pairs((1, 1), (1, 2), (2, 2)).withColumn("x", counted("x")), label)
+    assert rows_computed.value == 6
 
 
 def test_merged_batches_equal_one_pass(spark, tmp_path, pairs):
@@ -171,3 +218,26 @@ def test_a_refresh_catches_up_on_several_merges_and_both_owners(spark, tmp_path)
 def test_running_a_merge_again_changes_nothing(spark, tiny_dir, tmp_path, job):
     job(spark, tiny_dir, tmp_path)
     assert_as_defined(job(spark, tiny_dir, tmp_path), tiny_dir, job.__name__)
+
+
+def test_late_statements_of_any_month_are_counted_once(spark, tmp_path):
+    def arrive(mode, *rows):
+        names = (APPLICANT, "months_balance", "balance")
+        statements = source_rows(spark, "credit_card_balance", (dict(zip(names, r)) for r in rows))
+        statements.write.mode(mode).parquet(f"{tmp_path}/credit_card_balance.parquet")
+
+    def merge_and_compare():
+        merged = merging.credit_card_monthly_merge(spark, tmp_path, tmp_path / "out")
+        statements = Sources(spark, tmp_path)["credit_card_balance"]
+        one_pass = roll_up(statements, APPLICANT, credit_card.numeric_statistics(statements))
+        assert_same_rows(merged.drop("outcome"), one_pass)
+        return dict(merged.select(APPLICANT, "outcome").collect())
+
+    arrive("append", (1, -5, 10.0), (1, -1, 20.0), (2, -3, 1.0), (3, -1, 7.0))
+    assert merge_and_compare() == {1: "updated", 2: "kept", 3: "inserted"}
+    arrive("append", (1, -1, 25.0), (2, -20, 2.0))
+    with stop_before_publishing("commits"), pytest.raises(Stopped):
+        merge_and_compare()
+    assert merge_and_compare() == merge_and_compare() == {1: "updated", 2: "updated", 3: "kept"}
+    arrive("overwrite", (1, -5, 10.0), (1, -1, 21.0))
+    assert merge_and_compare() == {1: "updated"}
