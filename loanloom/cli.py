@@ -1,68 +1,36 @@
 """Run a job on a folder of source tables: ``python -m loanloom JOB INPUT [OUTPUT] [options]``."""
 
 import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
+from loanloom.command_line import add_job_commands, run_command
 from loanloom.jobs import JOBS
-from loanloom.storage.tables import write_table
-
-_PREVIEW_ROWS = 20
-
-# A job's own default for these is a quick first pass. None asks for the full budget.
-_BUDGET_OPTIONS = ("round_cap", "n_trials")
-
-
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag = "--" + name.replace("_", "-")
-    if name in _BUDGET_OPTIONS:
-        parser.add_argument(flag, type=int, help="default: the full budget")
-    elif isinstance(default, bool):
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif isinstance(default, tuple):
-        parser.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
-    elif default is inspect.Parameter.empty:
-        parser.add_argument(flag, required=True)
-    else:
-        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+from loanloom.sources.folder import SourceFolder
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A sub-command per job, whose options are the job's keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="loanloom", description="Credit-risk jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("input", help="folder of source tables, as Parquet or CSV")
-        command.add_argument("output", nargs="?", help="folder for the results; else none is kept")
-        command.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    for command in add_job_commands(parser, JOBS):
+        csv = command.add_argument_group("reading CSV")
+        csv.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="values may hold line breaks; without it, large files are split among tasks",
+        )
+        csv.add_argument("--infer-schema", action="store_true", help="infer all column types")
+        csv.add_argument(
+            "--schema", action="append", default=[], metavar="TABLE=DDL", help="a table's columns"
         )
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter.name, parameter.default)
     return parser
 
 
-def _run(
-    spark: SparkSession, job: Callable, source_dir: str, output_dir: str | None, options: dict
-) -> DataFrame:
-    """Run a job. The result of one that delivers nothing itself is stored under its name."""
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, source_dir, output_dir, **options)
-    result = job(spark, source_dir, **options)
-    return result if output_dir is None else write_table(result, f"{output_dir}/{job.__name__}")
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, source_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("loanloom").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    spark = SparkSession.builder.appName(f"loanloom {name}").config(map=settings).getOrCreate()
-    _run(spark, JOBS[name], source_dir, output_dir, options).show(_PREVIEW_ROWS)
+    options["input"] = SourceFolder(
+        options["input"],
+        multiline=options.pop("multiline"),
+        infer_schema=options.pop("infer_schema"),
+        schemas=dict(schema.split("=", 1) for schema in options.pop("schema")),
+    )
+    run_command(JOBS, options)

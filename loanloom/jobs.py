@@ -6,7 +6,7 @@ from loanloom.plans.evaluation import folds, ranking
 from loanloom.plans.ingest import cleaning, loading, merging
 from loanloom.plans.matrices import build, examine
 from loanloom.plans.rollups import compact, full
-from loanloom.plans.training import baseline, boosting, compact_models, tuning
+from loanloom.plans.training import baseline, boosting, compact_models, scoring, tuning
 from loanloom.streaming import applications, histories
 
 JOBS = {
@@ -54,6 +54,7 @@ JOBS = {
         examine.matrix_split_profile,
         examine.single_feature_auc,
         examine.assemble_features,
+        examine.sparse_learner_vectors,
         folds.kfold_assign,
         folds.stratified_kfold_assign,
         folds.fold_fill_values,
@@ -69,7 +70,6 @@ JOBS = {
         compact_models.grid_search_restart,
         compact_models.history_source_lift,
         compact_models.saved_model_scoring,
-        compact_models.score_with_saved_model,
         boosting.kfold_boosting_slow_rate,
         boosting.kfold_boosting_fast_rate,
         boosting.kfold_boosting_column_sampled,
@@ -77,10 +77,15 @@ JOBS = {
         boosting.score_applicants_all_presets,
         boosting.fold_importances,
         boosting.early_stopping_curve,
+        boosting.fold_learning_curves,
+        scoring.score_with_saved_model,
+        scoring.score_with_saved_scorer,
+        scoring.rescore_after_deliveries,
         tuning.tune_rate_and_sampling,
         tuning.tune_booster_family,
         tuning.tune_column_sampled_boosting,
         tuning.linear_search,
+        tuning.tuned_model_submission,
         histories.stream_pos_cash_features,
         histories.stream_installment_features,
         histories.stream_bureau_month_rollup,

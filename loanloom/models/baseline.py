@@ -31,7 +31,7 @@ def standardised_coefficients(
         scaled.append(_standard_score(name, centre, spread) if spread else "0")
 
     vector = array_to_vector(F.expr(array_of(scaled, "double"))).alias(FEATURES)
-    learner = Logistic(l1, l2, spread=None, round_cap=1000, tolerance=1e-9)
+    learner = Logistic(l1, l2, spread=None, max_iterations=1000, tolerance=1e-9)
     model = learner.fit(labelled.select(TARGET, vector))
     for record, coefficient in zip(records, model.coefficients.toArray()):
         record["coefficient"] = coefficient

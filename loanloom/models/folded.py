@@ -1,22 +1,21 @@
 """A matrix made ready for cross-validation, and stored once for all the fits that follow."""
 
 import math
-import zlib
+import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.features.matrix import feature_names
-from loanloom.functions.sql_text import array_literal, is_finite
-from loanloom.models.preparation import Preparation, as_numbers, filled
-from loanloom.operators.encoding import Levels, learn_levels
+from loanloom.functions.names import digest
+from loanloom.functions.sql_text import array_literal, array_of, is_finite
+from loanloom.models.layout import GAP, LEVEL, Layout, Slot
+from loanloom.operators.encoding import learn_levels
 from loanloom.operators.folds import FOLD, Folding, with_shuffled_folds
-from loanloom.operators.profiling import fingerprint
 from loanloom.sources.schemas import APPLICANT, TARGET
 from loanloom.storage.tables import materialize
 
@@ -35,55 +34,65 @@ class Split(NamedTuple):
     held_out: DataFrame
 
 
+class _Totals(NamedTuple):
+    """A stored value within one fold. ``gap_pattern`` is a hash of the rows that lack it."""
+
+    n_rows: int
+    n_known: int
+    n_finite: int
+    amount: float
+    gap_pattern: int | None
+
+
 class _Input(NamedTuple):
-    """A stored feature: its place in the array, and per fold its finite values' count and sum."""
+    """A stored number or level: its place in the array, and its totals per fold."""
 
-    name: str
+    slot: Slot
     position: int
-    has_infinity: bool
-    totals: Mapping[int, tuple[int, float]]
+    totals: Mapping[int, _Totals]
 
-    def mean_without(self, fold: int | None) -> float:
-        others = [total for number, total in sorted(self.totals.items()) if number != fold]
-        count = sum(count for count, _ in others)
-        return sum(amount for _, amount in others) / count if count else 0.0
+    @property
+    def has_infinity(self) -> bool:
+        return any(total.n_finite < total.n_known for total in self.totals.values())
 
 
 @dataclass(frozen=True)
 class FoldedMatrix:
     """Rows of applicant, target, fold and an array of raw values. Unlabelled rows have no fold.
 
-    Gaps are filled when a fold's vectors are read, with the means of the other folds, so nothing
-    about held-out or unlabelled values reaches a model.
+    A fold's levels, marks and fill values come from the other folds alone, so nothing about
+    held-out or unlabelled values reaches a model.
     """
 
     rows: DataFrame
     folding: Folding
     fold_sizes: Mapping[int, int]
+    names: Sequence[str]
     inputs: Sequence[_Input]
-    levels: Levels
-    fits_at_once: int
+    identity: str
     keeps_infinities: bool = True
 
     @classmethod
-    def store(cls, matrix: DataFrame, folding: Folding) -> "FoldedMatrix":
+    def store(
+        cls, matrix: DataFrame, folding: Folding, identity: str | None = None
+    ) -> "FoldedMatrix":
         """Deal the matrix into folds and write it to shared scratch space.
 
-        The matrix need not be stored: its numeric features are computed only once.
+        The matrix need not be stored: its numeric features are computed only once. ``identity``
+        names the files that it comes from. Without one, no earlier result is taken to fit it.
         """
         names = feature_names(matrix)
-        levels = learn_levels(matrix.where(F.isnotnull(TARGET)))
-        packed = matrix.selectExpr(APPLICANT, TARGET, f"{as_numbers(names, levels)} AS values")
+        learned = learn_levels(matrix.where(F.isnotnull(TARGET)))
+        levels = {name: sorted(known) for name, known in learned.items()}
+        slots = [slot for slot in Layout.of(names, levels, {}).slots if slot.kind != GAP]
+        values = array_of((slot.source for slot in slots), "double")
+        packed = matrix.selectExpr(APPLICANT, TARGET, f"{values} AS values")
         rows = materialize(with_shuffled_folds(packed, APPLICANT, TARGET, folding))
-        fold_sizes, inputs = _describe(rows, names)
+        inputs = _describe(rows, slots)
+        fold_sizes = {fold: total.n_rows for fold, total in inputs[0].totals.items()}
         if len(fold_sizes) < folding.n_folds:
             raise ValueError(f"there are too few labelled rows for {folding.n_folds} folds")
-
-        partitions = math.ceil(sum(fold_sizes.values()) * len(names) / _FEWEST_CELLS_PER_PARTITION)
-        # Each running fit caches its own copy of the data, so many run only to fill idle cores.
-        cores = matrix.sparkSession.sparkContext.defaultParallelism
-        fits_at_once = min(_MOST_FITS_AT_ONCE, max(2, 4 * cores // partitions))
-        return cls(rows.coalesce(partitions), folding, fold_sizes, inputs, levels, fits_at_once)
+        return cls(rows, folding, fold_sizes, names, inputs, identity or uuid.uuid4().hex)
 
     @property
     def spark(self) -> SparkSession:
@@ -94,66 +103,92 @@ class FoldedMatrix:
         return range(1, self.folding.n_folds + 1)
 
     @property
-    def names(self) -> list[str]:
-        return [feature.name for feature in self.inputs]
+    def fits_at_once(self) -> int:
+        """Each running fit caches its own copy of the data, so many run only to fill idle cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(_MOST_FITS_AT_ONCE, max(2, 4 * cores // self._training_partitions))
 
     def signature(self) -> str:
-        """Text that changes with the applicants, their labels and folds, and the features' gaps."""
-        gaps = [(one.name, sum(count for count, _ in one.totals.values())) for one in self.inputs]
-        return f"{fingerprint(self.rows.drop('values'))}-{zlib.crc32(repr(gaps).encode()):08x}"
+        """Text that changes with the source files, the folds and the choice of features."""
+        return digest(self.identity, self.folding, self.names, self.keeps_infinities)
 
     def only(self, names: Collection[str]) -> "FoldedMatrix":
         """The same rows and folds with fewer features."""
-        return replace(self, inputs=[feature for feature in self.inputs if feature.name in names])
+        inputs = [one for one in self.inputs if one.slot.column in names]
+        return replace(self, names=[name for name in self.names if name in names], inputs=inputs)
 
     def without_infinities(self) -> "FoldedMatrix":
         """Drop the features that are infinite in a labelled row; other infinities become gaps."""
-        finite = [feature for feature in self.inputs if not feature.has_infinity]
-        return replace(self, inputs=finite, keeps_infinities=False)
+        infinite = {one.slot.column for one in self.inputs if one.has_infinity}
+        return replace(self.only(set(self.names) - infinite), keeps_infinities=False)
 
     @contextmanager
     def split(self, fold: int) -> Iterator[Split]:
         """A fold's two sides, cached for as long as the block lasts."""
-        labelled = self.vectors(fold).where(F.isnotnull(FOLD)).persist()
+        labelled = self.labelled_vectors(fold).persist()
         try:
             own = F.col(FOLD) == fold
             yield Split(fold, labelled.where(~own), labelled.where(own))
         finally:
             labelled.unpersist()
 
+    def labelled_vectors(self, fold: int | None) -> DataFrame:
+        """The labelled rows of :meth:`vectors`, in partitions of the size that a fit likes."""
+        return self.vectors(fold).where(F.isnotnull(FOLD)).coalesce(self._training_partitions)
+
     def vectors(self, fold: int | None) -> DataFrame:
         """All rows with ``features``, for a model that holds out ``fold`` or, for None, nothing."""
-        positions = array_literal([feature.position for feature in self.inputs], "int")
-        fills = array_literal([feature.mean_without(fold) for feature in self.inputs], "double")
-        value = filled("values[place]", "fill", keep_infinities=self.keeps_infinities)
-        values = F.expr(f"zip_with({positions}, {fills}, (place, fill) -> {value})")
-        return self.rows.select(APPLICANT, TARGET, FOLD, array_to_vector(values).alias(FEATURES))
+        return self.vectors_for(self.layout(fold))
 
-    def preparation(self, fold: int | None) -> Preparation:
-        """How to turn further matrix rows into the same :meth:`vectors`."""
-        fills = {feature.name: feature.mean_without(fold) for feature in self.inputs}
-        return Preparation(self.names, self.levels, fills, self.keeps_infinities)
+    def vectors_for(self, layout: Layout) -> DataFrame:
+        stored = {(one.slot.column, one.slot.level): one.position for one in self.inputs}
+        positions = array_literal([stored[s.column, s.level] for s in layout.slots], "int")
+        features = layout.dense(f"transform({positions}, place -> values[place])")
+        return self.rows.select(APPLICANT, TARGET, FOLD, features.alias(FEATURES))
+
+    def layout(self, fold: int | None) -> Layout:
+        """The slots that the rows outside ``fold`` call for.
+
+        A level that they lack gets none. Gaps are filled with their mean and marked. Columns
+        that are missing in the very same rows, such as those of one history, share one mark.
+        """
+        slots, marked = [], set()
+        for one in self.inputs:
+            totals = [total for number, total in sorted(one.totals.items()) if number != fold]
+            amount = sum(total.amount for total in totals)
+            if one.slot.kind == LEVEL:
+                slots += [one.slot] if amount else []
+                continue
+            n_finite = sum(total.n_finite for total in totals)
+            slots.append(one.slot._replace(fill=amount / n_finite if n_finite else 0.0))
+            pattern = tuple(total.gap_pattern for total in totals)
+            if any(total.n_known < total.n_rows for total in totals) and pattern not in marked:
+                marked.add(pattern)
+                slots.append(Slot(one.slot.column, GAP))
+        return Layout(slots, self.keeps_infinities)
+
+    @property
+    def _training_partitions(self) -> int:
+        n_cells = sum(self.fold_sizes.values()) * len(self.inputs)
+        return max(1, math.ceil(n_cells / _FEWEST_CELLS_PER_PARTITION))
 
 
-def _describe(rows: DataFrame, names: Sequence[str]) -> tuple[dict[int, int], list[_Input]]:
-    """The size of each fold, and each feature's totals. One row per feature and fold is fetched."""
-    finite = is_finite("value")
+def _describe(rows: DataFrame, slots: Sequence[Slot]) -> list[_Input]:
+    """Each stored value's totals. One row per value and fold is fetched."""
+    finite, who = is_finite("value"), f"xxhash64({APPLICANT}) AS who"
     figures = (
         rows.where(F.isnotnull(FOLD))
-        .selectExpr(FOLD, "posexplode(values) AS (position, value)")
+        .selectExpr(FOLD, who, "posexplode(values) AS (position, value)")
         .groupBy("position", FOLD)
         .agg(
             F.count("*"),
             F.count("value"),
             F.expr(f"count(value) FILTER (WHERE {finite})"),
             F.expr(f"sum(IF({finite}, value, 0))"),
+            F.expr("bit_xor(who) FILTER (WHERE value IS NULL)"),
         )
     )
-    fold_sizes, infinite, totals = {}, set(), [{} for _ in names]
-    for position, fold, n_rows, n_values, n_finite, amount in figures.collect():
-        fold_sizes[fold] = n_rows
-        totals[position][fold] = (n_finite, amount)
-        if n_finite < n_values:
-            infinite.add(position)
-    inputs = [_Input(name, at, at in infinite, totals[at]) for at, name in enumerate(names)]
-    return fold_sizes, inputs
+    inputs = [_Input(slot, position, {}) for position, slot in enumerate(slots)]
+    for position, fold, *totals in figures.collect():
+        inputs[position].totals[fold] = _Totals(*totals)
+    return inputs

@@ -26,6 +26,10 @@ CHANCE_AUC = 0.5
 _BINARY_LABEL = {"ml_attr": {"type": "binary"}}
 
 
+def auc_or_chance(auc: float | None) -> float:
+    return CHANCE_AUC if auc is None else auc
+
+
 def with_probability(
     model: ProbabilisticClassificationModel, vectors: DataFrame, name: str = "probability"
 ) -> DataFrame:
@@ -49,7 +53,7 @@ class Learner(ABC):
         """Learn from the training rows and return the exact AUC on the held-out ones."""
         scored = with_probability(self.fit(split.training), split.held_out)
         (result,) = roc_auc(scored, "probability", TARGET, [FOLD]).collect()
-        return CHANCE_AUC if result.auc is None else result.auc
+        return auc_or_chance(result.auc)
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,7 @@ class Logistic(Learner):
     l1: float
     l2: float
     spread: float | None = 1.0
-    round_cap: int = 100
+    max_iterations: int = 100
     tolerance: float = 1e-6
 
     def estimator(self) -> LogisticRegression:
@@ -105,6 +109,6 @@ class Logistic(Learner):
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
             standardization=self.spread is not None,
-            maxIter=self.round_cap,
+            maxIter=self.max_iterations,
             tol=self.tolerance,
         )

@@ -1,4 +1,4 @@
-"""What a learner needs of a matrix: numbers only, in a fixed order, without gaps."""
+"""A matrix as one finite number per column: categories by their index, and gaps filled."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -19,10 +19,7 @@ _BEYOND_ALL_VALUES = "1e300"
 
 
 def finite_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's mean over its finite values. Columns without any are left out.
-
-    As a fill value a mean seldom equals a real one, so a tree can still single the gaps out.
-    """
+    """Each column's mean over its finite values. Columns without any are left out."""
     cells = melt(rows, columns).where(is_finite(VALUE))
     return {columns[place]: mean for place, mean in cells.groupBy(POSITION).avg(VALUE).collect()}
 
@@ -47,7 +44,6 @@ class Preparation:
     names: list[str]
     levels: Levels
     fills: dict[str, float]
-    keeps_infinities: bool = False
 
     @classmethod
     def learn(cls, labelled: DataFrame, fill_rule: FillRule = finite_means) -> "Preparation":
@@ -57,16 +53,11 @@ class Preparation:
         fills = fill_rule(inputs, numeric_columns(inputs))
         return cls(sorted([*levels, *fills]), levels, fills)
 
-    def check(self, rows: DataFrame) -> None:
-        absent = sorted(set(self.names) - set(rows.columns))
-        if absent:
-            raise ValueError(f"the input lacks the feature columns {absent}")
-
     def values(self) -> Column:
         """One finite number per input."""
         numbers = as_numbers(self.names, self.levels)
         fills = array_literal([self.fills.get(name, 0.0) for name in self.names], "double")
-        value = filled("value", "fill", keep_infinities=self.keeps_infinities)
+        value = filled("value", "fill", keep_infinities=False)
         return F.expr(f"zip_with({numbers}, {fills}, (value, fill) -> {value})")
 
     def missing(self) -> Column:

@@ -1,9 +1 @@
-"""Jobs that train, tune and apply models.
-
-Called with nothing but a source folder, a job makes a quick first pass: every row and feature,
-but few rounds and trials. Passing None for ``round_cap`` or ``n_trials``, as the command line
-does, selects the full budget of the preset or search space.
-"""
-
-QUICK_ROUND_CAP = 10
-QUICK_TRIALS = 8
+"""Jobs that train, tune and apply models."""

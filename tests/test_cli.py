@@ -1,3 +1,5 @@
+import inspect
+
 import pandas as pd
 import pytest
 
@@ -14,15 +16,38 @@ def test_help_lists_every_job():
     assert all(name in text for name in JOBS)
 
 
-def test_training_gets_its_full_budget_unless_capped():
-    assert parse("tune_booster_family", "in", "out")["n_trials"] is None
+@pytest.mark.parametrize(
+    "job, budget",
+    [
+        ("kfold_boosting_slow_rate", {"round_cap": 10_000}),
+        ("kfold_boosting_fast_rate", {"round_cap": 10_000}),
+        ("kfold_boosting_column_sampled", {"round_cap": 10_000}),
+        ("score_applicants_all_presets", {"round_cap": 10_000}),
+        ("fold_importances", {"round_cap": 10_000}),
+        ("early_stopping_curve", {"round_cap": 10_000, "patience": 100}),
+        ("fold_learning_curves", {"slow_round_cap": 10_000, "round_cap": 10_000, "patience": 100}),
+        ("tune_rate_and_sampling", {"n_trials": 100, "round_cap": None}),
+        ("tune_booster_family", {"n_trials": 250, "round_cap": 100}),
+        ("tune_column_sampled_boosting", {"n_trials": 100, "round_cap": 1000}),
+        ("linear_search", {"n_trials": 100}),
+        ("tuned_model_submission", {"n_trials": 100, "round_cap": 10_000}),
+    ],
+)
+def test_python_and_the_command_line_default_to_the_full_budget(job, budget):
+    parameters = inspect.signature(JOBS[job]).parameters
+    assert {name: parameters[name].default for name in budget} == budget
+    assert parse(job, "in", "out").items() >= budget.items()
+
+
+def test_options_get_the_types_of_their_parameters():
+    assert parse("tune_rate_and_sampling", "in", "--round-cap", "7")["round_cap"] == 7
     options = parse("kfold_boosting_slow_rate", "in", "out", "--round-cap", "50", "--stratified")
     assert (options["round_cap"], options["stratified"], options["n_folds"]) == (50, True, 5)
 
 
 def test_a_required_option_is_asked_for(capsys):
     with pytest.raises(SystemExit):
-        parse("score_with_saved_model", "in")
+        parse("score_with_saved_scorer", "in")
     assert "--scorer-dir" in capsys.readouterr().err
 
 
@@ -35,3 +60,10 @@ def test_a_report_is_stored_under_the_jobs_name(spark, tiny_dir, tmp_path, capsy
 def test_a_delivering_job_gets_the_output_folder(spark, tiny_dir, tmp_path):
     cli.main(["pos_cash_features_full", tiny_dir, str(tmp_path)])
     assert "pop_cashstatus_nan_mean" in pd.read_parquet(tmp_path / "pos_cash_features")
+
+
+def test_every_job_takes_the_options_for_reading_csv(spark, tmp_path):
+    (tmp_path / "credit_card_balance.csv").write_bytes(b"SK_ID_CURR\n1\r\n \n1\n")
+    options = ["--no-multiline", "--schema", "credit_card_balance=sk_id_curr bigint"]
+    cli.main(["credit_card_features_compact", str(tmp_path), str(tmp_path), *options])
+    assert pd.read_parquet(tmp_path / "credit_card_features_compact").values.tolist() == [[1, 2]]

@@ -13,9 +13,12 @@ from loanloom.models.boosting import Boosting
 from loanloom.models.folded import FoldedMatrix
 from loanloom.models.journal import FitJournal
 from loanloom.models.kfold import FoldModels
+from loanloom.models.layout import GAP, NUMBER, Layout
 from loanloom.models.learners import Logistic, RandomForest, ShortBoosting, with_probability
 from loanloom.models.preparation import Preparation
 from loanloom.models.scorer import Scorer
+from loanloom.models.study import Study
+from loanloom.operators.encoding import sparse_vector
 from loanloom.operators.folds import Folding
 from loanloom.operators.quantiles import lower_medians
 from tests.support import assert_same_rows, pairwise_auc, table, values
@@ -63,6 +66,10 @@ def first_fold_auc(learner, data):
         return learner.held_out_auc(first)
 
 
+def place_of(layout, column, kind=NUMBER):
+    return [(slot.column, slot.kind) for slot in layout.slots].index((column, kind))
+
+
 def auc_of(model, vectors):
     scored = with_probability(model, vectors).select("target", "probability")
     return pairwise_auc(*zip(*scored.collect()))
@@ -93,13 +100,47 @@ def test_gaps_are_filled_from_the_training_folds_alone(planted, data, split):
     training = planted.join(split.training.select("sk_id_curr"), "sk_id_curr")
     (mean,) = training.select(F.avg("signal")).first()
     gaps = values(split.held_out.where("sk_id_curr % 11 = 0"), "features")
-    assert gaps and all(gap[data.names.index("signal")] == pytest.approx(mean) for gap in gaps)
+    value, mark = (place_of(data.layout(1), "signal", kind) for kind in (NUMBER, GAP))
+    assert gaps and all((gap[value], gap[mark]) == (pytest.approx(mean), 1) for gap in gaps)
+
+
+def test_a_signal_that_lies_only_in_the_gaps_is_learned_and_credited(spark):
+    rows = spark.range(600).selectExpr(
+        "id AS sk_id_curr",
+        "int(id % 3 = 0) AS target",
+        "IF(id % 3 = 0, NULL, 5D) AS card",
+        "IF(id % 3 = 0, NULL, 9D) AS card_limit",
+        "double(hash(id)) AS noise",
+    )
+    data = FoldedMatrix.store(rows, Folding(n_folds=2))
+    assert [slot.column for slot in data.layout(1).slots if slot.kind == GAP] == ["card"]
+    models = FoldModels.train(data, replace(SMALL_TREES, round_cap=1))
+    assert [fit.auc for fit in models.fits.values()] == [1, 1]
+    assert set(values(models.importances().where("importance > 0"), "feature")) == {"card"}
+
+
+def test_a_level_in_the_middle_of_any_order_is_found_by_one_split(spark):
+    kinds = ["a"] * 300 + ["b"] * 200 + ["c"] * 100
+    rows = [(number, int(kind == "b"), kind) for number, kind in enumerate(kinds)]
+    matrix = table(spark, "sk_id_curr bigint, target int, kind string", [*rows, (600, 0, "once")])
+    data = FoldedMatrix.store(matrix, Folding(n_folds=2))
+    assert first_fold_auc(ShortBoosting(max_depth=1, n_trees=1), data) == 1
+    assert sorted(len(data.layout(fold).slots) for fold in data.folds) == [3, 4]
+
+
+@pytest.mark.parametrize("learner", [ShortBoosting(max_depth=2, n_trees=1), Logistic(0.01, 0)])
+def test_sparse_vectors_equal_the_dense_and_learners_accept_them(planted, learner):
+    layout = Layout.learn(planted.dropna(subset="target"), fill_with_means=False)
+    sparse = sparse_vector(len(layout.slots), *layout.sparse())
+    rows = planted.select("target", sparse.alias("features"), layout.dense().alias("dense"))
+    assert all(row.features == row.dense for row in rows.collect())
+    assert auc_of(learner.fit(rows.dropna()), rows) > 0.8
 
 
 def test_infinities_are_kept_as_extremes_or_dropped_and_filled(data):
     def late_value(view):
         (vector,) = values(view.vectors(1).where("sk_id_curr = 640"), "features")
-        return vector[view.names.index("late")]
+        return vector[place_of(view.layout(1), "late")]
 
     finite = data.without_infinities()
     assert set(data.names) - set(finite.names) == {"ratio"}
@@ -127,21 +168,37 @@ def test_patience_counts_from_the_earliest_best_round(aucs, patience, expected):
 def test_the_curve_is_that_of_models_fitted_for_fewer_rounds(spark, split):
     training, held_out = split.training, split.held_out
     whole = SMALL_TREES.fit(training)
-    curve = boosting.auc_by_round(whole, held_out)
+    (curve,) = boosting.auc_blocks(whole, held_out)
     shorter = replace(SMALL_TREES, round_cap=2).fit(training)
     assert curve[3] == pytest.approx(auc_of(whole, held_out))
     assert curve[1] == pytest.approx(auc_of(shorter, held_out))
     assert_same_rows(
-        with_probability(boosting.first_rounds(spark, whole, 2), held_out).drop("features"),
+        with_probability(boosting.some_rounds(spark, whole, 0, 2), held_out).drop("features"),
         with_probability(shorter, held_out).drop("features"),
     )
 
 
-def test_boosting_stops_by_patience_long_before_its_cap(split):
-    learner = Boosting(max_depth=1, rate=0.3, round_cap=10_000, patience=2)
-    fit = learner.fit_until_stop(split)
+def test_boosting_stops_by_patience_and_judges_each_round_once_in_blocks(split, monkeypatch):
+    fitted, judged, planned = [], [], []
+    blocks, leaf_steps = boosting.auc_blocks, boosting._leaf_steps
+
+    def watched_blocks(model, vectors, skipped_rounds):
+        fitted.append(model)
+        for block in blocks(model, vectors, skipped_rounds):
+            judged.extend(block)
+            yield block
+
+    with monkeypatch.context() as patched:
+        patched.setattr(boosting, "_ROUNDS_PER_BLOCK", 2)
+        patched.setattr(boosting, "_USUAL_TOTAL_STEP", 0)
+        patched.setattr(boosting, "auc_blocks", watched_blocks)
+        patched.setattr(boosting, "_leaf_steps", lambda m: planned.append(m) or leaf_steps(m))
+        fit = Boosting(max_depth=1, rate=0.3, round_cap=10_000, patience=2).fit_until_stop(split)
+    (whole_curve,) = blocks(fitted[-1], split.held_out)
+    assert len(fitted) > 1 and max(model.getNumTrees for model in planned) == 2
+    assert judged == pytest.approx(whole_curve[: len(judged)]) and len(judged) < len(fit.aucs) + 2
     assert len(fit.aucs) == fit.best_round + 2
-    assert fit.uncut.getNumTrees < 2 * len(fit.aucs)
+    assert fitted[-1].getNumTrees < 2 * len(fit.aucs)
     assert fit.model.getNumTrees == fit.best_round
     assert fit.auc == max(fit.aucs) == pytest.approx(auc_of(fit.model, split.held_out))
 
@@ -151,7 +208,7 @@ def test_labelled_rows_get_one_held_out_score_and_the_others_the_mean(planted, d
     assert list(scores.index) == list(range(650))
     by_model = np.array(
         [
-            values(Scorer(data.preparation(fold), fit.model).score(planted), "probability")
+            values(Scorer(data.layout(fold), fit.model).score(planted), "probability")
             for fold, fit in models.fits.items()
         ]
     )
@@ -161,6 +218,29 @@ def test_labelled_rows_get_one_held_out_score_and_the_others_the_mean(planted, d
     assert scores.fold[600:].isna().all()
 
 
+def test_many_unlabelled_rows_are_scored_by_several_tasks(spark, like_a_cluster):
+    rows = spark.range(20_000).selectExpr(
+        "id AS sk_id_curr", "IF(id < 200, int(id % 2), NULL) AS target", "double(id % 2) AS x"
+    )
+    data = FoldedMatrix.store(rows, Folding(n_folds=2))
+    votes = FoldModels.train(data, replace(SMALL_TREES, round_cap=1)).votes(1)
+    assert data.labelled_vectors(1).rdd.getNumPartitions() == 1
+    assert votes.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_search_prunes_a_weak_trial_and_prepares_each_fold_once(data, tmp_path, monkeypatch):
+    prepared, prepare = [], FoldedMatrix.labelled_vectors
+    monkeypatch.setattr(
+        FoldedMatrix, "labelled_vectors", lambda *args: prepared.append(args[1]) or prepare(*args)
+    )
+    sound = [Logistic(l1=0.0, l2=0.1 * number) for number in range(1, 6)]
+    journal = FitJournal(data.without_infinities(), tmp_path)
+    study = Study.run(journal, [*sound, Logistic(l1=1.0, l2=0.0)])
+    assert [outcome.state for outcome in study.outcomes] == ["complete"] * 5 + ["pruned"]
+    assert len(list(tmp_path.glob("[!.]*"))) == 5 * 3 + 1
+    assert study.winner()["mean_auc"] > 0.8 and prepared == [1, 2, 3]
+
+
 def test_the_report_has_each_folds_auc_and_the_pooled_one(models):
     scores = models.scores()
     labelled = scores.dropna().toPandas()
@@ -223,8 +303,11 @@ def test_a_resumed_grid_fits_only_what_is_missing_and_ties_go_to_the_simplest(
     grid = grid_search.grid_of(RandomForest)[::-1]
     first_run = FitJournal(data, tmp_path)
     first_run.results(first_run.fits_of(grid)[:10])
-    second_run = FitJournal(FoldedMatrix.store(planted, data.folding), tmp_path)
+    second_run = FitJournal(FoldedMatrix.store(planted, data.folding, data.identity), tmp_path)
     results = grid_search.grid_results(second_run, grid).toPandas()
     assert len(fitted) == len(set(fitted)) == 27
     assert results.fitted_in_run.value_counts().to_dict() == {1: 10, 2: 17}
     assert results[results.is_best][["max_depth", "max_bins"]].values.tolist() == [[5, 16]] * 3
+
+    other_files = FitJournal(replace(data, identity="other files"), tmp_path)
+    assert {fit.fitted_in_run for fit in other_files.results(other_files.fits_of(grid))} == {3}

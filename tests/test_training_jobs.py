@@ -6,12 +6,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanloom.models.kfold import FoldModels
+from loanloom.models.boosting import Boosting
 from loanloom.models.scorer import Scorer
 from loanloom.plans.matrices import build
-from loanloom.plans.training import baseline, boosting, compact_models, tuning
-from loanloom.sources.schemas import NO_SUCH_DAY
-from tests.support import assert_same_rows, pairwise_auc, read_pandas, run_definition
+from loanloom.plans.training import baseline, boosting, compact_models, scoring, tuning
+from loanloom.sources.schemas import NO_SUCH_DAY, OUTSIDE_SCORES
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    copy_tables,
+    pairwise_auc,
+    read_pandas,
+    read_records,
+    replace_table,
+    run_definition,
+    stop_before_publishing,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -40,16 +50,20 @@ def read_csv_folder(folder):
 
 
 def test_the_main_run(spark, small_dir, outside_auc, tmp_path):
-    result = boosting.score_applicants_all_presets(spark, small_dir, tmp_path)
+    result = boosting.score_applicants_all_presets(spark, small_dir, tmp_path, round_cap=10)
     scores = result.toPandas().set_index("sk_id_curr").sort_index()
     pd.testing.assert_series_equal(scores.target, applicants(small_dir, "full").target)
     labelled, unlabelled = scores[scores.target.notna()], scores[scores.target.isna()]
     assert np.ptp(labelled.fold.value_counts(dropna=False)) <= 1
     assert unlabelled.fold.isna().all()
-    assert len(pd.read_parquet(tmp_path / "stage_shapes")) == 7
+    assert len(pd.read_parquet(tmp_path / "stage_shapes/run-1/shapes")) == 7
+    later = scoring.score_with_saved_model(spark, small_dir, model_dir=tmp_path).toPandas()
+    later = later.pivot(index="sk_id_curr", columns="preset")
+    assert (later.n_models == 5).all(axis=None)
 
     for preset in ("slow_rate", "column_sampled", "fast_rate"):
-        column, folder = f"p_{preset}", tmp_path / preset
+        column, folder = f"p_{preset}", tmp_path / preset / "run-1"
+        np.testing.assert_allclose(later.probability[preset], unlabelled[column])
         pooled = pairwise_auc(labelled.target, labelled[column])
         assert scores[column].between(0, 1).all()
         assert pooled > outside_auc - 0.1
@@ -75,18 +89,49 @@ def test_a_preset_takes_its_options(spark, matrix_dir, tmp_path, job):
     scores = job(spark, matrix_dir, tmp_path, **options).toPandas()
     bad_loans = scores.groupby("fold").target.sum()
     assert len(bad_loans) == 3 and np.ptp(bad_loans) <= 1
-    (folder,) = tmp_path.iterdir()
+    (folder,) = tmp_path.glob("*/run-*")
     assert set(pd.read_parquet(folder / "auc_report").round_cap) == {2}
     assert not (folder / "submission.csv").exists()
 
 
-def test_a_delivered_preset_is_reused_but_never_replaced(spark, matrix_dir, tmp_path, monkeypatch):
-    job = boosting.kfold_boosting_column_sampled
-    first = job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=2)
-    monkeypatch.delattr(FoldModels, "train")
-    assert_same_rows(job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=2), first)
-    with pytest.raises(FileExistsError):
-        job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=3)
+def test_a_stopped_delivery_resumes_from_its_models_and_a_finished_one_is_reused(
+    spark, matrix_dir, tmp_path, monkeypatch
+):
+    def run():
+        job = boosting.kfold_boosting_fast_rate
+        return job(spark, matrix_dir, tmp_path, round_cap=1, n_folds=2)
+
+    with stop_before_publishing("settings.json"), pytest.raises(Stopped):
+        run()
+    monkeypatch.delattr(Boosting, "fit_until_stop")
+    for _ in range(2):
+        assert_same_rows(run(), spark.read.parquet(f"{tmp_path}/fast_rate/run-1/scores"))
+    assert [path.parent.name for path in tmp_path.glob("*/*/settings.json")] == ["run-2"]
+
+
+def test_the_main_run_follows_changed_sources(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "PRESETS", boosting.PRESETS[:1])
+    tables, output = copy_tables(small_dir, tmp_path / "tables"), tmp_path / "output"
+
+    def run():
+        job = boosting.score_applicants_all_presets
+        scores = job(spark, tables, output, round_cap=1, n_folds=2).toPandas()
+        return scores.set_index("sk_id_curr").sort_index().p_slow_rate
+
+    new_applicants = read_records(tables, "application_test")
+    replace_table(tables, "application_test", new_applicants[:10])
+    run()
+    replace_table(tables, "application_test", new_applicants)
+    grown = run()
+    assert list(grown.index) == list(applicants(small_dir, "full").index)
+    shapes = pd.read_parquet(output / "stage_shapes/run-2/shapes")
+    assert set(shapes[shapes.built_in_run == 2].stage) == {"application", "matrix"}
+
+    labelled = read_records(tables, "application_train")
+    for row in labelled:
+        row.update({name: row[name] and 0.0 for name in OUTSIDE_SCORES})
+    replace_table(tables, "application_train", labelled)
+    assert (run() != grown).mean() > 0.5
 
 
 def test_importances_cover_every_feature_and_fold(spark, matrix_dir):
@@ -99,17 +144,22 @@ def test_importances_cover_every_feature_and_fold(spark, matrix_dir):
     assert leading.feature.iloc[0].startswith("ext_score")
 
 
-def test_the_curve_ends_when_patience_does_and_its_model_is_saved(spark, matrix_dir, tmp_path):
-    curve = boosting.early_stopping_curve(spark, matrix_dir, tmp_path, round_cap=None, patience=1)
+def test_the_curve_ends_when_patience_does_and_its_model_is_saved(
+    spark, small_dir, matrix_dir, tmp_path
+):
+    curve = boosting.early_stopping_curve(spark, matrix_dir, tmp_path, patience=1)
     rounds = curve.toPandas().set_index("round_no")
     best = rounds.valid_auc.idxmax()
     assert list(rounds.index) == list(range(1, best + 2))
     assert list(rounds.index[rounds.is_best]) == [best]
     assert set(rounds.round_cap) == {10_000}
     assert (rounds.train_auc > 0.7).all()
-    scorer = Scorer.load(spark, tmp_path / "best_round_model")
+    scorer = Scorer.load(spark, folder := tmp_path / "best_round_model")
     assert scorer.model.getNumTrees == best
-    assert 0 < scorer.score(build.full_matrix(spark, matrix_dir)).first().probability < 1
+    later = scoring.score_with_saved_scorer(spark, small_dir, scorer_dir=folder).drop("prediction")
+    unlabelled = build.full_matrix(spark, matrix_dir).where("target IS NULL")
+    assert_same_rows(later, scorer.score(unlabelled).select(later.columns))
+    assert 0 < later.first().probability < 1
 
 
 @pytest.mark.parametrize(
@@ -121,13 +171,14 @@ def test_a_grid_search_exports_the_winners_scores(spark, small_dir, outside_auc,
     assert list(scores.sk_id_curr) == list(rows.index[rows.target.isna()])
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
-    means = pd.read_parquet(tmp_path / "grid_results").groupby(["max_depth", "max_bins"]).auc.mean()
+    fits = pd.read_parquet(tmp_path / "run-1/grid_results")
+    means = fits.groupby(["max_depth", "max_bins"]).auc.mean()
     (winner,) = scores[["max_depth", "max_bins", "cv_auc"]].drop_duplicates().values
     assert len(means) == 9
     assert list(winner) == pytest.approx([*means.idxmax(), means.max()])
     assert means.max() > outside_auc - 0.1
 
-    exported = read_csv_folder(tmp_path / "scored.csv").sort_values("SK_ID_CURR")
+    exported = read_csv_folder(tmp_path / "run-1/scored.csv").sort_values("SK_ID_CURR")
     assert exported.shape[1] == 107 + 4
     assert [json.loads(pair)[1] for pair in exported.PROBABILITY] == list(scores.probability)
 
@@ -160,7 +211,7 @@ def test_a_saved_model_scores_later_as_it_did_at_first(spark, small_dir, outside
     assert len(scores) == len(applicants(small_dir, "compact"))
     assert (scores.probability == scores.probability_before_save).all()
     assert pairwise_auc(scores.target, scores.probability) > outside_auc
-    later = compact_models.score_with_saved_model(spark, small_dir, scorer_dir=tmp_path / "scorer")
+    later = scoring.score_with_saved_scorer(spark, small_dir, scorer_dir=tmp_path / "scorer")
     both = later.toPandas().merge(scores, on="sk_id_curr")
     assert len(both) == scores.target.isna().sum()
     np.testing.assert_allclose(both.probability_x, both.probability_y)
@@ -183,20 +234,45 @@ def test_a_search_fits_only_the_folds_that_it_reports(spark, matrix_dir, tmp_pat
     assert len(list(tmp_path.glob("*/fits/[!.]*"))) == len(rows)
     best = trials[trials.state == "complete"].auc.idxmax()
     assert set(rows[rows.is_best].trial) == {best}
-    (winner,) = tmp_path.glob("*/winners/[!.]*")
+    (winner,) = tmp_path.glob("*/run-1/winner.json")
     assert json.loads(winner.read_text())["trial"] == best
 
 
 def test_a_searchs_winner_goes_on_to_a_full_run(spark, matrix_dir, tmp_path):
     search = tuning.tune_column_sampled_boosting
     trial = search(spark, matrix_dir, tmp_path, n_trials=1, round_cap=1)
-    winner = tmp_path / "column_sampling/winners/run-1.json"
+    winner = tmp_path / "column_sampling/run-1/winner.json"
     options = {"winner_file": winner, "round_cap": 2, "n_folds": 2}
     assert not boosting.kfold_boosting_tuned(spark, matrix_dir, tmp_path, **options).isEmpty()
-    used = json.loads((tmp_path / "tuned/settings.json").read_text())
+    used = json.loads((tmp_path / "tuned/run-1/settings.json").read_text())
     assert (used["column_share"], used["round_cap"]) == (trial.first().column_share, 2)
 
 
+def test_a_search_and_its_winner_in_one_run(spark, matrix_dir, outside_auc, tmp_path):
+    budget = {"n_trials": 2, "search_round_cap": 4, "round_cap": 5}
+    scores = tuning.tuned_model_submission(spark, matrix_dir, tmp_path, **budget).toPandas()
+    best = pd.read_parquet(tmp_path / "rate_and_sampling/run-1/trials").query("is_best")
+    (shown,) = scores[["best_trial", "rate", "search_auc", "round_cap"]].drop_duplicates().values
+    assert list(shown) == pytest.approx([best.trial.max(), best.rate.max(), best.auc.mean(), 5])
+    assert best.auc.mean() > outside_auc - 0.15
+    assert pairwise_auc(scores.target, scores.probability) > outside_auc - 0.15
+    assert len(list(tmp_path.glob("tuned/models/*/fold-*/scorer.json"))) == 5
+    submission = read_csv_folder(tmp_path / "tuned/run-1/submission.csv")
+    assert len(submission) == scores.target.isna().sum()
+
+
+def test_every_fold_of_every_preset_has_a_curve_up_to_its_stop(spark, matrix_dir):
+    budget = {"slow_round_cap": 4, "round_cap": 3, "patience": 1}
+    curves = boosting.fold_learning_curves(spark, matrix_dir, **budget).toPandas()
+    by_model = curves.sort_values("round_no").groupby(["preset", "fold"])
+    assert by_model.ngroups == 15 and (curves.n_train + curves.n_valid).nunique() == 1
+    assert (curves.train_auc > 0.5).all()
+    for _, curve in by_model:
+        best = curve.valid_auc.argmax() + 1
+        assert list(curve.round_no) == list(range(1, min(best + 1, curve.round_cap.max()) + 1))
+        assert list(curve.round_no[curve.is_best]) == [best]
+
+
 def test_a_linear_search_can_be_extended(spark, matrix_dir, outside_auc, tmp_path):
     first = tuning.linear_search(spark, matrix_dir, tmp_path, n_trials=1).toPandas()
     both = tuning.linear_search(spark, matrix_dir, tmp_path, n_trials=2).toPandas()
