@@ -119,16 +119,27 @@ def _windows(texts: DataFrame, choose: Callable[[Reading], Iterator[tuple]]) ->
     return map_batches(texts, emit, _WINDOW)
 
 
+def _is_telling(reading: Reading, starts: np.ndarray, width: int) -> np.ndarray:
+    """Whether windows have no slots, or else distinct words for a third of their width.
+
+    Any other, such as "page <number> page <number>", would match every list of its kind.
+    """
+    places = starts[:, None] + np.arange(width)
+    is_word = reading.slots[places] == 0
+    words = np.sort(reading.symbols[places] * is_word, axis=1)
+    return is_word.all(axis=1) | (3 * (np.diff(words) != 0).sum(axis=1) >= width)
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows that identify an item. One that is mostly slots would match any list."""
+    """The windows that identify an item."""
 
     def choose(reading: Reading) -> Iterator[tuple]:
-        lengths, n_slots = np.diff(reading.offsets), arrays.offsets_of(reading.slots != 0)
+        lengths = np.diff(reading.offsets)
         widths = np.where(lengths >= overlap.least_tokens, np.minimum(lengths, overlap.window), 0)
         for width in set(widths.tolist()) - {0}:
             fitting = widths == width
             starts = arrays.ranges(reading.offsets[:-1][fitting], lengths[fitting] - width + 1)
-            starts = starts[3 * (n_slots[starts + width] - n_slots[starts]) <= 2 * width]
+            starts = starts[_is_telling(reading, starts, width)]
             yield width, starts, arrays.hash_windows(reading.symbols, starts, width)
 
     items = keyed_texts(benchmark.select(F.col(ITEM_ID).alias(DOC_ID), TEXT))
