@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.documents import TEXT, text_or_empty
 from loanloom.llm.kernels import arrays
-from loanloom.llm.tasks import chunk_bounds, chunks, map_batches, ship_package
+from loanloom.llm.tasks import chunk_bounds, chunks, map_batches, prepare_workers
 
 LANG = "lang"
 UNDETERMINED = "und"
@@ -144,7 +144,7 @@ def fit_language_model(
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, has_letter boolean")

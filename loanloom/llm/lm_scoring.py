@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.documents import DOC_ID, TEXT, keyed_texts, text_or_empty
 from loanloom.llm.kernels import arrays, context_tree
 from loanloom.llm.kernels.arrays import Ragged, Words
-from loanloom.llm.tasks import chunks, map_texts, ship_package
+from loanloom.llm.tasks import chunks, gathered, in_slices, map_batches, prepare_workers
 from loanloom.storage.tables import materialize
 
 _ROOT_DEPTH = 2
@@ -59,11 +59,15 @@ def fit_corpus_model(train: DataFrame, depth: int = 4) -> CorpusModel:
     texts = train.select(text_or_empty().alias(TEXT))
 
     def total(name: str, kind: str, count: Callable) -> DataFrame:
-        counted = map_texts(texts, count, f"{name} {kind}, n long", _COUNTED_BYTES)
+        def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered(batches, _COUNTED_BYTES, lambda rows: rows.nbytes):
+                yield from in_slices(pa.record_batch(count([batch])))
+
+        counted = map_batches(texts, count_in_task, f"{name} {kind}, n long")
         return materialize(counted.groupBy(name).agg(F.sum("n").alias("n")))
 
-    gram_counts = total("gram", "long", lambda batch: _count_grams([batch], depth))
-    word_counts = total("word", "binary", lambda batch: _count_words([batch]))
+    gram_counts = total("gram", "long", lambda batches: _count_grams(batches, depth))
+    word_counts = total("word", "binary", _count_words)
     n_distinct, n_words = word_counts.agg(F.count("*"), F.sum("n")).first()
     n_texts = texts.count()
     return CorpusModel(
@@ -87,7 +91,7 @@ def score_documents(docs: DataFrame, model: CorpusModel, *, block_bytes: int = 2
     :mod:`loanloom.llm.documents`. The result is the same for any ``block_bytes``.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
-    ship_package(spark)
+    prepare_workers(spark)
     n_bytes = texts.agg(F.sum(F.octet_length(TEXT) + 64)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
     # A small corpus is still spread over the cores.

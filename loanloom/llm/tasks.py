@@ -23,6 +23,11 @@ CHUNK_BYTES = 2**19
 
 _PACKAGE = __name__.partition(".")[0]
 _LEAST_ROW_BYTES = 64
+
+# An executor buffers a batch outside its heap, and so does the Python worker, several times over.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -34,8 +39,14 @@ def _source_files(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, so that it need not be installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, so that it need not be installed on them.
+
+    Unless the session sets their size, Arrow batches are also limited to 4 MiB. That setting has
+    to stay, since the operators' results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     content = io.BytesIO()
@@ -84,13 +95,15 @@ def chunks(
             yield batch[rows]
 
 
-def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_rows``."""
+def gathered(
+    batches: Iterable[pa.RecordBatch], enough: int, size_of: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, each joined until its size, by default rows, is enough."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += len(batch)
-        if size >= n_rows:
+        size += size_of(batch)
+        if size >= enough:
             whole, held, size = pa.concat_batches(held), [], 0
             yield whole
     if size:
@@ -104,7 +117,7 @@ def in_slices(batch: pa.RecordBatch, n_rows: int = 2**16) -> Iterator[pa.RecordB
 
 def map_batches(rows: DataFrame, transform: Callable, columns: str) -> DataFrame:
     """``mapInArrow`` with a function that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.kernels.glob_automaton import GlobAutomaton
-from loanloom.llm.tasks import ship_package
+from loanloom.llm.tasks import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,7 +78,7 @@ def judge_urls(
     names = ("rule", "verdict", "fallback_rule")
     outcomes = pa.array(outcomes, pa.struct(dict.fromkeys(names, pa.string())))
     automaton = GlobAutomaton([rule.pattern for rule in main + fallback])
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast((automaton, outcomes))
 
     @F.arrow_udf("rule string, verdict string, fallback_rule string")
