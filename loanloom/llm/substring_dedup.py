@@ -117,7 +117,10 @@ def _scattered(batch: pa.RecordBatch, settled: np.ndarray) -> np.ndarray:
 def _map_and_combine(
     rows: DataFrame, emit: Callable, combine: Callable[[pa.RecordBatch], Mapping], columns: str
 ) -> DataFrame:
-    """Emit occurrences from each chunk, and let ``combine`` change those of many chunks."""
+    """Emit occurrences from each chunk, and let ``combine`` change those of many chunks.
+
+    The documents are put in order first, so that a task that is run again gives the same keys.
+    """
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,7 @@ def _map_and_combine(
             values = {**dict(zip(schema.names, batch.columns)), **combine(batch)}
             yield from in_slices(record_batch(values, schema))
 
-    return map_batches(rows, run, columns)
+    return map_batches(rows.sortWithinPartitions(DOC_ID), run, columns)
 
 
 def _places(chunk: pa.RecordBatch, words: Words, positions: np.ndarray) -> dict:
