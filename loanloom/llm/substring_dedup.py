@@ -180,7 +180,8 @@ def _leads(texts: DataFrame, anchors: DataFrame, geometry: _Geometry) -> DataFra
     """Per document: the ``excerpts`` around its anchors' sources, and its ``crowded`` anchors.
 
     Sources are cut into pages once, however many documents ask for them. An anchor asks for a
-    few pages, so a document's lists are bounded by its own length.
+    few pages, so a document's lists are bounded by its own length. One that recurs within a
+    document asks only once; it is crowded, and its other places are settled by fingerprints.
     """
 
     def cut_pages(chunk: pa.RecordBatch) -> dict:
@@ -192,12 +193,14 @@ def _leads(texts: DataFrame, anchors: DataFrame, geometry: _Geometry) -> DataFra
         source = chunk[DOC_ID].take(row)
         return {"source": source, "page": page, "words": pc.binary_join(content, b" ")}
 
-    first_page = f"greatest(start - shift - {geometry.period - 1}, 0) div {_PAGE_WORDS}"
-    last_page = f"(start - shift + {geometry.window - 1}) div {_PAGE_WORDS}"
-    requests = anchors.where(f"source < {DOC_ID}").selectExpr(
-        DOC_ID, "source", "shift", f"explode(sequence({first_page}, {last_page})) AS page"
-    )
-    wanted = requests.groupBy("source").agg(F.collect_set("page")).toDF(DOC_ID, "pages")
+    first_page = f"greatest(at - {geometry.period - 1}, 0) div {_PAGE_WORDS}"
+    last_page = f"(at + {geometry.window - 1}) div {_PAGE_WORDS}"
+    each_page = f"explode(sequence({first_page}, {last_page})) AS page"
+    sourced = anchors.where(f"source < {DOC_ID}").withColumn("at", F.expr("start - shift"))
+    once_each = sourced.groupBy(DOC_ID, "source", "at").agg(F.min("shift").alias("shift"))
+    requests = once_each.selectExpr(DOC_ID, "source", "shift", each_page)
+    wanted = sourced.selectExpr(f"source AS {DOC_ID}", each_page).groupBy(DOC_ID)
+    wanted = wanted.agg(F.collect_set("page").alias("pages"))
     sources = join_listed(texts, materialize(wanted))
     pages = map_texts(sources, cut_pages, "source long, page long, words binary")
     excerpts = (

@@ -67,6 +67,12 @@ def test_later_documents_can_share_more_than_they_share_with_the_first(spark):
     assert [found[doc_id][1] for doc_id in range(3)] == [0, 0, 50]
 
 
+def test_a_very_long_text_of_one_word(spark):
+    texts = ["echo " * 50, "echo " * 300_000 + "silence"]
+    expected = {0: (50, 0, texts[0].strip()), 1: (300_001, 300_000, "silence")}
+    assert cleaned(documents(spark, texts)) == expected
+
+
 def test_odd_rows(spark):
     odd = corpus.odd_documents(spark)
     assert cleaned(odd) == by_all_windows(corpus.ODD_TEXTS, 50)
