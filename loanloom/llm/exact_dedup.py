@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.documents import DOC_ID, TEXT, one_per_id, sieve, text_or_empty, without_listed
+from loanloom.settings import unless_configured
 from loanloom.sources.folder import watch
 from loanloom.storage.scratch import brief_scratch_folder, output_folder
 from loanloom.storage.tables import materialize, report_table, write_table
@@ -24,6 +25,9 @@ _SOURCE = f"{DOC_ID} long, {TEXT} string"
 _DECISION = f"{DOC_ID} long, digest binary, owner_id long, variant string"
 _LOCATOR = ["file", "row"]
 
+# By default the store of every partition reserves megabytes of disk, however little it holds.
+_RESERVE_DISK_SETTING = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+
 # Every stretch of white space but a lone space, which is the usual one and needs no change.
 _ODD_WHITE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -71,7 +75,8 @@ class ExactDeduplicator:
         receipt = F.explode(F.array(F.lit(None), F.col("occurrence")[DOC_ID]))
         state = keyed.withColumn("receipt", receipt).groupBy("digest", "receipt")
         updates = state.agg(F.min("occurrence").alias("first"))
-        run_stream(updates, self._folder, self._decide, follow, "update")
+        with unless_configured(self._spark, _RESERVE_DISK_SETTING, "false"):
+            run_stream(updates, self._folder, self._decide, follow, "update")
 
     def decisions(self) -> DataFrame:
         """Per document so far: ``doc_id``, ``digest`` and the digest's lasting ``owner_id``.
@@ -109,7 +114,8 @@ class ExactDeduplicator:
     def _decide(self, updates: DataFrame, label: str) -> None:
         with brief_scratch_folder(self._spark) as folder:
             # Reading a batch commits its state, so it is read exactly once, even on a replay.
-            updates.select("digest", "receipt", "first.*").drop("time").write.parquet(f"{folder}/new")
+            flat = updates.select("digest", "receipt", "first.*").drop("time")
+            flat.write.parquet(f"{folder}/new")
             if self._decisions.has(label):
                 return
             # The stream's own session plans without adaptive execution, which splits hot keys.
