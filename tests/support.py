@@ -65,8 +65,9 @@ def read_pandas(folder: str, name: str) -> pd.DataFrame:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.register(name, pq.read_table(Path(folder, f"{name}.parquet")))
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(sql))
 
 
