@@ -1,14 +1,16 @@
 """Near-duplicate detection: SuperMinHash signatures, bands, verification and union-find.
 
-Documents that agree in a band of their signatures share a bucket. A bucket can hold a third of
-the corpus, so its pairs are never listed. They are settled in two steps, both on full sets:
+Of identical texts, one stands for all. Documents that agree in a band of their signatures share a
+bucket. A bucket can hold a third of the corpus, so its pairs are never listed. They are settled in
+two steps, both on full sets:
 
-1. Each document is compared with one bucket leader, the one it shares the most bands with. That
-   connects nearly all copies at a cost that is linear in their number.
+1. A bucket's most typical member leads it. Each document is compared with the one leader that it
+   shares the most bands with, which connects nearly all copies at a linear cost.
 2. A bucket that still spans several components is open. Prefix filtering finds the few members
    that could link to another component, and these are compared in tiles of bounded size.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -79,17 +81,18 @@ def find_near_duplicates(
     """
     texts = keyed_texts(docs)
     signed = materialize(_sign(texts, similarity))
-    members = signed.select(DOC_ID, F.explode("buckets").alias("bucket"))
-    candidates = materialize(members.join(_leaders(members, "bucket", DOC_ID), "bucket"))
+    copies = materialize(_links_among_identical(signed))
+    candidates = materialize(_in_shared_buckets(without_listed(signed, copies)))
     components = connected_components(_links_to_leaders(texts, candidates, similarity))
+    links = components.union(copies)
 
     placed = with_components(candidates, components)
-    in_open_buckets = placed.join(_leaders(placed, "bucket", COMPONENT), "bucket", "left_semi")
+    in_open_buckets = placed.join(_shared_keys(placed, "bucket", COMPONENT), "bucket", "left_semi")
     undecided = materialize(in_open_buckets.select(DOC_ID, COMPONENT).distinct())
     if not undecided.isEmpty():
         undecided = materialize(join_listed(texts, undecided))
-        further = _links_across_components(undecided, similarity, block_bytes)
-        components = connected_components(components.union(further))
+        links = links.union(_links_across_components(undecided, similarity, block_bytes))
+    components = connected_components(links)
     result = with_components(signed.select(DOC_ID, "n_shingles"), components)
     return result.withColumn("kept", F.col(DOC_ID) == F.col(COMPONENT))
 
@@ -107,24 +110,49 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         filled = sets.lengths > 0
         keys = band_keys(signatures(sets, similarity.n_bands * _BAND_ROWS)[filled], _BAND_ROWS)
         buckets = list_array(offsets_of(filled * similarity.n_bands), keys.ravel().view(np.int64))
-        return {DOC_ID: chunk[DOC_ID], "n_shingles": sets.lengths, "buckets": buckets}
+        return {
+            DOC_ID: chunk[DOC_ID],
+            "n_shingles": sets.lengths,
+            "digest": [hashlib.sha256(text.as_buffer()).digest() for text in chunk[TEXT]],
+            "buckets": buckets,
+        }
 
-    return map_texts(texts, sign, f"{DOC_ID} long, n_shingles long, buckets array<long>")
+    columns = f"{DOC_ID} long, n_shingles long, digest binary, buckets array<long>"
+    return map_texts(texts, sign, columns)
 
 
-def _leaders(rows: DataFrame, key: str, varying: str) -> DataFrame:
-    """The smallest id and row count of each key whose rows differ in ``varying``.
+def _shared_keys(rows: DataFrame, key: str, varying: str, *further: Column) -> DataFrame:
+    """The smallest id, row count and ``further`` figures of keys whose rows differ in ``varying``.
 
     The table is stored, which lets Spark split a hot key when it is joined back to the rows.
     """
     keys = rows.groupBy(key).agg(
-        F.min(DOC_ID).alias("leader"),
+        F.min(DOC_ID).alias("first_holder"),
         F.count("*").alias("n_holders"),
+        *further,
         (F.min(varying) < F.max(varying)).alias("varies"),
     )
     return materialize(keys.where("varies").drop("varies"))
 
 
+def _links_among_identical(signed: DataFrame) -> DataFrame:
+    """A link from every further copy of a text with words to its first."""
+    digests = signed.where("n_shingles > 0").select(DOC_ID, "digest")
+    repeated = digests.join(_shared_keys(digests, "digest", DOC_ID), "digest")
+    return repeated.where(f"{DOC_ID} != first_holder").select(DOC_ID, "first_holder")
+
+
+def _in_shared_buckets(signed: DataFrame) -> DataFrame:
+    """The members of all buckets with several. ``company`` adds up a document's bucket sizes.
+
+    In a group of edited copies, the text that they were made from keeps the most company.
+    """
+    members = signed.select(DOC_ID, F.explode("buckets").alias("bucket"))
+    company = F.sum("n_holders").over(Window.partitionBy(DOC_ID)).alias("company")
+    shared = members.join(_shared_keys(members, "bucket", DOC_ID), "bucket")
+    return shared.select(DOC_ID, "bucket", company)
+
+
 def _links_to_leaders(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The confirmed links from each document to the leader of most of its buckets."""
 
@@ -142,7 +170,9 @@ def _links_to_leaders(texts: DataFrame, candidates: DataFrame, similarity: Simil
                 linked.append(similarity.reached(shared, len(own) + len(leader_set) - shared))
             yield batch.select([DOC_ID, "leader"]).filter(pa.array(linked, pa.bool_()))
 
-    followers = candidates.where(F.col(DOC_ID) != F.col("leader"))
+    most_typical = F.min_by(DOC_ID, F.struct(-F.col("company"), DOC_ID)).alias("leader")
+    leaders = materialize(candidates.groupBy("bucket").agg(most_typical))
+    followers = candidates.join(leaders, "bucket").where(f"{DOC_ID} != leader")
     pairs = materialize(followers.groupBy(DOC_ID).agg(F.mode("leader", True).alias("leader")))
     leader_texts, _ = sieve(texts, pairs.select(F.col("leader").alias(DOC_ID)), DOC_ID)
     both_texts = join_listed(texts, pairs).join(leader_texts.toDF("leader", "led_by"), "leader")
@@ -154,7 +184,8 @@ def _neighbourhoods(undecided: DataFrame, similarity: Similarity) -> DataFrame:
 
     Shingles are ordered from rare to common, those that only one component holds first. The
     first shingle that two linked documents share is followed, in each of them, by enough others
-    to reach the threshold. Documents that have just a common passage in common fail that test.
+    to reach the threshold with that shingle's smallest holder. Documents that have just a common
+    passage in common fail that test.
     """
 
     def explode(chunk: pa.RecordBatch) -> dict:
@@ -165,30 +196,31 @@ def _neighbourhoods(undecided: DataFrame, similarity: Similarity) -> DataFrame:
 
     columns = f"{DOC_ID} long, {COMPONENT} long, n_shingles long, shingle long"
     shingles = map_texts(undecided, explode, columns)
-    contested = _leaders(shingles, "shingle", COMPONENT).drop("leader")
+    contested = _shared_keys(shingles, "shingle", COMPONENT, F.min("n_shingles").alias("smallest"))
     common_first = Window.partitionBy(DOC_ID).orderBy(F.desc("n_holders"), "shingle")
-    early = similarity.reached(F.row_number().over(common_first).cast("long"), F.col("n_shingles"))
+    most_shared = F.row_number().over(common_first).cast("long")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
+    early = similarity.reached(most_shared, least_union)
     prefixes = shingles.join(contested, "shingle").withColumn("early", early).where("early")
     prefixes = materialize(prefixes.select(DOC_ID, COMPONENT, "shingle"))
-    meetings = prefixes.join(_leaders(prefixes, "shingle", COMPONENT), "shingle")
-    return connected_components(meetings.select(DOC_ID, "leader").distinct())
+    meetings = prefixes.join(_shared_keys(prefixes, "shingle", COMPONENT), "shingle")
+    return connected_components(meetings.select(DOC_ID, "first_holder").distinct())
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Deal each neighbourhood's documents into blocks, and the blocks into tiles of two.
 
     The heaviest component is the core. Its blocks need not meet one another, so a large group
-    of copies is only paired with the few blocks of the fringe around it.
+    of copies is only paired with the few blocks of the fringe around it. Where the fringe is
+    light and thus cheap to repeat, the core is cut finer and spread over more tasks.
     """
-
-    def n_blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_bytes)
-
+    core, fringe = F.max("weight"), F.sum("weight") - F.max("weight")
+    core_block = F.least(F.greatest(fringe, F.lit(block_bytes // 16)), F.lit(block_bytes))
     weights = members.groupBy("neighbourhood", COMPONENT).agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("neighbourhood").agg(
         F.max_by(COMPONENT, F.struct("weight", COMPONENT)).alias("core"),
-        n_blocks(F.max("weight")).alias("n_core"),
-        n_blocks(F.sum("weight") - F.max("weight")).alias("n_fringe"),
+        F.ceil(core / core_block).alias("n_core"),
+        F.ceil(fringe / block_bytes).alias("n_fringe"),
     )
     in_core, dealt = f"{COMPONENT} = core", f"xxhash64({DOC_ID})"
     blocks = members.join(materialize(layouts.where("n_fringe > 0")), "neighbourhood").selectExpr(
