@@ -28,6 +28,11 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return list_array(self.offsets, self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Rows of bytes as Arrow values, without a copy."""
+        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
 
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -161,8 +166,7 @@ class Words:
 
     def to_arrow(self) -> pa.BinaryArray:
         edges = np.append(np.column_stack([self._starts, self._ends]), len(self._data))
-        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self._data)]
-        words_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        words_and_gaps = Ragged(self._data, edges).to_binary()
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
     def joined(self, keep: np.ndarray | None = None) -> pa.StringArray:

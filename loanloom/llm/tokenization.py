@@ -17,17 +17,37 @@ from loanloom.llm.kernels.arrays import Ragged, Words
 from loanloom.llm.tasks import chunk_bounds, map_texts
 
 _REMEMBERED_BYTES = 2**26
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**23
 
-# Texts on which a tokenizer shows whether white space, or a word's neighbours, change its ids.
-_PROBES = ("New York is  in the\tUnited States.\n\nIt's 1 2 ,  ok\r\n", " a\x0bb\x0cc ", " ", "")
+# Texts on which a tokenizer shows whether white space, neighbours or case change a word's ids.
+_PROBES = (
+    "New York is  in the\tUnited States.\n\nIt's 1 2 ,  ok?! Yes; no: x.org, Éclair\r\n",
+    " a\x0bb\x0cc ",
+    " ",
+    "",
+)
+
+_CLAUSE_MARKS = b".,;:!?"
+_WORDS_PER_CALL = 256
+
+
+def _with_plainer_words(texts: pa.Array) -> pa.Array:
+    """The texts with capital initials lowered, and clause marks set apart from their word."""
+    data, offsets = arrays.utf8_lines(texts)
+    is_small = data - ord("a") < 26
+    initials = 1 + np.flatnonzero((data[:-2] <= 32) & (data[1:-1] - ord("A") < 26) & is_small[2:])
+    is_mark = functools.reduce(np.logical_or, (data[1:] == mark for mark in _CLAUSE_MARKS))
+    marks = 1 + np.flatnonzero(is_small[:-1] & is_mark)
+    plainer = np.insert(data, marks, ord(" "))
+    plainer[initials + np.searchsorted(marks, initials)] += ord("a") - ord("A")
+    return Ragged(plainer, offsets + np.searchsorted(marks, offsets)).to_binary()
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    That is so if the tokenizer drops white space and never merges across it. Any other encodes
-    whole texts. The remembered words take a bounded amount of memory.
+    That is so if the tokenizer drops white space, ignores case and ends a token at a clause mark.
+    Any other encodes whole texts. The remembered words take a bounded amount of memory.
     """
 
     def __init__(self, definition: str):
@@ -36,8 +56,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab().items()
+        self._word_ends = [id_ for token, id_ in vocabulary if suffix and token.endswith(suffix)]
         self._forget()
-        probes = pa.array(_PROBES)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*_PROBES, *(f" {token} {token.capitalize()}" for token in added)])
         self.by_word = self._whole(probes).to_arrow() == self._word_by_word(probes).to_arrow()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -56,20 +80,41 @@ class Encoder:
             lengths += map(len, ids)
         return Ragged(np.concatenate(values), arrays.offsets_of(np.array(lengths, np.int64)))
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember the ids of new words, and return the order in which they were added."""
+        *strings, _ = str(arrays.utf8_lines(words).values, errors="replace").split("\n")
+        is_plain = np.fromiter(map(str.isalpha, strings), bool)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        learned = self._of_letters([*itertools.compress(strings, is_plain)])
+        learned = [learned.to_arrow(), self._whole(words.take(others)).to_arrow()]
+        order = np.concatenate([plain, others])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, words.take(order)])
+        return order
+
+    def _of_letters(self, words: list[str]) -> Ragged:
+        """The ids of words of letters. Many share a call if the ids show where each one ends."""
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        lines = [" ".join(words[first : first + _WORDS_PER_CALL]) for first in firsts]
+        ids = self._whole(pa.array(lines, pa.string())).values
+        ends = 1 + np.flatnonzero(np.isin(ids, self._word_ends))
+        if len(ends) != len(words):
+            return self._whole(pa.array(words))
+        return Ragged(ids, np.concatenate([[0], ends]))
+
     def _word_by_word(self, texts: pa.Array) -> Ragged:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        words = Words(texts)
+        words = Words(_with_plainer_words(texts))
         coded = words.to_arrow().dictionary_encode()
         met = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(met >= 0)
         entry = np.full(len(coded.dictionary), -1)
         entry[met[known]] = known
         unknown = np.flatnonzero(entry < 0)
-        entry[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = coded.dictionary.take(unknown)
-        self._ids = pa.concat_arrays([self._ids, self._whole(new_words).to_arrow()])
-        self._words = pa.concat_arrays([self._words, new_words])
+        n_known = len(self._words)
+        order = self._learn(coded.dictionary.take(unknown))
+        entry[unknown[order]] = n_known + np.arange(len(unknown))
         ids = self._ids.take(entry).take(coded.indices)
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64))
 
@@ -104,14 +149,13 @@ def tokenize_into_pieces(
         n_pieces = encoded.lengths // piece_tokens + 1
         row, piece = np.repeat(np.arange(len(chunk)), n_pieces), arrays.ranges(0, n_pieces)
         lengths = np.minimum(encoded.lengths[row] + 1 - piece * piece_tokens, piece_tokens)
-        byte_offsets = pa.py_buffer(ids.itemsize * arrays.offsets_of(lengths))
-        buffers = [None, byte_offsets, pa.py_buffer(ids)]
+        content = Ragged(ids.view(np.uint8), ids.itemsize * arrays.offsets_of(lengths))
         return {
             DOC_ID: chunk[DOC_ID].take(row),
             "piece": piece,
             "start": piece * piece_tokens,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers),
+            "ids": content.to_binary(),
         }
 
     columns = f"{DOC_ID} long, piece int, start long, length long, ids binary"
