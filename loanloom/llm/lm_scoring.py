@@ -110,6 +110,8 @@ def score_documents(docs: DataFrame, model: CorpusModel, *, block_bytes: int = 2
         return blocks.applyInArrow(ask, f"block long, {name} {kind}")
 
     asked_grams = questions("gram", "long", lambda batches: _count_grams(batches, depth))
+    # Both of their uses read this one shuffle, so the grams are found only once.
+    asked_grams = asked_grams.where("gram IS NOT NULL").repartition(n_partitions, "gram")
     gram_answers = asked_grams.join(_gram_probabilities(asked_grams, model), "gram")
     word_answers = questions("word", "binary", _count_words).join(model.word_counts, "word")
     answers = gram_answers.unionByName(word_answers, allowMissingColumns=True)
@@ -178,7 +180,7 @@ def _gram_probabilities(asked: DataFrame, model: CorpusModel) -> DataFrame:
         return answers.filter(subtree["asked"])
 
     known = model.gram_counts.selectExpr("gram", "n", "false AS asked")
-    grams = known.union(asked.selectExpr("gram", "0L", "true")).groupBy("gram")
+    grams = known.union(asked.selectExpr("gram", "0L", "block IS NOT NULL")).groupBy("gram")
     grams = grams.agg(F.sum("n").alias("n"), F.bool_or("asked").alias("asked"))
     return _by_subtree(grams, depth).applyInArrow(predict, "gram long, log10_p double")
 
