@@ -278,12 +278,31 @@ def _extend(leads: DataFrame, geometry: _Geometry) -> DataFrame:
         ids, checks = batch[DOC_ID].to_numpy(), batch["check"].to_numpy()
         repeated = batch["repeated"].to_numpy(zero_copy_only=False)
         repeated = repeated | ((ids > ids[first]) & (checks == checks[first]))
-        return {"key": _scattered(batch, repeated), "repeated": repeated}
+        # A window that recurs within one document travels as one row, with its further places.
+        recurs = ~repeated & (first != np.arange(len(batch))) & (checks == checks[first])
+        places = batch["start"].to_numpy()[recurs][np.argsort(first[recurs])]
+        n_places = np.bincount(first[recurs], minlength=len(batch))[~recurs]
+        batch, repeated = batch.filter(pa.array(~recurs)), repeated[~recurs]
+        return {
+            **dict(zip(batch.schema.names, batch.columns)),
+            "key": _scattered(batch, repeated),
+            "repeated": repeated,
+            "also_at": arrays.list_array(arrays.offsets_of(n_places), places),
+        }
 
-    columns = f"key long, check long, {DOC_ID} long, start int, end int, repeated boolean"
+    columns = (
+        f"key long, check long, {DOC_ID} long, start int, end int, repeated boolean, "
+        "also_at array<int>"
+    )
     windows = _map_and_combine(leads, emit, combine, columns)
     first_holder = F.min(DOC_ID).over(Window.partitionBy("key", "check"))
-    return windows.withColumn("holder", first_holder).where(f"repeated OR holder < {DOC_ID}")
+    return (
+        windows.withColumn("holder", first_holder)
+        .where(f"repeated OR holder < {DOC_ID}")
+        .withColumn("place", F.explode(F.array_append("also_at", F.col("start"))))
+        .selectExpr(DOC_ID, "place", "place + end - start")
+        .toDF(DOC_ID, "start", "end")
+    )
 
 
 def _cut_out(chunk: pa.RecordBatch) -> dict:
