@@ -72,6 +72,11 @@ class NGrams:
             buckets[cut_off] = self.n_buckets
             yield buckets
 
+    def log_chance(self, characters: arrays.Ragged) -> np.ndarray:
+        """Each text's log likelihood if all buckets were equally likely."""
+        n_grams = sum(np.maximum(characters.lengths - reach, 0) for reach in range(self.longest))
+        return -np.log(self.n_buckets) * n_grams
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
@@ -87,14 +92,16 @@ class LanguageModel:
         has_letter, characters = self.ngrams.prepare(texts)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            joint = np.repeat(self.log_priors[:, None], len(texts), axis=1)
+            evidence = np.zeros((len(self.languages), len(texts)))
             for buckets in self.ngrams.buckets(characters):
-                for total, weights in zip(joint, self.log_likelihoods):
+                for total, weights in zip(evidence, self.log_likelihoods):
                     terms = weights.take(buckets)
                     total += np.add.reduceat(terms, characters.offsets[:-1], dtype=np.float64)
-            joint = joint[:, has_letter]
+            joint = evidence[:, has_letter] + self.log_priors[:, None]
             names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=0)]
             scores[has_letter] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            # A posterior only compares the languages, and is near 1 even for a text in none.
+            scores[evidence.max(axis=0) < self.ngrams.log_chance(characters)] = 0
         values = [pa.array(names, pa.string()), pa.array(scores), pa.array(has_letter)]
         return pa.StructArray.from_arrays(values, ["lang_pred", "score", "has_letter"])
 
@@ -158,8 +165,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, judged from the whole text.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model
-    has no language. Of languages that tie, the first in alphabetical order wins. Every row is
-    judged on its own and stays, repeated or not. Columns of those two names are replaced.
+    has no language. A text that every language explains worse than chance, such as one in a script
+    that was not learned, gets the likeliest and 0. Of languages that tie, the first in alphabetical
+    order wins. Every row is judged on its own and stays, repeated or not. Columns of those two
+    names are replaced.
     """
     prediction = _prediction(docs.sparkSession, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

@@ -62,6 +62,17 @@ def test_doubtful_and_letterless_texts_are_rejected_in_one_pass(spark, model):
     assert physical_plan(identify_languages(docs, model)).count("predict(") == 1
 
 
+def test_scripts_that_were_not_learned_are_rejected_and_no_other_text(spark, small_dir):
+    docs = queries.read_table(spark, small_dir)
+    model = fit_language_model(docs.where("doc_id % 2 = 0"))
+    texts = ["кошка сидела на ковре " * 50, "η γάτα κάθισε στο χαλί", "猫はマットの上に座った"]
+    foreign = identify_languages(documents(spark, texts), model)
+    assert values(foreign, "score") == [0.0] * 3
+    assert set(values(foreign, "lang_pred")) <= set(model.languages)
+    assert language_id.keep_identified(documents(spark, texts), model).isEmpty()
+    assert identify_languages(docs, model).where("score = 0 AND lang_pred != 'und'").isEmpty()
+
+
 def test_odd_rows(spark):
     odd = corpus.odd_documents(spark)
     model = fit_language_model(odd)
