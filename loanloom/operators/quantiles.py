@@ -12,13 +12,43 @@ from loanloom.operators.folds import FOLD
 from loanloom.operators.ordering import running_totals, so_far
 from loanloom.operators.sharding import SHARD, with_shards
 
-# A sketch of this accuracy misplaces a value by at most 1/4000 of the rows.
-_ACCURACY = 4000
+# A grid of this many points, read from a sketch four times as fine, misplaces a value by at most
+# 0.075% of the rows.
 _GRID_POINTS = 1000
 
+# The quantiles next to the middle one lie 0.2% of the rows from it, well beyond that error.
+_BRACKET_STEPS = 500
 
-def _sketch(value: str, shares: Sequence[float]) -> str:
-    return f"percentile_approx({value}, {array_literal(shares, 'double')}, {_ACCURACY})"
+
+def even_quantiles(rows: DataFrame, columns: Sequence[str], n_steps: int) -> DataFrame:
+    """Per column, ``n_values`` and the value at each ``step`` from 1 to ``n_steps - 1``.
+
+    Every quantile is one of the column's values. It is off by at most 0.075% of the rows, and by
+    less than half a step. Sketches are merged in shards, so no task gets one from every file.
+    """
+    n_points = max(_GRID_POINTS, 2 * n_steps)
+    grid = _quantile_grid(rows, columns, [], n_points).where(F.isnotnull(VALUE))
+    weights = {
+        "reached": F.sum("weight").over(so_far([POSITION], VALUE)),
+        "total": F.sum("weight").over(Window.partitionBy(POSITION)),
+    }
+    first = f"int((reached - weight) * {n_steps:d}BD DIV total) + 1"
+    last = f"least(int(reached * {n_steps:d}BD DIV total), {n_steps - 1})"
+    return (
+        grid.withColumns(weights)
+        .where(f"{first} <= {last}")
+        .selectExpr(
+            POSITION,
+            f"total DIV {n_points} AS n_values",
+            f"explode(sequence({first}, {last})) AS step",
+            VALUE,
+        )
+    )
+
+
+def fetch_by_position(quantiles: DataFrame) -> dict[int, list[float]]:
+    """Rows of :func:`even_quantiles` as a rising list for each column that has values."""
+    return dict(quantiles.groupBy(POSITION).agg(F.sort_array(F.collect_list(VALUE))).collect())
 
 
 def lower_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -28,14 +58,15 @@ def lower_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     as it is but merges nearly all of them into two counts, so the exact second pass has to
     order only a fraction of a percent.
     """
-    cells = melt(rows, columns).where(F.isnotnull(VALUE))
-    margin = 4 / _ACCURACY
-    bracket = F.expr(_sketch(VALUE, [0.5 - margin, 0.5 + margin]))
-    brackets = dict(cells.groupBy(POSITION).agg(bracket).collect())
+    if not columns:
+        return {}
+    beside_middle = F.abs(F.col("step") - _BRACKET_STEPS // 2) == 1
+    brackets = fetch_by_position(even_quantiles(rows, columns, _BRACKET_STEPS).where(beside_middle))
     if not brackets:
         return {}
     ends = array_literal([brackets.get(place) for place in range(len(columns))], "array<double>")
     clamped = f"least(greatest({VALUE}, {ends}[{POSITION}][0]), {ends}[{POSITION}][1])"
+    cells = melt(rows, columns).where(F.isnotnull(VALUE))
     counts = cells.groupBy(POSITION, F.expr(clamped).alias(VALUE)).count()
     medians = (
         running_totals(counts, [POSITION], VALUE, ["count"])
@@ -53,43 +84,41 @@ def quantile_borders(
     One sketch per column serves all bin counts, and every border is one of the column's values.
     """
     finest = math.lcm(*bin_counts)
-    borders = F.expr(_sketch(VALUE, [step / finest for step in range(1, finest)]))
     return (
-        melt(rows, columns)
-        .where(F.isnotnull(VALUE))
-        .groupBy(POSITION)
-        .agg(F.count("*").alias("n_values"), borders.alias("borders"))
+        even_quantiles(rows, columns, finest)
         .selectExpr("*", f"explode({array_literal(bin_counts, 'int')}) AS max_bins")
-        .selectExpr("*", "explode(sequence(1, max_bins - 1)) AS border_no")
+        .where(f"step * max_bins % {finest} = 0")
         .select(
             name_at_position(columns).alias("feature"),
             "max_bins",
-            "border_no",
+            F.expr(f"int(step * max_bins DIV {finest}) AS border_no"),
             "n_values",
-            F.expr(f"borders[border_no * {finest} DIV max_bins - 1] AS border"),
+            F.col(VALUE).alias("border"),
         )
     )
 
 
-def _quantile_grid(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per fold and column, evenly spaced quantiles weighted by the rows they stand for.
+def _quantile_grid(
+    rows: DataFrame, columns: Sequence[str], groups: Sequence[str], n_points: int = _GRID_POINTS
+) -> DataFrame:
+    """Per group and column, evenly spaced quantiles weighted by the rows they stand for.
 
     A further row with a null value and no weight carries the number of nulls.
     """
-    midpoints = [(step + 0.5) / _GRID_POINTS for step in range(_GRID_POINTS)]
+    midpoints = array_literal([(step + 0.5) / n_points for step in range(n_points)], "double")
     summaries = ", ".join(
         f"struct(count({cell}) AS n_values, count(1) - count({cell}) AS n_nulls, "
-        f"{_sketch(f'double({cell})', midpoints)} AS points)"
+        f"percentile_approx(double({cell}), {midpoints}, {4 * n_points}) AS points)"
         for cell in map(quote, columns)
     )
     return (
         with_shards(rows)
-        .groupBy(FOLD, SHARD)
+        .groupBy(*groups, SHARD)
         .agg(F.expr(f"array({summaries}) AS summaries"))
-        .selectExpr(FOLD, f"posexplode(summaries) AS ({POSITION}, summary)")
-        .select(FOLD, POSITION, "summary.*")
+        .selectExpr(*groups, f"posexplode(summaries) AS ({POSITION}, summary)")
+        .select(*groups, POSITION, "summary.*")
         .selectExpr("*", f"explode(array_append(coalesce(points, array()), NULL)) AS {VALUE}")
-        .groupBy(FOLD, POSITION, VALUE)
+        .groupBy(*groups, POSITION, VALUE)
         .agg(
             F.expr(f"sum(IF({VALUE} IS NULL, 0, n_values)) AS weight"),
             F.expr(f"sum(IF({VALUE} IS NULL, n_nulls, 0)) AS n_nulls"),
@@ -103,7 +132,7 @@ def medians_without_fold(rows: DataFrame, columns: Sequence[str], n_folds: int)
     Every value is sketched once, with its own fold. The small grids of the other folds are then
     merged, which puts ``fill_value`` within 0.075% of the rows from the true median.
     """
-    grid = _quantile_grid(rows, columns).withColumnRenamed(FOLD, "own_fold")
+    grid = _quantile_grid(rows, columns, [FOLD]).withColumnRenamed(FOLD, "own_fold")
     offered = grid.selectExpr("*", f"explode(sequence(1, {n_folds:d})) AS {FOLD}").selectExpr(
         POSITION,
         FOLD,

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.arithmetic import rounded
-from loanloom.functions.sql_text import array_literal, quote
+from loanloom.functions.sql_text import quote
 from loanloom.operators.columns import POSITION, VALUE, melt, name_at_position
 from loanloom.operators.ordering import SLICE, range_slices, running_totals, so_far
+from loanloom.operators.quantiles import even_quantiles, fetch_by_position
 
 _CLASSES = ("n_positive", "n_negative")
 _TIED_PAIRS = "double(n_positive) * n_negative / 2 AS pairs_won"
@@ -109,14 +110,8 @@ def binned_column_auc(
     """
     if max_bins < 3:
         raise ValueError("an estimate needs at least three bins")
-    steps = (max_bins + 1) // 2
-    shares = array_literal([step / steps for step in range(1, steps)], "double")
-    quantiles = (
-        melt(rows.where(F.col(label) == 1), columns)
-        .groupBy(POSITION)
-        .agg(F.expr(f"percentile_approx({VALUE}, {shares}, {10 * steps})"))
-    )
-    borders = dict(quantiles.collect())
+    positives = rows.where(F.col(label) == 1)
+    borders = fetch_by_position(even_quantiles(positives, columns, (max_bins + 1) // 2))
 
     def splits(position: int) -> list[float]:
         values = [value + 0.0 for value in borders.get(position) or [0.0]]

@@ -140,6 +140,16 @@ def test_lower_medians_are_exact_beyond_the_reach_of_a_sketch(spark):
     assert quantiles.lower_medians(rows, rows.columns) == expected
 
 
+@pytest.mark.parametrize("n_steps", [2, 64, 1500])
+def test_quantiles_of_tasks_that_differ_in_size_and_range(spark, n_steps):
+    rows = spark.range(0, 50_000, numPartitions=2).union(spark.range(50_000, 60_000, 1, 9))
+    found = quantiles.even_quantiles(rows, ["id"], n_steps)
+    assert set(values(found, "n_values")) == {60_000}
+    exact = [60_000 * step / n_steps for step in range(1, n_steps)]
+    slack = 60_000 * min(0.00075, 0.5 / n_steps)
+    assert quantiles.fetch_by_position(found) == {0: pytest.approx(exact, abs=slack)}
+
+
 def numeric_features(folder):
     applications = read_pandas(folder, "application_train").set_index("sk_id_curr")
     features = applications.drop(columns="target").select_dtypes("number")
