@@ -6,13 +6,14 @@ Text is taken exactly: case, spaces and Unicode forms matter, and empty text is
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.functions.sql_text import array_literal, quote
 from loanloom.operators.columns import melt_categories, string_columns
 from loanloom.operators.combine import stack_named
+from loanloom.operators.ordering import running_totals
 from loanloom.operators.rollup import Segment
 
 # The session setting for the most category levels that may become columns, and its default.
@@ -21,6 +22,7 @@ MAX_LEVELS = 100_000
 
 _MOST_BYTES_TO_BROADCAST = 32 * 2**20
 _BYTES_PER_ENTRY = 64
+_SALT = "_salt"
 
 Levels = dict[str, list[str]]
 
@@ -37,10 +39,10 @@ def count_levels(rows: DataFrame) -> DataFrame:
 
 def index_levels(rows: DataFrame) -> DataFrame:
     """:func:`count_levels` with a ``category_index`` from 0: frequent first, and null last."""
-    order = Window.partitionBy("column_name").orderBy(
-        F.isnull("category"), F.desc("n_rows"), "category"
-    )
-    return count_levels(rows).withColumn("category_index", F.row_number().over(order) - 1)
+    order = F.struct(F.isnull("category"), -F.col("n_rows"), "category")
+    levels = count_levels(rows)
+    ranked = running_totals(levels.withColumn("one", F.lit(1)), ["column_name"], order, ["one"])
+    return ranked.selectExpr(*levels.columns, "int(one_so_far - 1) AS category_index")
 
 
 def learn_levels_of(
@@ -112,20 +114,27 @@ def with_stored_indexes(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Null and unseen values get the number of levels, and ``n_unseen`` counts a row's unseen
     values. The vocabulary may be of any size: a column's levels are broadcast if they measure
-    small enough, and joined with a shuffle if not.
+    small enough. If not, they are joined under a salt, which spreads any frequent value over all
+    tasks, be it a level, null or unseen.
     """
     known = vocabulary.where(F.isnotnull("category"))
     size = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
     summary = known.groupBy("column_name").agg(F.struct(F.count("*"), size))
     extents = dict(summary.collect())
-    indexes, unseen = {}, []
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*map(quote, rows.columns)), F.lit(n_salts)))
+    encoded, indexes, unseen = salted, {}, []
     for column in string_columns(rows):
         index = f"{column}_idx"
         n_levels, n_bytes = extents.get(column, (0, 0))
         lookup = known.where(F.col("column_name") == column).select("category", "category_index")
+        lookup = lookup.toDF(column, index)
         if n_bytes <= _MOST_BYTES_TO_BROADCAST:
-            lookup = F.broadcast(lookup)
-        rows = rows.join(lookup.toDF(column, index), column, "left")
+            encoded = encoded.join(F.broadcast(lookup), column, "left")
+        else:
+            answers = salted.select(quote(column), _SALT).distinct().join(lookup, column)
+            encoded = encoded.join(answers, [column, _SALT], "left")
         indexes[index] = F.expr(f"coalesce({quote(index)}, {n_levels})")
         unseen.append(f"int({quote(column)} IS NOT NULL AND {quote(index)} IS NULL)")
-    return rows.withColumn("n_unseen", F.expr(" + ".join(unseen) or "0")).withColumns(indexes)
+    n_unseen = F.expr(" + ".join(unseen) or "0")
+    return encoded.drop(_SALT).withColumn("n_unseen", n_unseen).withColumns(indexes)

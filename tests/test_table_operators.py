@@ -154,3 +154,23 @@ def test_parallel_work_keeps_order_and_the_callers_properties(spark):
     finally:
         context.setLocalProperty("team", None)
     assert seen == [(item, "risk") for item in range(20)]
+
+
+def test_levels_are_ranked_across_tasks(spark, like_a_cluster):
+    cells = [None] * 9 + [f"level {n}" for n in range(300) for _ in range(n % 4 + 1)] + ["", "é"]
+    known = sorted(set(cells) - {None}, key=lambda level: (-cells.count(level), level))
+    ranked = encoding.index_levels(table(spark, "c string", zip(cells)))
+    assert values(ranked.orderBy("category_index"), "category") == [*known, None]
+    assert sorted(values(ranked, "category_index")) == list(range(len(known) + 1))
+
+
+@pytest.mark.parametrize("frequent", ["'7'", "'unseen'", "NULL"])
+def test_a_large_vocabulary_spreads_a_frequent_value(spark, like_a_cluster, monkeypatch, frequent):
+    vocabulary = encoding.index_levels(spark.range(500).selectExpr("string(id) AS c"))
+    rows = spark.range(4000).selectExpr("id", f"IF(id % 4 > 0, {frequent}, string(id)) AS c")
+    broadcast = encoding.with_stored_indexes(rows, vocabulary)
+    monkeypatch.setattr(encoding, "_MOST_BYTES_TO_BROADCAST", 0)
+    shuffled = encoding.with_stored_indexes(rows, vocabulary)
+    assert shuffled.orderBy("id").collect() == broadcast.orderBy("id").collect()
+    tasks = shuffled.selectExpr("c_idx", "spark_partition_id() AS task").toPandas().task
+    assert tasks.value_counts().max() < 2000
