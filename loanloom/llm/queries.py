@@ -17,7 +17,7 @@ from loanloom.llm.secret_scan import BASE_RULES, scan_for_secrets
 from loanloom.llm.sharding import assign_shards
 from loanloom.llm.substring_dedup import remove_repeated_passages
 from loanloom.llm.tokenization import tokenize_into_pieces
-from loanloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from loanloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, read_rules
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
@@ -88,20 +88,26 @@ def document_secrets(
     )
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by the crawl rules, or else by the list of unwanted sites."""
-    judged = judge_urls(read_table(spark, folder, "pages"), CRAWL_RULES)
+def page_verdicts(spark: SparkSession, folder: str, *, rules_file: str | None = None) -> DataFrame:
+    """Allow or block every page by the crawl rules, or else by the list of unwanted sites.
+
+    ``rules_file`` replaces the crawl rules by lines such as ``block example.org/drafts/``.
+    """
+    rules = CRAWL_RULES if rules_file is None else read_rules(spark, rules_file)
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
 
+def default_tokenizer_file() -> Path:
+    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def sequence_layout(
     docs: DataFrame, tokenizer_file: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """Where each piece of the documents lies in the packed sequences, and its ids' CRC-32.
-
-    The tokenizer defaults to the word-level one in the folder that ``TOKENIZER_DIR`` names.
-    """
-    tokenizer_file = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    """Where each piece of the documents lies in the packed sequences, and its ids' CRC-32."""
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
     pieces = tokenize_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, sequence_tokens)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_tokens)
 

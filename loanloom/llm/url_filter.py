@@ -4,17 +4,18 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.llm.kernels.glob_automaton import GlobAutomaton
+from loanloom.llm.kernels.canonical_urls import TO_LOWER_CASE, respelled
+from loanloom.llm.kernels.glob_automaton import MOST_STATES, GlobAutomaton
 from loanloom.llm.tasks import prepare_workers
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_TO_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,22 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK) or "#" in self.name:
             raise ValueError(f"a rule allows or blocks, and holds no '#': {self}")
 
+    @classmethod
+    def parse(cls, line: str) -> "UrlRule":
+        """The rule of a line such as ``block example.org/drafts/``."""
+        if len(fields := line.split()) != 2:
+            raise ValueError(f"a rule is a verdict and a pattern: {line!r}")
+        host, slash, path = fields[1].partition("/")
+        return cls(fields[0], host or "*", slash + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path
 
     @property
     def pattern(self) -> str:
-        """The rule as a glob over the canonical form of a URL, ``.<host>#<path>``."""
-        return f"*.{self.host.translate(_TO_LOWER_CASE)}#{self.path}*"
+        """The rule as a glob over a URL in the form ``.<host>#<path>``."""
+        return f"*.{self.host.translate(TO_LOWER_CASE)}#{self.path}*"
 
 
 # Hosts of gambling, adult, pill, spam and advertising sites, and paths that hold no prose.
@@ -53,6 +62,15 @@ UNWANTED_SITES = (
 )
 
 
+def read_rules(spark: SparkSession, path: str) -> list[UrlRule]:
+    """The rules of a text file, one to a line. Blank lines and comments after ``#`` are skipped."""
+    lines = spark.read.text(path).select(F.regexp_replace("value", r"(^|\s)#.*", "").alias("rule"))
+    found = lines.where(F.col("rule").rlike(r"\S")).take(MOST_STATES + 1)
+    if len(found) > MOST_STATES:
+        raise ValueError(f"{path} holds more rules than an automaton has states")
+    return [UrlRule.parse(line.rule) for line in found]
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
@@ -63,9 +81,13 @@ def judge_urls(
 
     The host follows the first ``://``, with A to Z lower-cased, and the path ends before ``?``
     or ``#``. A URL that is null or has no ``://`` has an empty host and path. The longest of
-    ``rules`` that fits decides; on a tie one that blocks, then the first in alphabetical order.
-    If none fits, ``fallback_rules`` decide likewise, and after them ``default``. URLs are read
-    whole. Every row is judged on its own and stays. Columns of those five names are replaced.
+    ``rules`` that fits these two decides and is the ``rule``; on a tie one that blocks, then the
+    first in alphabetical order.
+
+    If none fits, the canonical URL is judged, in which a user, port, escape or ``..`` hides
+    nothing: by ``rules``, then by ``fallback_rules``, and last by ``default``. The one that fits
+    is the ``fallback_rule``. URLs are read whole. Every row is judged on its own and stays, and no
+    rows give no rows. Columns of those five names are replaced.
     """
 
     def by_precedence(tier: Sequence[UrlRule]) -> list[UrlRule]:
@@ -74,17 +96,21 @@ def judge_urls(
     main, fallback = by_precedence(rules), by_precedence(fallback_rules)
     outcomes = [(None, default, None)]
     outcomes += [(rule.name, rule.verdict, None) for rule in main]
-    outcomes += [(None, rule.verdict, rule.name) for rule in fallback]
+    outcomes += [(None, rule.verdict, rule.name) for rule in main + fallback]
     names = ("rule", "verdict", "fallback_rule")
     outcomes = pa.array(outcomes, pa.struct(dict.fromkeys(names, pa.string())))
     automaton = GlobAutomaton([rule.pattern for rule in main + fallback])
     prepare_workers(pages.sparkSession)
-    shared = pages.sparkSession.sparkContext.broadcast((automaton, outcomes))
+    shared = pages.sparkSession.sparkContext.broadcast((automaton, outcomes, len(main)))
 
     @F.arrow_udf("rule string, verdict string, fallback_rule string")
-    def decide(canonical: pa.Array) -> pa.Array:
-        matcher, by_pattern = shared.value
-        return by_pattern.take(matcher.first_match(canonical) + 1)
+    def decide(urls: pa.Array) -> pa.Array:
+        matcher, by_pattern, n_main = shared.value
+        as_written = matcher.first_match(urls) + 1
+        as_canonical, (rows, forms) = as_written.copy(), respelled(urls)
+        as_canonical[rows] = matcher.first_match(forms) + 1
+        fitting = [(as_written > 0) & (as_written <= n_main), as_canonical > 0]
+        return by_pattern.take(np.select(fitting, [as_written, as_canonical + n_main]))
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanloom.llm import queries
+from loanloom.llm.kernels.canonical_urls import canonical_host, canonical_path, respelled
 from loanloom.llm.kernels.glob_automaton import MOST_STATES, GlobAutomaton
 from loanloom.llm.url_filter import UrlRule, judge_urls
 from tests.llm import corpus
@@ -63,6 +64,47 @@ def test_odd_urls_repeated_rows_and_clashing_columns(spark):
     assert judge_urls(pages.where("false"), []).isEmpty()
 
 
+def test_another_spelling_of_a_url_hides_nothing(spark):
+    # The user names and the password are made up for the test.
+    expected = {
+        "http://example.org:8080/es/a": ("block", "example.org/es/"),
+        "http://example.org./es/a": ("block", "example.org/es/"),
+        "http://a.com/en/../%64e//x": ("block", "com/de/"),
+        "http://a.com/x/%2e%2E/de/.": ("block", "com/de/"),
+        "http://ann:word@a.xxx:/": ("block", "xxx"),
+        "http://ＣＡＳＩＮＯ.net": ("block", "*casino*"),
+        "http://a.net//wp-admin/": ("block", "*/wp-admin/"),
+        "http://casino@a.net/": ("allow", None),
+        "http://a.net/wp-admin/../news": ("allow", None),
+        "http://a.com/de%2Fx": ("allow", None),
+        "http://a.com%23%2Fde%2F.net/": ("allow", None),
+        "http://[::1]:80/": ("allow", None),
+    }
+    pages = table(spark, "url string", [[url] for url in expected])
+    judged = judge_urls(pages, queries.CRAWL_RULES).where("rule IS NULL").collect()
+    assert {row.url: (row.verdict, row.fallback_rule) for row in judged} == expected
+
+
+@settings(max_examples=500, database=None, deadline=None)
+@given(st.text("a.:@%41Ａ", max_size=6), st.lists(st.text("a.%2e", max_size=3), max_size=4))
+def test_a_url_that_is_not_respelled_is_canonical_already(host, segments):
+    path = "/".join(["", *segments])
+    _, forms = respelled(pa.array([url := f".{host}#{path}"]))
+    assert (forms.to_pylist() or [url]) == [f".{canonical_host(host)}#{canonical_path(path)}"]
+
+
+def test_rules_come_from_a_file(spark, tiny_dir, tmp_path):
+    rules = tmp_path / "rules.txt"
+    rules.write_text("# only English pages\n\nblock *\n  allow /en/  # on any host\r\n")
+    judged = queries.page_verdicts(spark, tiny_dir, rules_file=str(rules)).collect()
+    assert {(row.path.startswith("/en/"), row.rule, row.verdict) for row in judged} == {
+        (True, "*/en/", "allow"),
+        (False, "*", "block"),
+    }
+    with pytest.raises(ValueError, match="a verdict and a pattern"):
+        UrlRule.parse("example.org")
+
+
 def test_a_tie_blocks_and_the_default_decides_last(spark):
     rules = [UrlRule("allow", "a?c.org"), UrlRule("block", "ab*.org")]
     pages = table(spark, "url string", [["x://abc.org"], ["x://aéc.org"], ["x://ac.org"]])
