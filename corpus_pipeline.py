@@ -6,15 +6,25 @@ for no rows. From the second stage on, rows without an id go and rows that share
 see :mod:`loanloom.llm.documents`.
 """
 
+import argparse
+import hashlib
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.command_line import add_job_commands, run_command
+from loanloom.functions.names import digest
 from loanloom.llm.decontamination import drop_contaminated
 from loanloom.llm.exact_dedup import drop_exact_duplicates
 from loanloom.llm.language_id import fit_language_model, keep_identified
 from loanloom.llm.near_dedup import Similarity, drop_near_duplicates
-from loanloom.llm.queries import read_table, sequence_layout
+from loanloom.llm.queries import default_tokenizer_file, read_table, sequence_layout
+from loanloom.sources.folder import Sources
+from loanloom.storage.runs import deliver
 from loanloom.storage.scratch import output_folder
-from loanloom.storage.tables import write_table
+
+_log = logging.getLogger("loanloom.corpus_pipeline")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +65,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under the stage's name."""
-    folder = output_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to ``documents``, and store each result as ``<stage>/run-<n>/rows``.
+
+    Run again on the same ``output_dir``, it reuses the stages that were finished from the same
+    files. A new benchmark thus redoes the last two stages, and a new tokenizer only the last.
+    """
+    folder, sources = output_folder(spark, output_dir), Sources(spark, sf_dir)
+    further_inputs = {
+        "decontamination": sources.identity(["benchmark"]),
+        "packing": hashlib.sha256(default_tokenizer_file().read_bytes()).hexdigest(),
+    }
+    origin, docs = sources.identity(["documents"]), read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+
+        def write(attempt: str) -> None:
+            stage(spark, docs, sf_dir).write.parquet(f"{attempt}/rows")
+
+        inputs = {"documents": origin, "further_input": further_inputs.get(name)}
+        finished = deliver(spark, f"{folder}/{name}", inputs, write)
+        origin, docs = digest(name, inputs), spark.read.parquet(f"{finished}/rows")
+        _log.info("%s is in %s", name, finished)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser, jobs = argparse.ArgumentParser(description=__doc__.splitlines()[0]), {"run": run}
+    add_job_commands(parser, jobs)
+    run_command(jobs, vars(parser.parse_args(arguments)))
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from loanloom.llm.queries import TOKENIZER_NAME
 from tests.llm import corpus
 from tests.support import table, values
 
@@ -28,10 +29,50 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     layout = corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
     assert sorted(values(layout, "doc_id")) == list(range(20))
     for n_dropped, (name, _) in enumerate(FILTERS, start=1):
-        stored = pd.read_parquet(tmp_path / "out" / name).sort_values("doc_id")
+        stored = pd.read_parquet(tmp_path / "out" / name / "run-1/rows").sort_values("doc_id")
         assert list(stored.itertuples(index=False)) == rows[:20] + rows[20 + n_dropped :]
 
 
+def test_a_rerun_redoes_only_the_stages_that_are_unfinished_or_stale(spark, tmp_path, monkeypatch):
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    called, failing = [], {"near_dedup"}
+
+    def recording(name):
+        def stage(spark, docs, folder):
+            called.append(name)
+            return docs.where("raise_error('stopped') IS NULL") if name in failing else docs
+
+        return name, stage
+
+    def add_file(table_name, number):
+        (folder := tmp_path / f"{table_name}.parquet").mkdir(exist_ok=True)
+        pd.DataFrame({"doc_id": [number]}).to_parquet(folder / f"{number}.parquet")
+
+    def stages_run():
+        called.clear()
+        corpus_pipeline.main(["run", str(tmp_path), str(tmp_path / "out")])
+        return called
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(name) for name in names])
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    (tmp_path / TOKENIZER_NAME).write_text("first")
+    add_file("documents", 1)
+    add_file("benchmark", 1)
+    with pytest.raises(Exception, match="stopped"):
+        stages_run()
+    failing.clear()
+    assert stages_run() == names[2:]
+    add_file("benchmark", 2)
+    assert stages_run() == names[3:]
+    (tmp_path / TOKENIZER_NAME).write_text("second")
+    assert stages_run() == names[4:]
+    add_file("documents", 2)
+    assert stages_run() == names
+    called.clear()
+    result = corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+    assert (called, sorted(values(result, "doc_id"))) == ([], [1, 2])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, tiny_dir, name, stage):
     odd, highest = corpus.odd_documents(spark), 2**63 - 1
