@@ -117,8 +117,14 @@ def in_slices(batch: pa.RecordBatch, n_rows: int = 2**16) -> Iterator[pa.RecordB
 
 def map_batches(rows: DataFrame, transform: Callable, columns: str) -> DataFrame:
     """``mapInArrow`` with a function that uses this package."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        # A worker outlives its task, and Arrow would keep the freed memory while it is idle.
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(transform, columns)
+    return rows.mapInArrow(run, columns)
 
 
 def map_texts(

@@ -17,7 +17,9 @@ from loanloom.llm.kernels.arrays import Ragged, Words
 from loanloom.llm.tasks import chunk_bounds, map_texts
 
 _REMEMBERED_BYTES = 2**26
-_CHUNK_BYTES = 2**23
+
+# Encoding takes some forty times the size of a chunk, and one pass over the remembered words.
+_CHUNK_BYTES = 2**20
 
 # Texts on which a tokenizer shows whether white space, neighbours or case change a word's ids.
 _PROBES = (
