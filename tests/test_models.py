@@ -1,6 +1,7 @@
 """Preparation, boosting and scoring on a small matrix with a planted signal."""
 
 import math
+from contextlib import contextmanager
 from dataclasses import replace
 from random import Random
 
@@ -14,7 +15,13 @@ from loanloom.models.folded import FoldedMatrix
 from loanloom.models.journal import FitJournal
 from loanloom.models.kfold import FoldModels
 from loanloom.models.layout import GAP, NUMBER, Layout
-from loanloom.models.learners import Logistic, RandomForest, ShortBoosting, with_probability
+from loanloom.models.learners import (
+    Learner,
+    Logistic,
+    RandomForest,
+    ShortBoosting,
+    with_probability,
+)
 from loanloom.models.preparation import Preparation
 from loanloom.models.scorer import Scorer
 from loanloom.models.study import Study
@@ -311,3 +318,35 @@ def test_a_resumed_grid_fits_only_what_is_missing_and_ties_go_to_the_simplest(
 
     other_files = FitJournal(replace(data, identity="other files"), tmp_path)
     assert {fit.fitted_in_run for fit in other_files.results(other_files.fits_of(grid))} == {3}
+
+
+@pytest.fixture
+def fold_events(monkeypatch):
+    """A fold's number when it is cached and its negative when it is freed, one fit at a time."""
+    events, split = [], FoldedMatrix.split
+
+    @contextmanager
+    def watched(data, fold):
+        events.append(fold)
+        try:
+            with split(data, fold) as opened:
+                yield opened
+        finally:
+            events.append(-fold)
+
+    monkeypatch.setattr(FoldedMatrix, "split", watched)
+    monkeypatch.setattr(FoldedMatrix, "fits_at_once", 1)
+    monkeypatch.setattr(Learner, "held_out_auc", lambda learner, split: 0.6)
+    return events
+
+
+def test_a_grid_frees_each_fold_before_it_caches_the_next(data, tmp_path, fold_events):
+    grid_search.best_setting(FitJournal(data, tmp_path), grid_search.grid_of(ShortBoosting))
+    assert fold_events == [1, -1, 2, -2, 3, -3]
+
+
+def test_a_failed_fit_leaves_no_fold_cached(data, tmp_path, fold_events, monkeypatch):
+    monkeypatch.setattr(Learner, "held_out_auc", lambda learner, split: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        grid_search.best_setting(FitJournal(data, tmp_path), grid_search.grid_of(RandomForest))
+    assert fold_events and sum(fold_events) == 0
