@@ -37,3 +37,9 @@ def test_the_order_of_a_fits_rows_does_not_depend_on_how_they_are_stored(data, m
     monkeypatch.setattr(partitions, "_MOST_CELLS", 1000)
     scattered = replace(data, rows=data.rows.repartition(7))
     assert scattered.labelled_vectors(1).collect() == data.labelled_vectors(1).collect()
+
+
+def test_fits_that_run_side_by_side_share_the_cores(spark, data, monkeypatch):
+    monkeypatch.setattr(partitions, "_FEWEST_CELLS", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert (len(rows_per_task(data.labelled_vectors(1))), data.fits_at_once) == (3, 12)
