@@ -43,3 +43,9 @@ def test_fits_that_run_side_by_side_share_the_cores(spark, data, monkeypatch):
     monkeypatch.setattr(partitions, "_FEWEST_CELLS", 100)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     assert (len(rows_per_task(data.labelled_vectors(1))), data.fits_at_once) == (3, 12)
+
+
+def test_a_fit_that_runs_alone_gets_all_cores(spark, data, monkeypatch):
+    monkeypatch.setattr(partitions, "_FEWEST_CELLS", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert len(rows_per_task(data.for_one_fit().labelled_vectors(1))) == 12
