@@ -350,3 +350,8 @@ def test_a_failed_fit_leaves_no_fold_cached(data, tmp_path, fold_events, monkeyp
     with pytest.raises(ZeroDivisionError):
         grid_search.best_setting(FitJournal(data, tmp_path), grid_search.grid_of(RandomForest))
     assert fold_events and sum(fold_events) == 0
+
+
+def test_a_search_without_pruning_caches_one_fold_at_a_time(data, tmp_path, fold_events):
+    Study.run(FitJournal(data, tmp_path), [Logistic(0.1, 0), Logistic(0.2, 0)], prune=False)
+    assert fold_events == [1, -1, 2, -2, 3, -3]
