@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loanloom.models import partitions
 from loanloom.models.folded import FoldedMatrix
+from loanloom.models.learners import ShortBoosting
+from loanloom.models.scorer import Scorer
 from loanloom.operators.folds import Folding
 from tests.support import values
 
@@ -49,3 +51,10 @@ def test_a_fit_that_runs_alone_gets_all_cores(spark, data, monkeypatch):
     monkeypatch.setattr(partitions, "_FEWEST_CELLS", 100)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     assert len(rows_per_task(data.for_one_fit().labelled_vectors(1))) == 12
+
+
+def test_a_scorer_is_fitted_in_partitions_of_bounded_size(rows, monkeypatch):
+    monkeypatch.setattr(partitions, "_MOST_CELLS", 400)
+    monkeypatch.setattr(ShortBoosting, "fit", lambda _, vectors: rows_per_task(vectors))
+    sizes = Scorer.train(rows, ShortBoosting()).model
+    assert sum(sizes) == 4000 and max(sizes) < 250
