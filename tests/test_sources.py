@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loanloom.plans.ingest import loading
 from loanloom.plans.matrices.build import feature_matrix_compact
 from loanloom.plans.rollups.full import credit_card_features_full
-from loanloom.sources import deliveries
+from loanloom.sources import csv_files, deliveries
 from loanloom.sources.csv_files import HeaderMismatch, read_csv, write_csv
 from loanloom.sources.folder import SourceFolder, Sources
 from loanloom.sources.schemas import SCHEMAS
@@ -229,3 +229,26 @@ def test_ingest_quarantines_what_the_report_counts_as_rejected(spark, small_dir,
     reasons = values(rejected, "reason")
     for reason in deliveries.REJECTIONS:
         assert reasons.count(reason) == report[f"n_{reason}"].sum() > 0
+
+
+@pytest.mark.parametrize(
+    "line_end, last_line, is_split",
+    [
+        ("\n", '200,"a, ""b"""', True),
+        ("\r\n", '200,""', True),
+        ("\n", "", True),
+        ("\n", '200,"a\n201,b"', False),
+        ("\n", '200,"a\rb"', False),
+    ],
+)
+def test_a_large_file_is_split_among_tasks_unless_a_value_holds_a_line_break(
+    spark, tmp_path, configure, monkeypatch, line_end, last_line, is_split
+):
+    lines = ["ID,NOTE", *(f"{number},note {number}" for number in range(200)), last_line, ""]
+    path = file_with(tmp_path, line_end.join(lines))
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    whole = read_csv(spark, path)
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 500)
+    large = read_csv(spark, path)
+    assert (large.rdd.getNumPartitions() > 1) == is_split
+    assert (large.schema, tuples(large)) == (whole.schema, tuples(whole))
