@@ -252,3 +252,12 @@ def test_a_large_file_is_split_among_tasks_unless_a_value_holds_a_line_break(
     large = read_csv(spark, path)
     assert (large.rdd.getNumPartitions() > 1) == is_split
     assert (large.schema, tuples(large)) == (whole.schema, tuples(whole))
+
+
+def test_one_large_partition_is_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_CELLS_PER_FILE", 50)
+    rows = spark.range(100, numPartitions=1).withColumn("note", F.lit("a\nb"))
+    write_csv(rows, path := f"{tmp_path}/rows.csv")
+    read = read_csv(spark, path, rows.schema)
+    assert len(read.inputFiles()) == 4
+    assert tuples(read) == tuples(rows)
