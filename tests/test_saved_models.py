@@ -7,13 +7,16 @@ import pytest
 
 from loanloom.models import saved
 from loanloom.plans.training import scoring
+from loanloom.sources.folder import Sources
 from loanloom.storage.versioned import KeyedTable
 from tests.support import (
     Stopped,
     assert_as_defined,
     copy_tables,
+    physical_plan,
     replace_table,
     stop_before_publishing,
+    table,
     tuples,
     values,
 )
@@ -80,3 +83,24 @@ def test_rescoring_survives_a_stop_and_a_repeat_changes_nothing(spark, tiny_dir,
     rewritten = KeyedTable(spark, folder, ["sk_id_curr", "preset"]).written_since(1)
     assert 0 < rewritten.count() < result.count()
     assert tuples(rewritten.select(result.columns)) == tuples(result.where("rescored"))
+
+
+def test_a_row_looks_each_tree_up_once_however_deep_it_is(spark, stumps):
+    folder, tree = stumps("amt_credit"), {"model_id": 7, "round_no": 1}
+    rule = {**tree, "feature": "amt_credit"}
+    # Split n of the right-hand spine sends values up to n to a leaf that is worth n.
+    spine = {n: 2**n - 1 for n in range(1, 6)}
+    splits = [
+        {**rule, "node_no": at, "threshold": n, "missing_left": n == 3} for n, at in spine.items()
+    ]
+    leaves = [{**tree, "node_no": 2 * at, "leaf_value": n} for n, at in spine.items()]
+    replace_table(folder, "saved_splits", splits)
+    replace_table(folder, "saved_leaves", [*leaves, {**tree, "node_no": 63, "leaf_value": 6}])
+    sources = Sources(spark, folder)
+    models = saved.SavedModels.open(sources)
+    credits = enumerate([1.0, 1.5, None, 5.0, 9.0])
+    rows = table(spark, "sk_id_curr bigint, amt_credit double", credits)
+    votes = models.votes(rows, models.catalog(sources))
+    assert physical_plan(votes).count("Join") == 1
+    margins = [math.log(p / (1 - p)) for p in values(votes.orderBy("sk_id_curr"), "probability")]
+    assert margins == pytest.approx([1, 2, 3, 5, 6])
