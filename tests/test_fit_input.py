@@ -4,11 +4,78 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from loanloom.models.folded import FoldedMatrix
+from loanloom.models.learners import Logistic, RandomForest, ShortBoosting
 from loanloom.operators.folds import Folding
 from tests.support import physical_plan, table
 
+STUMP = ShortBoosting(max_depth=1, n_trees=1)
+FOREST = RandomForest(max_depth=1, n_trees=2)
+LINEAR = Logistic(0.01, 0, max_iterations=2)
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    columns = "id AS sk_id_curr", "int(id % 2) AS target", "double(id % 7) AS x", "id / 3 AS y"
+    return spark.range(400, numPartitions=1).selectExpr(*columns)
+
+
+@pytest.fixture(scope="module")
+def data(rows):
+    return FoldedMatrix.store(rows, Folding())
+
+
+@pytest.fixture
+def built(spark, monkeypatch):
+    """Counts the vectors that are built."""
+    counter, build = spark.sparkContext.accumulator(0), FoldedMatrix.vectors_for
+
+    def counted(data, layout):
+        vectors = build(data, layout)
+        kind = vectors.schema["features"].dataType
+        count = F.udf(lambda vector: counter.add(1) or vector, kind, useArrow=False)
+        return vectors.withColumn("features", count("features"))
+
+    monkeypatch.setattr(FoldedMatrix, "vectors_for", counted)
+    return counter
+
+
+def cached_ids(spark):
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+def test_the_boosted_fits_of_a_fold_read_rows_that_are_checked_already(spark, data, built):
+    with data.split(1) as split:
+        before = cached_ids(spark)
+        for _ in range(2):
+            STUMP.fit(split.training)
+        cached = spark.sparkContext._jsc.getPersistentRDDs()
+        assert any("MUST" in (cached[one].name() or "") for one in set(cached) - before)
+    assert built.value == 320
+
+
+def test_a_fit_still_refuses_vectors_that_are_not_finite(rows):
+    vectors = rows.withColumn("features", array_to_vector(F.array(F.lit(math.inf))))
+    with pytest.raises(Exception, match="MUST NOT be NaN or Infinity"):
+        STUMP.fit(vectors)
+
+
+def test_a_lone_fit_builds_its_vectors_once_and_frees_them(spark, data, built):
+    before = cached_ids(spark)
+    FOREST.fit(data.labelled_vectors(None))
+    assert built.value == 400 and cached_ids(spark) <= before
+
+
+def test_linear_fits_build_their_vectors_once_with_or_without_a_fold(data, built):
+    LINEAR.fit(data.labelled_vectors(None))
+    with data.split(1) as split:
+        for _ in range(2):
+            LINEAR.fit(split.training)
+    assert built.value == 400 + 320
+
 
 @pytest.mark.parametrize("keeps_infinities", [True, False])
 def test_a_folds_vectors_are_those_of_its_layout_without_a_lambda_per_cell(spark, keeps_infinities):
