@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from loanloom.models import partitions
 from loanloom.models.folded import FoldedMatrix
 from loanloom.models.learners import Logistic, RandomForest, ShortBoosting
 from loanloom.operators.folds import Folding
@@ -92,3 +93,12 @@ def test_a_folds_vectors_are_those_of_its_layout_without_a_lambda_per_cell(spark
     found, wanted = ([v.values for _, v in sorted(one.collect())] for one in (vectors, expected))
     np.testing.assert_array_equal(found, wanted, strict=True)
     assert "lambda" not in physical_plan(vectors)
+
+
+def test_all_folds_and_feature_sets_share_one_shuffle(spark, data, monkeypatch):
+    monkeypatch.setattr(partitions, "_FEWEST_CELLS", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    first, other = data.labelled_vectors(1), data.only({"x"}).labelled_vectors(2)
+    assert "Exchange" not in physical_plan(first) + physical_plan(other)
+    monkeypatch.setattr(type(data.rows), "checkpoint", None)
+    assert data.only({"y"}).labelled_vectors(3).rdd.getNumPartitions() == 3
