@@ -102,3 +102,9 @@ def test_all_folds_and_feature_sets_share_one_shuffle(spark, data, monkeypatch):
     assert "Exchange" not in physical_plan(first) + physical_plan(other)
     monkeypatch.setattr(type(data.rows), "checkpoint", None)
     assert data.only({"y"}).labelled_vectors(3).rdd.getNumPartitions() == 3
+
+
+def test_a_fit_that_fills_the_cores_many_times_over_runs_alone(spark, data, monkeypatch):
+    monkeypatch.setattr(partitions, "_MOST_CELLS", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert (data.fits_at_once, data.only({"x"}).fits_at_once) == (1, 2)
