@@ -108,3 +108,19 @@ def test_a_fit_that_fills_the_cores_many_times_over_runs_alone(spark, data, monk
     monkeypatch.setattr(partitions, "_MOST_CELLS", 10)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     assert (data.fits_at_once, data.only({"x"}).fits_at_once) == (1, 2)
+
+
+def test_other_folds_are_dealt_from_the_stored_rows_as_they_would_be_from_the_matrix(rows):
+    matrix = rows.selectExpr(
+        "sk_id_curr",
+        "IF(sk_id_curr < 350, target, NULL) AS target",
+        "double('inf') AS endless",
+        "nullif(x, 3) AS x",
+        "string(sk_id_curr % 3) AS kind",
+    )
+    searched = FoldedMatrix.store(matrix, Folding(3, seed=1, stratified=True))
+    found = searched.without_infinities().refolded(Folding())
+    wanted = FoldedMatrix.store(matrix, Folding(), searched.identity).without_infinities()
+    assert (found.signature(), found.fold_sizes) == (wanted.signature(), wanted.fold_sizes)
+    assert found.layout(2) == wanted.layout(2)
+    assert sorted(found.vectors(2).collect()) == sorted(wanted.vectors(2).collect())
